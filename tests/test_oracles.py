@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from cartwright.plans import baskets, sales
+from cartwright.plans import basket_analytics as ba
+from cartwright.plans import baskets, quality, sales
+from cartwright.plans import sales_analytics as sa
 from tests.conftest import assert_same_bag
 
 CASES = [
@@ -24,9 +26,34 @@ CASES = [
     (sales.quarterly_sales_rollup, sales.QUARTERLY_SALES_SQL),
     (sales.parse_us_dates, sales.PARSE_US_DATES_SQL),
     (sales.drop_null_columns, sales.DROP_NULL_COLUMNS_SQL),
+    (quality.check_not_null, quality.CHECK_NOT_NULL_SQL),
+    (quality.check_unique, quality.CHECK_UNIQUE_SQL),
+    (quality.check_non_negative, quality.CHECK_NON_NEGATIVE_SQL),
+    (quality.check_accepted_eval_set, quality.CHECK_ACCEPTED_EVAL_SET_SQL),
+    (quality.check_suite, quality.CHECK_SUITE_SQL),
+    (quality.profile_table, quality.PROFILE_ORDERS_RAW_SQL),
+    (ba.order_lines_with_products, ba.ORDER_LINES_WITH_PRODUCTS_SQL),
+    (ba.department_reorder_rates, ba.DEPARTMENT_REORDER_RATES_SQL),
+    (ba.aisle_top_products, ba.AISLE_TOP_PRODUCTS_SQL),
+    (ba.basket_size_stats, ba.BASKET_SIZE_STATS_SQL),
+    (ba.order_time_heatmap, ba.ORDER_TIME_HEATMAP_SQL),
+    (ba.product_reorder_probability, ba.PRODUCT_REORDER_PROBABILITY_SQL),
+    (ba.user_product_reorder_rate, ba.USER_PRODUCT_REORDER_RATE_SQL),
+    (ba.orphan_order_lines, ba.ORPHAN_ORDER_LINES_SQL),
+    (ba.reorder_labels, ba.REORDER_LABELS_SQL),
+    (ba.reorder_training_features, ba.REORDER_TRAINING_FEATURES_SQL),
+    (sa.shipping_delay_stats, sa.SHIPPING_DELAY_STATS_SQL),
+    (sa.sales_rollup_levels, sa.SALES_ROLLUP_LEVELS_SQL),
+    (sa.monthly_sales_trend, sa.MONTHLY_SALES_TREND_SQL),
+    (sa.top_countries_by_profit, sa.TOP_COUNTRIES_BY_PROFIT_SQL),
+    (sa.customer_order_summary, sa.CUSTOMER_ORDER_SUMMARY_SQL),
+    (sa.segment_monthly_sales, sa.SEGMENT_MONTHLY_SALES_SQL),
+    (sa.profit_mismatch_rows, sa.PROFIT_MISMATCH_ROWS_SQL),
+    (sa.dedupe_sales_records, sa.DEDUPE_SALES_RECORDS_SQL),
+    (sa.item_type_margins, sa.ITEM_TYPE_MARGINS_SQL),
 ]
 
 
-@pytest.mark.parametrize("query, sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("query, sql", CASES, ids=[f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES])
 def test_query_matches_sql(spark, sf001, query, sql):
     assert_same_bag(query(spark, sf001), sf001, sql)
