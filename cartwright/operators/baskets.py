@@ -113,24 +113,22 @@ def up_features(opp: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     )
 
 
-def prd_features(opp: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def prd_features(opp: DataFrame, stats: DataFrame | None = None, sort: bool = True) -> DataFrame:
     """Per product: purchases, reorders, first-time and second-time purchases, sorted by product.
 
     Numbering a user's purchases of a product 1, 2, ... gives exactly one row numbered
     1 per (user, product) pair and one numbered 2 per pair with at least two rows, so
-    the counts come from the pair table without a window sort.
+    the counts come from the pair table without a window sort. ``sort=False`` skips
+    the final range-partitioned sort when the result feeds another query.
     """
     stats = user_product_stats(opp) if stats is None else stats
-    return (
-        stats.groupBy("product_id")
-        .agg(
-            F.sum("lines").cast("bigint").alias("total_purchases"),
-            F.sum("reorders").cast("bigint").alias("total_reorder"),
-            F.count(F.lit(1)).alias("first_time_purchases"),
-            F.count_if(F.col("lines") >= 2).alias("second_time_purchases"),
-        )
-        .orderBy("product_id")
+    per_product = stats.groupBy("product_id").agg(
+        F.sum("lines").cast("bigint").alias("total_purchases"),
+        F.sum("reorders").cast("bigint").alias("total_reorder"),
+        F.count(F.lit(1)).alias("first_time_purchases"),
+        F.count_if(F.col("lines") >= 2).alias("second_time_purchases"),
     )
+    return per_product.orderBy("product_id") if sort else per_product
 
 
 def purchase_sequence(opp: DataFrame) -> DataFrame:
