@@ -166,7 +166,7 @@ WHERE eval_set IS NULL OR eval_set NOT IN ('prior', 'train', 'test')
 GROUP BY eval_set
 """
 
-def _suite_sql() -> str:
+def _checks_sql(checks: list[Check]) -> str:
     sources = {
         "order_products": b.ORDER_PRODUCTS_SQL,
         "order_products_prior": b.ORDER_PRODUCTS_PRIOR_SQL,
@@ -177,7 +177,7 @@ def _suite_sql() -> str:
         "clean_orders": CLEAN_ORDERS_SQL,
     }
     parts = []
-    for c in ALL_CHECKS:
+    for c in checks:
         src = f"({sources[c.model]})"
         if c.check == NOT_NULL:
             fail = f"SELECT count(*) FROM {src} m WHERE {c.column} IS NULL"
@@ -195,9 +195,9 @@ def _suite_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-CHECK_SUITE_SQL = _suite_sql()
+CHECK_SUITE_SQL = _checks_sql(ALL_CHECKS)
 
-BASKET_FEATURES_CHECKS_SQL = "\nUNION ALL\n".join(CHECK_SUITE_SQL.split("\nUNION ALL\n")[:28])
+BASKET_FEATURES_CHECKS_SQL = _checks_sql(BASKET_CHECKS)
 
 PROFILE_ORDERS_RAW_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) AS row_count, "
