@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.dates import first_of_month
+from cartwright.operators.joins import skew_split_join
 from cartwright.operators.sales import customer_geography
 
 # Relative standard deviation of the distinct-count sketches: about 1%, so a 5%
@@ -79,12 +80,15 @@ def approx_customers_per_region_month(
 def approx_median_order_value(
     orders: DataFrame, customers: DataFrame, countries: DataFrame, regions: DataFrame
 ) -> DataFrame:
-    """Approximate median and 95th percentile of clean-order totals per country, over joined rows."""
+    """Approximate median and 95th percentile of clean-order totals per country, over joined rows.
+
+    Orders of hot customers meet a broadcast of their few geography rows instead of
+    one shuffle partition (:func:`skew_split_join`).
+    """
     geo = customer_geography(customers, countries, regions).select("customer_key", "country")
     qs = F.percentile_approx("total_price", [0.5, 0.95], QUANTILE_ACCURACY)
     return (
-        orders.select("customer_key", "total_price")
-        .join(geo, "customer_key", "inner")
+        skew_split_join(orders.select("customer_key", "total_price"), geo, "customer_key", "inner")
         .groupBy("country")
         .agg(qs.alias("q"))
         .select(

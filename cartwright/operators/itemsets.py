@@ -20,11 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.operators.joins import broadcast_if_small
+from cartwright.operators.staging import stage
 
 
 def baskets(opp: DataFrame) -> DataFrame:
-    """Distinct (order_id, product_id) of the prior lines: repeated lines count once."""
-    return opp.select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    """Distinct (order_id, product_id) of the prior lines, staged: repeated lines count once.
+
+    Every later step (item counts, N, both sides of the pair join) reads the staged rows.
+    """
+    return stage(opp.select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct())
 
 
 def basket_total(basket_rows: DataFrame) -> int:
@@ -103,7 +107,7 @@ def association_rules(opp: DataFrame, min_confidence: float = 0.1) -> DataFrame:
 
 def frequent_itemsets(opp: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Every product set held by at least ``ceil(min_support * N)`` baskets, any size."""
-    per_order = baskets(opp).groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
+    per_order = stage(baskets(opp).groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
     n = per_order.count()
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(per_order)
     return model.freqItemsets.select(

@@ -21,3 +21,41 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# A key holding more than this share of the large side's rows is joined by broadcast.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Non-null values of ``key`` holding more than ``share`` of the rows of ``df``.
+
+    One aggregation with map-side combining counts the rows per key (only the key
+    column is read); at most ``1 / share`` keys can pass, so the list reaching the
+    driver is bounded.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return [r[0] for r in counts.where(F.col("n") > share * total).select(key).collect()]
+
+
+def skew_split_join(
+    big: DataFrame, small: DataFrame, key: str, how: str = "inner", share: float = HOT_KEY_SHARE
+) -> DataFrame:
+    """``big.join(small, key, how)`` that never sends a hot key's rows to a single task.
+
+    Rows of ``big`` whose key is hot meet a broadcast of only the matching rows of
+    ``small`` (a few rows per hot key); all other rows take the usual shuffled join.
+    The union of both parts equals the plain join for inner and left joins.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_split_join supports inner and left joins")
+    hot = hot_keys(big, key, share)
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.where(is_hot).join(broadcast_if_small(small.where(is_hot)), key, how)
+    rest = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
+    return hot_part.unionByName(rest)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.dates import parse_iso_date, parse_us_date
-from cartwright.operators.joins import broadcast_if_small
+from cartwright.operators.joins import broadcast_if_small, skew_split_join
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -98,7 +98,7 @@ def linked_orders(
 ) -> DataFrame:
     """Clean orders joined through customer and country to region, one row per complete chain."""
     geo = customer_geography(customers, countries, regions)
-    return orders.join(geo, "customer_key", "inner")
+    return skew_split_join(orders, geo, "customer_key", "inner")
 
 
 def orphan_orders(
@@ -129,8 +129,7 @@ def orphan_orders(
         )
     )
     return (
-        orders.select("order_key", "customer_key")
-        .join(customer_level, "customer_key", "left")
+        skew_split_join(orders.select("order_key", "customer_key"), customer_level, "customer_key", "left")
         .where(F.col("level").isNull() | (F.col("level") < 3))
         .select(
             "order_key",

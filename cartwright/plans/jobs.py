@@ -183,9 +183,24 @@ def validate_sales_records(spark: SparkSession, root: str) -> DataFrame:
     return validate_and_quarantine(spark, SalesSource.load(spark, root).records, "sales_records_quarantine")
 
 
+def by_date(clean: DataFrame) -> DataFrame:
+    """Clean orders hash-partitioned by order_date over ``spark.sql.shuffle.partitions`` tasks.
+
+    The explicit count keeps adaptive execution from merging all dates into one
+    writing task.
+    """
+    width = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return clean.repartition(width, "order_date")
+
+
 def store_clean_orders_by_date(clean: DataFrame, path: str) -> None:
-    """Store clean orders partitioned by order_date, replacing the whole dataset."""
-    clean.write.mode("overwrite").partitionBy("order_date").parquet(path)
+    """Store clean orders partitioned by order_date, replacing the whole dataset.
+
+    Rows are first hash-partitioned by date into the session's shuffle width, so each
+    date folder gets one file instead of one per input task, and the dates are
+    written by that many tasks in parallel.
+    """
+    by_date(clean).write.mode("overwrite").partitionBy("order_date").parquet(path)
 
 
 def refresh_clean_orders(raw_batch: DataFrame, path: str) -> None:
@@ -195,7 +210,7 @@ def refresh_clean_orders(raw_batch: DataFrame, path: str) -> None:
     only those dates (the NULL date included) and leaves all others untouched, so
     applying the same batch twice gives the same table.
     """
-    overwrite_partitions(sops.clean_orders(raw_batch), path, ["order_date"])
+    overwrite_partitions(by_date(sops.clean_orders(raw_batch)), path, ["order_date"])
 
 
 def read_clean_orders_by_date(spark: SparkSession, path: str) -> DataFrame:

@@ -182,3 +182,15 @@ def test_date_rules_ignore_session_settings(spark, ansi, policy):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from cartwright.operators.joins import skew_split_join
+
+    # Made-up rows: key 1 holds most of the big side, key 2 repeats on the small side, NULL keys on both.
+    big = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 1), (3, 2), (None, 3), (4, 4)], "k int, v int")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "n"), (5, "e")], "k int, w string")
+    for how in ("inner", "left"):
+        want = sorted(map(tuple, big.join(small, "k", how).collect()), key=str)
+        got = sorted(map(tuple, skew_split_join(big, small, "k", how, share=0.1).collect()), key=str)
+        assert got == want
