@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartwright.plans import basket_analytics as ba
-from cartwright.plans import baskets, quality, sales
+from cartwright.plans import baskets, primitives, quality, sales
 from cartwright.plans import sales_analytics as sa
 from tests.conftest import assert_same_bag
 
@@ -51,9 +51,49 @@ CASES = [
     (sa.profit_mismatch_rows, sa.PROFIT_MISMATCH_ROWS_SQL),
     (sa.dedupe_sales_records, sa.DEDUPE_SALES_RECORDS_SQL),
     (sa.item_type_margins, sa.ITEM_TYPE_MARGINS_SQL),
+    (primitives.project_alias, primitives.PROJECT_ALIAS_SQL),
+    (primitives.rename_columns, primitives.RENAME_COLUMNS_SQL),
+    (primitives.tag_literal, primitives.TAG_LITERAL_SQL),
+    (primitives.project_star, primitives.PROJECT_STAR_SQL),
+    (primitives.replace_column, primitives.REPLACE_COLUMN_SQL),
+    (primitives.filter_equals, primitives.FILTER_EQUALS_SQL),
+    (primitives.filter_valid, primitives.FILTER_VALID_SQL),
+    (primitives.named_subquery, primitives.NAMED_SUBQUERY_SQL),
+    (primitives.join_order_lines, primitives.JOIN_ORDER_LINES_SQL),
+    (primitives.join_dimension_chain, primitives.JOIN_DIMENSION_CHAIN_SQL),
+    (primitives.group_by_keys, primitives.GROUP_BY_KEYS_SQL),
+    (primitives.agg_sum, primitives.AGG_SUM_SQL),
+    (primitives.agg_min_max, primitives.AGG_MIN_MAX_SQL),
+    (primitives.agg_avg, primitives.AGG_AVG_SQL),
+    (primitives.agg_count, primitives.AGG_COUNT_SQL),
+    (primitives.agg_count_distinct, primitives.AGG_COUNT_DISTINCT_SQL),
+    (primitives.agg_conditional_sum, primitives.AGG_CONDITIONAL_SUM_SQL),
+    (primitives.agg_conditional_count, primitives.AGG_CONDITIONAL_COUNT_SQL),
+    (primitives.distinct_rows, primitives.DISTINCT_ROWS_SQL),
+    (primitives.row_count, primitives.ROW_COUNT_SQL),
+    (primitives.sort_rows, primitives.SORT_ROWS_SQL),
+    (primitives.preview_rows, primitives.PREVIEW_ROWS_SQL),
+    (primitives.union_all, primitives.UNION_ALL_SQL),
+    (primitives.cast_date, primitives.CAST_DATE_SQL),
+    (primitives.date_year, primitives.DATE_YEAR_SQL),
+    (primitives.date_quarter, primitives.DATE_QUARTER_SQL),
+    (primitives.case_when, primitives.CASE_WHEN_SQL),
+    (primitives.safe_ratio_query, primitives.SAFE_RATIO_SQL),
 ]
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[f"{c[0].__module__.rsplit('.', 1)[-1]}.{c[0].__name__}" for c in CASES])
 def test_query_matches_sql(spark, sf001, query, sql):
     assert_same_bag(query(spark, sf001), sf001, sql)
+
+
+def test_validation_splits_every_record(spark, sf001):
+    from cartwright.plans import jobs
+
+    valid = jobs.validate_sales_records(spark, sf001)
+    assert_same_bag(valid, sf001, sa.VALID_SALES_RECORDS_SQL)
+    quarantine = spark.table("sales_records_quarantine")
+    total = spark.read.parquet(f"{sf001}/sales_records_csv.parquet").count()
+    assert valid.count() + quarantine.count() == total
+    rules = {r[0] for r in quarantine.select("failed_rule").distinct().collect()}
+    assert rules <= {1, 2, 3, 4} and None not in rules
