@@ -20,7 +20,7 @@ from cartwright.plans.quality import BASKET_CHECKS, SALES_CHECKS
 from cartwright.sources import catalog
 from cartwright.sources.files import overwrite_partitions, read_csv_tree, repartition_output
 from cartwright.sources.tables import BasketSource, SalesSource
-from cartwright.sources.warehouse import Warehouse, scan_warehouse, sink_warehouse
+from cartwright.sources.warehouse import Split, Warehouse, scan_warehouse, sink_warehouse
 
 BASKET_SILVER = "imba_silver"
 SALES_SILVER = "sales_silver"
@@ -138,18 +138,25 @@ def quarterly_sales_job(
 
 
 def export_tables(
-    spark: SparkSession, wh: Warehouse, tables: list[str], root: str, files_per_table: int = 10
+    spark: SparkSession,
+    wh: Warehouse,
+    tables: list[str],
+    root: str,
+    files_per_table: int = 10,
+    splits: dict[str, Split] | None = None,
 ) -> DataFrame:
     """Snapshot each remote table to ``<root>/<table>`` as Parquet in ``files_per_table`` files.
 
     Tables run in list order; the row count is observed during the write, so each
-    table is read once. A table that fails is reported with its error, its folder is
-    left as it was, and the remaining tables still run.
+    table is read once. ``splits`` names a numeric column per large table so that it
+    is read by several parallel queries instead of one connection. A table that fails
+    is reported with its error, its folder is left as it was, and the remaining
+    tables still run.
     """
     status = []
     for name in tables:
         try:
-            df = scan_warehouse(spark, wh, name)
+            df = scan_warehouse(spark, wh, name, (splits or {}).get(name))
             obs = Observation(f"export_{name}")
             counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
             repartition_output(counted, files_per_table).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")

@@ -140,3 +140,11 @@ def test_scan_catalog_is_case_insensitive_and_strict(spark, scratch):
     assert catalog.scan_catalog(spark, db.upper(), "THINGS").count() == 3
     with pytest.raises(Exception):
         catalog.scan_catalog(spark, db, "nothing_here")
+
+
+def test_export_with_split_reads(spark, scratch):
+    wh = derby()
+    sink_warehouse(spark.range(100).withColumnRenamed("id", "k"), wh, "big")
+    report = jobs.export_tables(spark, wh, ["big"], scratch, splits={"big": Split("k", 0, 100, 4)}).collect()
+    assert report[0].status == "ok" and report[0].row_count == 100
+    assert sorted(r.k for r in spark.read.parquet(f"{scratch}/big").collect()) == list(range(100))
