@@ -48,11 +48,23 @@ def department_reorder_rates(opp: DataFrame, products: DataFrame, departments: D
     The prior lines are first reduced to one row per (user, product); distinct counts
     then run over that smaller table. Lines of unknown products drop out.
     """
+    return catalog_reorder_rates(opp, products, departments, "department_id", "department")
+
+
+def aisle_reorder_rates(opp: DataFrame, products: DataFrame, aisles: DataFrame) -> DataFrame:
+    """Per aisle of the product: lines, reorders, reorder rate, distinct products and users."""
+    return catalog_reorder_rates(opp, products, aisles, "aisle_id", "aisle")
+
+
+def catalog_reorder_rates(
+    opp: DataFrame, products: DataFrame, names: DataFrame, key: str, name: str
+) -> DataFrame:
+    """Reorder figures per catalog level ``key`` of the product, with the level's ``name``."""
     pairs = user_product_stats(opp).select("user_id", "product_id", "lines", "reorders")
-    prod = broadcast_if_small(products.select("product_id", "department_id"))
-    per_dept = (
+    prod = broadcast_if_small(products.select("product_id", key))
+    per_level = (
         pairs.join(prod, "product_id", "inner")
-        .groupBy("department_id")
+        .groupBy(key)
         .agg(
             F.sum("lines").cast("bigint").alias("line_count"),
             F.sum("reorders").cast("bigint").alias("reorder_count"),
@@ -60,10 +72,10 @@ def department_reorder_rates(opp: DataFrame, products: DataFrame, departments: D
             F.count_distinct("user_id").alias("distinct_users"),
         )
     )
-    names = broadcast_if_small(departments.select("department_id", "department"))
-    return per_dept.join(names, "department_id", "left").select(
-        "department_id",
-        "department",
+    level_names = broadcast_if_small(names.select(key, name))
+    return per_level.join(level_names, key, "left").select(
+        key,
+        name,
         "line_count",
         "reorder_count",
         safe_ratio("reorder_count", "line_count").alias("reorder_rate"),
@@ -72,6 +84,35 @@ def department_reorder_rates(opp: DataFrame, products: DataFrame, departments: D
     )
 
 
+def reorder_rate_by_cart_position(opp: DataFrame) -> DataFrame:
+    """Per cart position of the prior lines: lines, reorders and reorder rate (NULL position a group)."""
+    counts = opp.groupBy("add_to_cart_order").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(F.col("reordered") == 1).alias("reorder_count"),
+    )
+    return counts.select(
+        "add_to_cart_order",
+        "line_count",
+        "reorder_count",
+        safe_ratio("reorder_count", "line_count").alias("reorder_rate"),
+    )
+
+
+def user_order_gap_profile(orders: DataFrame) -> DataFrame:
+    """Per user: orders with a gap, exact median, mean and largest days between orders.
+
+    Groups are one user's orders, so the exact median never holds more than one
+    user's history.
+    """
+    gap = F.col("days_since_prior_order")
+    return orders.where(gap.isNotNull()).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.median(gap).alias("median_days"),
+        F.avg(gap).alias("avg_days"),
+        F.max(gap).alias("max_days"),
+    )
+
+
 def product_line_counts(opp: DataFrame) -> DataFrame:
     """(product_id, line_count) over the prior lines; partial aggregation absorbs hot products."""
     return opp.groupBy("product_id").agg(F.count(F.lit(1)).alias("line_count"))

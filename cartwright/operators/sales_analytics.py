@@ -210,6 +210,14 @@ def validate_sales_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def quarantine_summary(records: DataFrame) -> DataFrame:
+    """Failing sales records per first failed rule and raw order year (NULL when the date fails)."""
+    tagged = tag_record_rules(records).where(F.col("failed_rule").isNotNull())
+    return tagged.groupBy("failed_rule", F.year(parse_us_date("order_date")).alias("order_year")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+
+
 def quarterly_revenue_forecast(quarterly: DataFrame) -> DataFrame:
     """Next-quarter revenue per region and country from a linear trend over past quarters.
 

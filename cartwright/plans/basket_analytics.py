@@ -31,6 +31,22 @@ def department_reorder_rates(spark: SparkSession, root: str) -> DataFrame:
     return ops.department_reorder_rates(_lines_opp(src)[1], src.products, src.departments)
 
 
+def aisle_reorder_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per-aisle prior lines, reorders and distinct products and users."""
+    src = BasketSource.load(spark, root)
+    return ops.aisle_reorder_rates(_lines_opp(src)[1], src.products, src.aisles)
+
+
+def reorder_rate_by_cart_position(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder rate of prior lines per cart position."""
+    return ops.reorder_rate_by_cart_position(_lines_opp(BasketSource.load(spark, root))[1])
+
+
+def user_order_gap_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user median, mean and largest gap between orders."""
+    return ops.user_order_gap_profile(BasketSource.load(spark, root).orders)
+
+
 def aisle_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Five most bought products of every aisle."""
     src = BasketSource.load(spark, root)
@@ -210,3 +226,28 @@ LEFT JOIN ({USER_FEATURES_2_SQL}) u2 ON l.user_id = u2.user_id
 LEFT JOIN ({UP_FEATURES_SQL}) up ON l.user_id = up.user_id AND l.product_id = up.product_id
 LEFT JOIN ({PRD_FEATURES_SQL}) pf ON l.product_id = pf.product_id
 """
+
+AISLE_REORDER_RATES_SQL = f"""
+SELECT p.aisle_id, a.aisle,
+       count(*) AS line_count,
+       count(*) FILTER (WHERE o.reordered = 1) AS reorder_count,
+       CAST(count(*) FILTER (WHERE o.reordered = 1) AS DOUBLE) / count(*) AS reorder_rate,
+       count(DISTINCT o.product_id) AS distinct_products,
+       count(DISTINCT o.user_id) AS distinct_users
+FROM ({ORDER_PRODUCTS_PRIOR_SQL}) o
+JOIN products p ON o.product_id = p.product_id
+LEFT JOIN aisles a ON p.aisle_id = a.aisle_id
+GROUP BY p.aisle_id, a.aisle
+"""
+
+REORDER_RATE_BY_CART_POSITION_SQL = f"""
+SELECT add_to_cart_order, count(*) AS line_count, count(*) FILTER (WHERE reordered = 1) AS reorder_count,
+       CAST(count(*) FILTER (WHERE reordered = 1) AS DOUBLE) / count(*) AS reorder_rate
+FROM ({ORDER_PRODUCTS_PRIOR_SQL}) o GROUP BY add_to_cart_order
+"""
+
+USER_ORDER_GAP_PROFILE_SQL = """
+SELECT user_id, count(*) AS gaps, median(days_since_prior_order) AS median_days,
+       avg(days_since_prior_order) AS avg_days, max(days_since_prior_order) AS max_days
+FROM grocery_orders WHERE days_since_prior_order IS NOT NULL GROUP BY user_id
+"""

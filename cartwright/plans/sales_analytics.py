@@ -65,6 +65,11 @@ def item_type_margins(spark: SparkSession, root: str) -> DataFrame:
     return ops.item_type_margins(SalesSource.load(spark, root).records)
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Failing sales records per validation rule and order year."""
+    return ops.quarantine_summary(SalesSource.load(spark, root).records)
+
+
 def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-quarter revenue forecast per region and country."""
     return ops.quarterly_revenue_forecast(sops.quarterly_sales(SalesSource.load(spark, root).records))
@@ -184,3 +189,15 @@ WHERE od IS NOT NULL
   AND total_revenue IS NOT NULL AND total_cost IS NOT NULL AND total_profit IS NOT NULL
   AND total_profit = total_revenue - total_cost
 """
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH t AS (
+  SELECT *, CASE WHEN od IS NULL THEN 1
+                 WHEN ship_date IS NOT NULL AND (sd IS NULL OR sd < od) THEN 2
+                 WHEN total_revenue IS NULL OR total_cost IS NULL OR total_profit IS NULL THEN 3
+                 WHEN total_profit <> total_revenue - total_cost THEN 4 END AS failed_rule
+  FROM {_DATED} d
+)
+SELECT CAST(failed_rule AS INTEGER) AS failed_rule, CAST(year(od) AS INTEGER) AS order_year, count(*) AS records
+FROM t WHERE failed_rule IS NOT NULL GROUP BY 1, 2
+"""

@@ -51,6 +51,10 @@ CASES = [
     (sa.profit_mismatch_rows, sa.PROFIT_MISMATCH_ROWS_SQL),
     (sa.dedupe_sales_records, sa.DEDUPE_SALES_RECORDS_SQL),
     (sa.item_type_margins, sa.ITEM_TYPE_MARGINS_SQL),
+    (sa.quarantine_summary, sa.QUARANTINE_SUMMARY_SQL),
+    (ba.aisle_reorder_rates, ba.AISLE_REORDER_RATES_SQL),
+    (ba.reorder_rate_by_cart_position, ba.REORDER_RATE_BY_CART_POSITION_SQL),
+    (ba.user_order_gap_profile, ba.USER_ORDER_GAP_PROFILE_SQL),
     (primitives.project_alias, primitives.PROJECT_ALIAS_SQL),
     (primitives.rename_columns, primitives.RENAME_COLUMNS_SQL),
     (primitives.tag_literal, primitives.TAG_LITERAL_SQL),
