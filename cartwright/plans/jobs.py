@@ -178,16 +178,24 @@ def load_csv_to_warehouse(spark: SparkSession, paths: str | list[str], wh: Wareh
     return rows
 
 
-def validate_and_quarantine(spark: SparkSession, records: DataFrame, quarantine_table: str) -> DataFrame:
-    """Write failing sales records with their rule number to ``quarantine_table``; return the valid ones."""
+def validate_and_quarantine(
+    spark: SparkSession, records: DataFrame, quarantine_table: str, location: str
+) -> DataFrame:
+    """Store failing sales records with their rule number as ``quarantine_table`` at ``location``.
+
+    Returns the valid records. The quarantine is rebuilt on every run, so a rerun
+    replaces it rather than adding to it.
+    """
     valid, quarantine = sa.validate_sales_records(records)
-    quarantine.write.mode("overwrite").format("parquet").saveAsTable(quarantine_table)
+    catalog.materialize_table(spark, quarantine, quarantine_table, location)
     return valid
 
 
 def validate_sales_records(spark: SparkSession, root: str) -> DataFrame:
     """Typed valid sales records; failures go to the catalog table ``sales_records_quarantine``."""
-    return validate_and_quarantine(spark, SalesSource.load(spark, root).records, "sales_records_quarantine")
+    name = "sales_records_quarantine"
+    records = SalesSource.load(spark, root).records
+    return validate_and_quarantine(spark, records, name, f"{warehouse_root(spark)}/{name}")
 
 
 def by_date(clean: DataFrame) -> DataFrame:
