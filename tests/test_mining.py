@@ -104,3 +104,33 @@ def test_recommendations_are_ten_per_user(spark, sf0001):
     recs = mining.product_recommendations(spark, sf0001)
     per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.count_distinct("product_id").alias("d"))
     assert per_user.where((F.col("n") != 10) | (F.col("d") != 10)).count() == 0
+
+
+def test_user_segments_are_tighter_than_random(spark, sf001):
+    from cartwright.operators.models import SEGMENT_FEATURES
+
+    seg = mining.user_segments(spark, sf001)
+    stats = seg.agg(*[F.mean(c).alias(f"m_{c}") for c in SEGMENT_FEATURES],
+                    *[F.stddev(c).alias(f"s_{c}") for c in SEGMENT_FEATURES]).first()
+    z = seg.select("segment", *[((F.col(c) - stats[f"m_{c}"]) / stats[f"s_{c}"]).alias(c) for c in SEGMENT_FEATURES])
+
+    def spread(df, key):
+        cent = df.groupBy(key).agg(*[F.mean(c).alias(f"c_{c}") for c in SEGMENT_FEATURES])
+        j = df.join(cent, key)
+        return j.select(sum((F.col(c) - F.col(f"c_{c}")) ** 2 for c in SEGMENT_FEATURES).alias("d")).agg(F.sum("d")).first()[0]
+
+    random_groups = z.withColumn("rand_segment", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(6)))
+    assert spread(z, "segment") < 0.7 * spread(random_groups.drop("segment"), "rand_segment")
+
+
+def test_recommendations_beat_random_on_train_orders(spark, sf001):
+    orders = spark.read.parquet(f"{sf001}/grocery_orders.parquet")
+    train = spark.read.parquet(f"{sf001}/order_products__train.parquet")
+    truth = train.join(orders.where(F.col("eval_set") == "train").select("order_id", "user_id"), "order_id") \
+        .select("user_id", "product_id").distinct()
+    recs = mining.product_recommendations(spark, sf001)
+    hits = recs.join(truth, ["user_id", "product_id"]).count()
+    n_products = spark.read.parquet(f"{sf001}/order_products__prior.parquet").select("product_id").distinct().count()
+    users = truth.select("user_id").distinct().join(recs.select("user_id").distinct(), "user_id").count()
+    expected_random = users * 10 * (truth.count() / truth.select("user_id").distinct().count()) / n_products
+    assert hits > 3 * expected_random
