@@ -140,29 +140,38 @@ def run_checks(models: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column: type, rows, NULLs, distinct values and the smallest and largest value as text.
 
-    A single aggregation computes every figure; min and max use the column's own
+    Two aggregations: row, NULL, min and max figures in one pass with no grouping,
+    and exact distinct counts in another, which Spark plans as a hash aggregation
+    keeping min and max of long text out of it. Min and max use the column's own
     ordering (binary for text) and are rendered as text afterwards.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [
-            F.count_if(_q(c).isNull()).alias(f"n{i}"),
-            F.count_distinct(_q(c)).alias(f"d{i}"),
-            F.min(_q(c)).alias(f"lo{i}"),
-            F.max(_q(c)).alias(f"hi{i}"),
-        ]
-    one = df.agg(*aggs)
-    structs = [
+    fields = list(enumerate(df.schema.fields))
+    basic = df.agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[agg for i, f in fields for agg in (
+            F.count_if(_q(f.name).isNull()).alias(f"n{i}"),
+            F.min(_q(f.name)).alias(f"lo{i}"),
+            F.max(_q(f.name)).alias(f"hi{i}"),
+        )],
+    )
+    basic_rows = basic.select(F.explode(F.array(*[
         F.struct(
             F.lit(i).alias("pos"),
             F.lit(f.name).alias("column_name"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col("__rows").alias("row_count"),
             F.col(f"n{i}").cast("bigint").alias("null_count"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_count"),
             F.col(f"lo{i}").cast("string").alias("min_value"),
             F.col(f"hi{i}").cast("string").alias("max_value"),
         )
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return one.select(F.explode(F.array(*structs)).alias("r")).select("r.*").orderBy("pos").drop("pos")
+        for i, f in fields
+    ])).alias("r")).select("r.*")
+    distinct = df.agg(*[F.count_distinct(_q(f.name)).alias(f"d{i}") for i, f in fields])
+    distinct_rows = distinct.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pos"), F.col(f"d{i}").cast("bigint").alias("distinct_count")) for i, _ in fields
+    ])).alias("r")).select("r.*")
+    return (
+        basic_rows.join(distinct_rows, "pos")
+        .orderBy("pos")
+        .select("column_name", "data_type", "row_count", "null_count", "distinct_count", "min_value", "max_value")
+    )
