@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension that is shipped to every task. The catalog tables this library
-# broadcasts (regions, nations, departments, aisles, products) hold at most tens of
-# thousands of rows; anything above the bound is joined by shuffle instead.
-BROADCAST_ROW_LIMIT = 1_000_000
+# broadcasts (regions, nations, departments, aisles, products) hold at most 50,000
+# rows and do not grow with order volume; anything above the bound is joined by
+# shuffle instead.
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
