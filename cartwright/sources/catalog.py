@@ -40,6 +40,10 @@ def table_name_for(folder: str, prefix: str = "") -> str:
     return prefix + re.sub(r"[^a-z0-9_]", "_", folder.lower())
 
 
+# Type inference of a text dataset reads about this many bytes, sampled evenly.
+INFERENCE_BYTES = 1 << 30
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A child folder of a discovery root holding one dataset."""
@@ -47,6 +51,7 @@ class Dataset:
     folder: str
     location: str
     fmt: str
+    size: int = 0
 
 
 def child_datasets(spark: SparkSession, root: str) -> list[Dataset]:
@@ -60,40 +65,59 @@ def child_datasets(spark: SparkSession, root: str) -> list[Dataset]:
     rel = F.regexp_extract("path", r"^.*?" + re.escape(base.split("://")[-1]) + r"/(.*)$", 1)
     per_child = (
         files.where(F.col("length") > 0)
-        .select(F.split(rel, "/").alias("parts"), "path")
+        .select(F.split(rel, "/").alias("parts"), "path", "length")
         .where(F.size("parts") >= 2)
         .select(
+            "length",
             F.col("parts")[0].alias("folder"),
             F.lower(F.regexp_extract("path", r"\.([A-Za-z0-9]+)$", 1)).alias("ext"),
         )
         .groupBy("folder")
-        .agg(F.count_if(F.col("ext") == "parquet").alias("parquet"), F.count(F.lit(1)).alias("files"))
+        .agg(
+            F.count_if(F.col("ext") == "parquet").alias("parquet"),
+            F.count(F.lit(1)).alias("files"),
+            F.sum("length").alias("bytes"),
+        )
         .orderBy("folder")
         .collect()
     )
     return [
-        Dataset(r["folder"], f"{base}/{r['folder']}", "parquet" if r["parquet"] > 0 else "csv")
+        Dataset(r["folder"], f"{base}/{r['folder']}", "parquet" if r["parquet"] > 0 else "csv", int(r["bytes"]))
         for r in per_child
     ]
 
 
 def infer_schema(spark: SparkSession, ds: Dataset) -> StructType:
-    """The schema Spark infers for a dataset folder: Parquet footers, or CSV header and values."""
+    """The schema Spark infers for a dataset folder: Parquet footers, or CSV header and values.
+
+    Parquet schemas come from the file footers only. CSV types are inferred from all
+    values of a small dataset and from an even sample of about ``INFERENCE_BYTES`` of
+    a large one, so discovery never reads a whole large extract just to type it.
+    """
     if ds.fmt == "parquet":
         return spark.read.option("mergeSchema", "true").parquet(ds.location).schema
+    ratio = 1.0 if ds.size <= INFERENCE_BYTES else max(INFERENCE_BYTES / ds.size, 1e-6)
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "true")
+        .option("samplingRatio", str(ratio))
         .option("escape", '"')
         .csv(ds.location)
         .schema
     )
 
 
-def _create_external(spark: SparkSession, database: str, name: str, ds: Dataset, root: str) -> None:
-    options = "" if ds.fmt == "parquet" else "OPTIONS (header 'true', inferSchema 'true', escape '\"')"
+def _create_external(
+    spark: SparkSession, database: str, name: str, ds: Dataset, root: str, schema: StructType
+) -> None:
+    """Register ``ds`` as an external table; CSV tables get the inferred schema spelled out."""
+    if ds.fmt == "parquet":
+        columns, options = "", "OPTIONS (mergeSchema 'true')"
+    else:
+        columns = "(" + ", ".join(f"{_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
+        options = "OPTIONS (header 'true', escape '\"')"
     spark.sql(
-        f"CREATE TABLE {_ident(database)}.{_ident(name)} USING {ds.fmt} {options} "
+        f"CREATE TABLE {_ident(database)}.{_ident(name)} {columns} USING {ds.fmt} {options} "
         f"LOCATION {_lit(ds.location)} "
         f"TBLPROPERTIES ({_lit(ROOT_PROPERTY)} = {_lit(root)}, {_lit(LOCATION_PROPERTY)} = {_lit(ds.location)})"
     )
@@ -145,11 +169,11 @@ def discover_tables(spark: SparkSession, root: str, database: str, prefix: str =
             props = _properties(spark, database, name)
             if not (_same_schema(current, schema) and props.get(LOCATION_PROPERTY) == ds.location):
                 _drop(spark, database, name)
-                _create_external(spark, database, name, ds, root)
+                _create_external(spark, database, name, ds, root, schema)
             else:
                 spark.catalog.refreshTable(f"{database}.{name}")
         else:
-            _create_external(spark, database, name, ds, root)
+            _create_external(spark, database, name, ds, root, schema)
         table = spark.table(f"{_ident(database)}.{_ident(name)}")
         rows.append((name, ds.location, table.columns, table.count()))
     return _report(spark, rows)
@@ -178,12 +202,12 @@ def refresh_tables(spark: SparkSession, root: str, database: str, prefix: str =
             rows.append((name, "unchanged"))
         else:
             _drop(spark, database, name)
-            _create_external(spark, database, name, ds, root)
+            _create_external(spark, database, name, ds, root, schema)
             rows.append((name, "schema_updated"))
     for name in sorted(set(present) - set(registered)):
         if spark.catalog.tableExists(name, database):
             _drop(spark, database, name)
-        _create_external(spark, database, name, present[name], root)
+        _create_external(spark, database, name, present[name], root, infer_schema(spark, present[name]))
         rows.append((name, "added"))
     return spark.createDataFrame(rows, "table_name string, change string")
 
