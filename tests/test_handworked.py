@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 import pytest
@@ -194,3 +196,22 @@ def test_skew_split_join_equals_plain_join(spark):
         want = sorted(map(tuple, big.join(small, "k", how).collect()), key=str)
         got = sorted(map(tuple, skew_split_join(big, small, "k", how, share=0.1).collect()), key=str)
         assert got == want
+
+
+def _plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue()
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from cartwright.operators.joins import broadcast_if_small
+
+    small = spark.range(10)
+    big = spark.range(100)
+    joined_small = spark.range(1000).join(broadcast_if_small(small, max_rows=50), "id")
+    joined_big = spark.range(1000).join(broadcast_if_small(big, max_rows=50), "id")
+    assert "strategy=broadcast" in _plan(joined_small)
+    assert "strategy=broadcast" not in _plan(joined_big)
+    assert joined_small.count() == 10 and joined_big.count() == 100
