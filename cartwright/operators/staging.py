@@ -12,8 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+def checkpoint_dir(df: DataFrame) -> str | None:
+    """The session's reliable checkpoint directory, or None when it has none."""
+    session = df.sparkSession
+    try:
+        current = session.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a local SparkContext expose only the setting
+        current = None
+    return current or session.conf.get("spark.checkpoint.dir", None)
+
+
 def stage(df: DataFrame) -> DataFrame:
     """``df`` checkpointed when the session has a checkpoint directory, else ``df`` itself."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    if checkpoint_dir(df):
         return df.checkpoint(eager=True)
     return df
