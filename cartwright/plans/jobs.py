@@ -199,21 +199,23 @@ def validate_sales_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def by_date(clean: DataFrame) -> DataFrame:
-    """Clean orders hash-partitioned by order_date over ``spark.sql.shuffle.partitions`` tasks.
+    """Clean orders range-partitioned by (order_date, order_key) over the shuffle width.
 
-    The explicit count keeps adaptive execution from merging all dates into one
-    writing task.
+    Each writing task gets a contiguous run of dates, so a date folder gets few
+    files; a date holding a large share of the orders is cut into several tasks by
+    its order keys instead of landing in one. The explicit count keeps adaptive
+    execution from merging all dates into a single writing task.
     """
     width = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return clean.repartition(width, "order_date")
+    return clean.repartitionByRange(width, "order_date", "order_key")
 
 
 def store_clean_orders_by_date(clean: DataFrame, path: str) -> None:
     """Store clean orders partitioned by order_date, replacing the whole dataset.
 
-    Rows are first hash-partitioned by date into the session's shuffle width, so each
-    date folder gets one file instead of one per input task, and the dates are
-    written by that many tasks in parallel.
+    Rows are first range-partitioned by date (:func:`by_date`), so each date folder
+    gets few files instead of one per input task, and the dates are written by the
+    session's shuffle width of tasks in parallel.
     """
     by_date(clean).write.mode("overwrite").partitionBy("order_date").parquet(path)
 
