@@ -101,15 +101,29 @@ def reorder_rate_by_cart_position(opp: DataFrame) -> DataFrame:
 def user_order_gap_profile(orders: DataFrame) -> DataFrame:
     """Per user: orders with a gap, exact median, mean and largest days between orders.
 
-    Groups are one user's orders, so the exact median never holds more than one
-    user's history.
+    The median comes from a per-user histogram of gap values (whole days), ranked by
+    a running count: the middle rank(s) are found without ever holding a user's
+    individual orders together, however long that user's history is.
     """
     gap = F.col("days_since_prior_order")
-    return orders.where(gap.isNotNull()).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("gaps"),
-        F.median(gap).alias("median_days"),
-        F.avg(gap).alias("avg_days"),
-        F.max(gap).alias("max_days"),
+    hist = orders.where(gap.isNotNull()).groupBy("user_id", gap.alias("gap")).agg(F.count(F.lit(1)).alias("c"))
+    running = Window.partitionBy("user_id").orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.select(
+        "user_id",
+        "gap",
+        "c",
+        F.sum("c").over(running).alias("cum"),
+        F.sum("c").over(Window.partitionBy("user_id")).alias("n"),
+    )
+    lower = F.floor((F.col("n") + 1) / 2)
+    upper = F.floor(F.col("n") / 2) + 1
+    return ranked.groupBy("user_id").agg(
+        F.first("n").cast("bigint").alias("gaps"),
+        ((F.min(F.when(F.col("cum") >= lower, F.col("gap"))) + F.min(F.when(F.col("cum") >= upper, F.col("gap")))) / 2)
+        .cast("double")
+        .alias("median_days"),
+        (F.sum(F.col("gap") * F.col("c")) / F.first("n")).cast("double").alias("avg_days"),
+        F.max("gap").alias("max_days"),
     )
 
 
