@@ -5,7 +5,8 @@ Apriori way: a pair can only reach ``min_orders`` baskets when both of its produ
 do, so only products at or above the threshold (a set bounded by the catalog, size
 checked before it is broadcast) enter the self-join on ``order_id``. Pairs are formed
 inside one basket only, so the work per order is bounded by that basket's distinct
-products and no task ever holds a product's whole order list.
+products and no task ever holds a product's whole order list; a giant basket is cut
+into blocks whose pairs are formed by separate tasks (:func:`basket_pairs`).
 
 Itemsets of any size use Spark ML's parallel FP-growth, which splits baskets into
 per-item conditional databases instead of enumerating candidate sets.
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 from cartwright.operators.joins import broadcast_if_small
 from cartwright.operators.staging import stage
 
+# Baskets with more frequent products than this have their pairs formed in blocks.
+BLOCK_ITEMS = 1000
+
 
 def baskets(opp: DataFrame) -> DataFrame:
     """Distinct (order_id, product_id) of the prior lines, staged: repeated lines count once.
@@ -31,9 +35,9 @@ def baskets(opp: DataFrame) -> DataFrame:
     return stage(opp.select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct())
 
 
-def basket_total(basket_rows: DataFrame) -> int:
-    """N, the number of distinct baskets (a single count reaches the driver)."""
-    return basket_rows.select("order_id").distinct().count()
+def basket_sizes(basket_rows: DataFrame) -> DataFrame:
+    """(order_id, k): distinct products per basket, staged; its row count is N."""
+    return stage(basket_rows.groupBy("order_id").agg(F.count(F.lit(1)).alias("k")))
 
 
 def pair_threshold(n_baskets: int) -> int:
@@ -46,21 +50,55 @@ def item_basket_counts(basket_rows: DataFrame) -> DataFrame:
     return basket_rows.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
 
 
-def product_pairs(opp: DataFrame) -> DataFrame:
+def product_pairs(opp: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Unordered product pairs found together in at least ``max(2, ceil(N/1000))`` baskets."""
     b = baskets(opp)
-    n = basket_total(b)
-    return _pairs(b, n, pair_threshold(n))
+    sizes = basket_sizes(b)
+    n = sizes.count()
+    return _pairs(b, n, pair_threshold(n), sizes, block_items)
+
+
+def basket_pairs(fb: DataFrame, block_items: int = BLOCK_ITEMS, sizes: DataFrame | None = None) -> DataFrame:
+    """(order_id, product_a, product_b) with product_a < product_b, for every pair within a basket.
+
+    Ordinary baskets join with themselves on order_id. A basket holding more than
+    ``block_items`` products is cut into hash blocks of about that size, and each pair
+    of blocks is joined on (order_id, block_a, block_b): its pairs are spread over
+    many tasks instead of one, whatever the size of the basket. ``sizes`` may give
+    (order_id, k) with k at least the basket's size in ``fb``.
+    """
+    sizes = fb.groupBy("order_id").agg(F.count(F.lit(1)).alias("k")) if sizes is None else sizes
+    big = broadcast_if_small(
+        sizes.where(F.col("k") > block_items).select(
+            "order_id", F.ceil(F.col("k") / F.lit(block_items)).cast("int").alias("blocks")
+        )
+    )
+    small = fb.join(big.select("order_id"), "order_id", "left_anti")
+    left = small.select("order_id", F.col("product_id").alias("product_a"))
+    right = small.select("order_id", F.col("product_id").alias("product_b"))
+    plain = left.join(right, "order_id", "inner").where(F.col("product_a") < F.col("product_b"))
+
+    hot = fb.join(big, "order_id", "inner").withColumn(
+        "block", F.pmod(F.xxhash64("product_id"), F.col("blocks")).cast("int")
+    )
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    hot_left = hot.select("order_id", F.col("block").alias("block_a"), every_block.alias("block_b"),
+                          F.col("product_id").alias("product_a"))
+    hot_right = hot.select("order_id", every_block.alias("block_a"), F.col("block").alias("block_b"),
+                           F.col("product_id").alias("product_b"))
+    blocked = (
+        hot_left.join(hot_right, ["order_id", "block_a", "block_b"], "inner")
+        .where(F.col("product_a") < F.col("product_b"))
+        .select("order_id", "product_a", "product_b")
+    )
+    return plain.unionByName(blocked)
 
 
-def _pairs(b: DataFrame, n: int, min_orders: int) -> DataFrame:
+def _pairs(b: DataFrame, n: int, min_orders: int, sizes: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     frequent = item_basket_counts(b).where(F.col("orders") >= min_orders).select("product_id")
     fb = b.join(broadcast_if_small(frequent), "product_id", "left_semi")
-    left = fb.select("order_id", F.col("product_id").alias("product_a"))
-    right = fb.select("order_id", F.col("product_id").alias("product_b"))
     return (
-        left.join(right, "order_id", "inner")
-        .where(F.col("product_a") < F.col("product_b"))
+        basket_pairs(fb, block_items, sizes)
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("pair_orders"))
         .where(F.col("pair_orders") >= min_orders)
@@ -76,9 +114,10 @@ def _pairs(b: DataFrame, n: int, min_orders: int) -> DataFrame:
 def association_rules(opp: DataFrame, min_confidence: float = 0.1) -> DataFrame:
     """Rules antecedent -> consequent from the kept pairs, with support, confidence and lift."""
     b = baskets(opp)
-    n = basket_total(b)
+    sizes = basket_sizes(b)
+    n = sizes.count()
     min_orders = pair_threshold(n)
-    pairs = _pairs(b, n, min_orders)
+    pairs = _pairs(b, n, min_orders, sizes)
     counts = broadcast_if_small(
         item_basket_counts(b).where(F.col("orders") >= min_orders)
     )

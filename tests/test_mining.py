@@ -134,3 +134,13 @@ def test_recommendations_beat_random_on_train_orders(spark, sf001):
     users = truth.select("user_id").distinct().join(recs.select("user_id").distinct(), "user_id").count()
     expected_random = users * 10 * (truth.count() / truth.select("user_id").distinct().count()) / n_products
     assert hits > 3 * expected_random
+
+
+def test_blocked_pairs_equal_plain_pairs(spark):
+    # Made-up baskets: order 1 is far larger than the block size, order 2 is small.
+    rows = [(1, p) for p in range(1, 41)] + [(2, 3), (2, 5), (2, 7), (3, 3), (3, 5)]
+    fb = spark.createDataFrame(rows, "order_id bigint, product_id bigint")
+    plain = sorted(map(tuple, itemsets.basket_pairs(fb, block_items=1000).collect()))
+    blocked = sorted(map(tuple, itemsets.basket_pairs(fb, block_items=7).collect()))
+    assert blocked == plain
+    assert len(plain) == 40 * 39 // 2 + 3 + 1
