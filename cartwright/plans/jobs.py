@@ -40,18 +40,19 @@ def build_basket_features(
 ) -> DataFrame:
     """Store the six basket feature tables under ``location_root`` and check them.
 
-    The prior-order lines are stored first and read back, and the per-(user, product)
+    The prior-order lines are stored first, bucketed by (user_id, product_id), and read
+    back, so the per-(user, product) aggregation reads them without a shuffle; those
     counts are staged once, so the order join and the pair aggregation each run once
     for all downstream tables. Returns the 28-check report over the stored tables;
     failing checks are reported, never fixed.
     """
     root = location_root.rstrip("/")
 
-    def store(df: DataFrame, name: str) -> DataFrame:
-        return catalog.materialize_table(spark, df, name, f"{root}/{name}", database)
+    def store(df: DataFrame, name: str, bucket_by: list[str] | None = None) -> DataFrame:
+        return catalog.materialize_table(spark, df, name, f"{root}/{name}", database, bucket_by=bucket_by)
 
     lines = store(bops.order_products(src.prior, src.train), "order_products")
-    opp = store(bops.order_products_prior(src.orders, lines), "order_products_prior")
+    opp = store(bops.order_products_prior(src.orders, lines), "order_products_prior", ["user_id", "product_id"])
     uf1 = store(bops.user_features_1(src.orders), "user_features_1")
     staging = f"{root}/_staging/user_product_stats"
     bops.user_product_stats(opp).write.mode("overwrite").parquet(staging)

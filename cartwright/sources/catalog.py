@@ -213,17 +213,31 @@ def refresh_tables(spark: SparkSession, root: str, database: str, prefix: str =
 
 
 def materialize_table(
-    spark: SparkSession, df: DataFrame, name: str, location: str, schema: str | None = None
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    location: str,
+    schema: str | None = None,
+    bucket_by: list[str] | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Rebuild table ``name`` at ``location`` from ``df``, replacing any files already there.
 
     A given ``schema`` is used verbatim as the database name (created if needed),
-    otherwise the current database. Returns the table as read back by name.
+    otherwise the current database. With ``bucket_by`` the table is bucketed on those
+    columns into ``buckets`` buckets (default: the session's shuffle width); rows are
+    hash-partitioned the same way first, so every bucket is a single file and later
+    aggregations or joins on those columns read it without a shuffle. Returns the
+    table as read back by name.
     """
     database = schema if schema else spark.catalog.currentDatabase()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
     full = f"{_ident(database)}.{_ident(name)}"
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(full)
+    writer = df.write
+    if bucket_by:
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = df.repartition(n, *bucket_by).write.bucketBy(n, *bucket_by).sortBy(*bucket_by)
+    writer.mode("overwrite").format("parquet").option("path", location).saveAsTable(full)
     spark.catalog.refreshTable(f"{database}.{name}")
     return spark.table(full)
 
