@@ -61,3 +61,19 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert schemas and all("eval_set" not in s and "order_dow" not in s for s in schemas)
     text = plan_text(sales.daily_sales(spark, sf001))
     assert "o_comment" not in text and "c_phone" not in text
+
+
+def test_bucketed_lines_aggregate_without_shuffle(spark, sf001, scratch):
+    import uuid
+
+    from cartwright.operators import baskets as b
+    from cartwright.sources import catalog
+
+    db = f"db_{uuid.uuid4().hex[:8]}"
+    opp = baskets.order_products_prior(spark, sf001)
+    stored = catalog.materialize_table(
+        spark, opp, "opp", f"{scratch}/opp", db, bucket_by=["user_id", "product_id"], buckets=8
+    )
+    text = plan_text(b.user_product_stats(stored))
+    assert "Exchange" not in text
+    assert stored.count() == opp.count()
