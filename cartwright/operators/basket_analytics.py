@@ -98,6 +98,21 @@ def reorder_rate_by_cart_position(opp: DataFrame) -> DataFrame:
     )
 
 
+def weekly_reorder_trend(opp: DataFrame) -> DataFrame:
+    """Prior lines, reorders and reorder rate per order day of week and hour (NULL hour a group)."""
+    counts = opp.groupBy("order_dow", "order_hour_of_day").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(F.col("reordered") == 1).alias("reorder_count"),
+    )
+    return counts.select(
+        "order_dow",
+        "order_hour_of_day",
+        "line_count",
+        "reorder_count",
+        safe_ratio("reorder_count", "line_count").alias("reorder_rate"),
+    )
+
+
 def user_order_gap_profile(orders: DataFrame) -> DataFrame:
     """Per user: orders with a gap, exact median, mean and largest days between orders.
 

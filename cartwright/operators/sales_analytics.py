@@ -210,6 +210,28 @@ def validate_sales_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def ship_delay_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 90th percentile of shipping days per country (raw text), shipped rows only.
+
+    Quantile sketches merge across partitions, so the large country is never
+    gathered into one task.
+    """
+    days = F.datediff("sd", "od")
+    qs = F.percentile_approx(days, [0.5, 0.9], accuracy)
+    return (
+        _dated(records)
+        .where(F.col("od").isNotNull() & F.col("sd").isNotNull())
+        .groupBy("country")
+        .agg(F.count(F.lit(1)).alias("shipped_count"), qs.alias("q"))
+        .select(
+            "country",
+            "shipped_count",
+            F.col("q")[0].cast("double").alias("median_ship_days"),
+            F.col("q")[1].cast("double").alias("p90_ship_days"),
+        )
+    )
+
+
 def quarantine_summary(records: DataFrame) -> DataFrame:
     """Failing sales records per first failed rule and raw order year (NULL when the date fails)."""
     tagged = tag_record_rules(records).where(F.col("failed_rule").isNotNull())

@@ -42,6 +42,11 @@ def reorder_rate_by_cart_position(spark: SparkSession, root: str) -> DataFrame:
     return ops.reorder_rate_by_cart_position(_lines_opp(BasketSource.load(spark, root))[1])
 
 
+def weekly_reorder_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder rate of prior lines per order day of week and hour."""
+    return ops.weekly_reorder_trend(_lines_opp(BasketSource.load(spark, root))[1])
+
+
 def user_order_gap_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per-user median, mean and largest gap between orders."""
     return ops.user_order_gap_profile(BasketSource.load(spark, root).orders)
@@ -251,3 +256,10 @@ SELECT user_id, count(*) AS gaps, median(days_since_prior_order) AS median_days,
        avg(days_since_prior_order) AS avg_days, max(days_since_prior_order) AS max_days
 FROM grocery_orders WHERE days_since_prior_order IS NOT NULL GROUP BY user_id
 """
+
+WEEKLY_REORDER_TREND_SQL = f"""
+SELECT order_dow, order_hour_of_day, count(*) AS line_count,
+       count(*) FILTER (WHERE reordered = 1) AS reorder_count,
+       CAST(count(*) FILTER (WHERE reordered = 1) AS DOUBLE) / count(*) AS reorder_rate
+FROM ({ORDER_PRODUCTS_PRIOR_SQL}) o GROUP BY order_dow, order_hour_of_day
+"""

@@ -65,6 +65,11 @@ def item_type_margins(spark: SparkSession, root: str) -> DataFrame:
     return ops.item_type_margins(SalesSource.load(spark, root).records)
 
 
+def country_ship_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of shipping days per country."""
+    return ops.ship_delay_quantiles(SalesSource.load(spark, root).records)
+
+
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Failing sales records per validation rule and order year."""
     return ops.quarantine_summary(SalesSource.load(spark, root).records)

@@ -93,3 +93,21 @@ def test_median_order_value(spark, sf001):
     for r in got:
         assert _rank_ok(groups[r["country"]], r["median_total"], 0.5)
         assert _rank_ok(groups[r["country"]], r["p95_total"], 0.95)
+
+
+def test_country_ship_delay_quantiles(spark, sf001):
+    from cartwright.plans.sales import us_date_sql
+
+    dated = f"(SELECT country, {us_date_sql('order_date')} AS od, {us_date_sql('ship_date')} AS sd FROM sales_records_csv)"
+    _, rows = duck_rows(
+        sf001,
+        f"SELECT country, list(CAST(date_diff('day', od, sd) AS DOUBLE)) FROM {dated} d "
+        "WHERE od IS NOT NULL AND sd IS NOT NULL GROUP BY 1",
+    )
+    groups = dict(rows)
+    got = sa.country_ship_delay_quantiles(spark, sf001).collect()
+    assert {r.country for r in got} == set(groups)
+    for r in got:
+        assert r.shipped_count == len(groups[r.country])
+        assert _rank_ok(groups[r.country], r.median_ship_days, 0.5)
+        assert _rank_ok(groups[r.country], r.p90_ship_days, 0.9)
