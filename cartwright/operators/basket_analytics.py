@@ -84,6 +84,31 @@ def catalog_reorder_rates(
     )
 
 
+def department_basket_share(opp: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
+    """Per department: prior baskets holding at least one of its products, and their share of all baskets.
+
+    Lines are reduced to distinct (department, order) pairs before counting; lines of
+    unknown products count toward the basket total but toward no department.
+    """
+    total = opp.select("order_id").distinct().count()
+    prod = broadcast_if_small(products.select("product_id", "department_id"))
+    per_dept = (
+        opp.select("order_id", "product_id")
+        .join(prod, "product_id", "inner")
+        .select("department_id", "order_id")
+        .distinct()
+        .groupBy("department_id")
+        .agg(F.count(F.lit(1)).alias("basket_count"))
+    )
+    names = broadcast_if_small(departments.select("department_id", "department"))
+    return per_dept.join(names, "department_id", "left").select(
+        "department_id",
+        "department",
+        "basket_count",
+        (F.col("basket_count") / F.lit(float(total))).alias("basket_share"),
+    )
+
+
 def reorder_rate_by_cart_position(opp: DataFrame) -> DataFrame:
     """Per cart position of the prior lines: lines, reorders and reorder rate (NULL position a group)."""
     counts = opp.groupBy("add_to_cart_order").agg(

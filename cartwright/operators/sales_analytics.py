@@ -232,6 +232,25 @@ def ship_delay_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
+def customer_repeat_interval(orders: DataFrame) -> DataFrame:
+    """Per customer of :func:`clean_orders`: distinct order dates and the median and mean days between them.
+
+    Orders are first reduced to distinct (customer, date) pairs, so even a customer
+    holding a large share of all orders has at most one row per calendar day; the
+    gaps between consecutive dates come from a lag over those rows.
+    """
+    days = orders.where(F.col("order_date").isNotNull()).select("customer_key", "order_date").distinct()
+    w = Window.partitionBy("customer_key").orderBy("order_date")
+    gaps = days.select(
+        "customer_key", F.datediff("order_date", F.lag("order_date").over(w)).alias("gap")
+    )
+    return gaps.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("order_days"),
+        F.median("gap").cast("double").alias("median_gap_days"),
+        F.avg("gap").alias("avg_gap_days"),
+    )
+
+
 def quarantine_summary(records: DataFrame) -> DataFrame:
     """Failing sales records per first failed rule and raw order year (NULL when the date fails)."""
     tagged = tag_record_rules(records).where(F.col("failed_rule").isNotNull())

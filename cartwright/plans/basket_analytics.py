@@ -42,6 +42,12 @@ def reorder_rate_by_cart_position(spark: SparkSession, root: str) -> DataFrame:
     return ops.reorder_rate_by_cart_position(_lines_opp(BasketSource.load(spark, root))[1])
 
 
+def department_basket_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of prior baskets holding each department."""
+    src = BasketSource.load(spark, root)
+    return ops.department_basket_share(_lines_opp(src)[1], src.products, src.departments)
+
+
 def weekly_reorder_trend(spark: SparkSession, root: str) -> DataFrame:
     """Reorder rate of prior lines per order day of week and hour."""
     return ops.weekly_reorder_trend(_lines_opp(BasketSource.load(spark, root))[1])
@@ -263,3 +269,13 @@ SELECT order_dow, order_hour_of_day, count(*) AS line_count,
        CAST(count(*) FILTER (WHERE reordered = 1) AS DOUBLE) / count(*) AS reorder_rate
 FROM ({ORDER_PRODUCTS_PRIOR_SQL}) o GROUP BY order_dow, order_hour_of_day
 """
+
+DEPARTMENT_BASKET_SHARE_SQL = f"""
+WITH o AS ({ORDER_PRODUCTS_PRIOR_SQL}),
+n AS (SELECT CAST(count(DISTINCT order_id) AS DOUBLE) AS n FROM o)
+SELECT p.department_id, d.department, count(DISTINCT o.order_id) AS basket_count,
+       count(DISTINCT o.order_id) / (SELECT n FROM n) AS basket_share
+FROM o JOIN products p ON o.product_id = p.product_id
+LEFT JOIN departments d ON p.department_id = d.department_id
+GROUP BY p.department_id, d.department
+"""

@@ -65,6 +65,11 @@ def item_type_margins(spark: SparkSession, root: str) -> DataFrame:
     return ops.item_type_margins(SalesSource.load(spark, root).records)
 
 
+def customer_repeat_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Median and mean days between a customer's consecutive order dates."""
+    return ops.customer_repeat_interval(sops.clean_orders(SalesSource.load(spark, root).orders))
+
+
 def country_ship_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of shipping days per country."""
     return ops.ship_delay_quantiles(SalesSource.load(spark, root).records)
@@ -206,3 +211,12 @@ WITH t AS (
 SELECT CAST(failed_rule AS INTEGER) AS failed_rule, CAST(year(od) AS INTEGER) AS order_year, count(*) AS records
 FROM t WHERE failed_rule IS NOT NULL GROUP BY 1, 2
 """
+
+CUSTOMER_REPEAT_INTERVAL_SQL = f"""
+WITH d AS (SELECT DISTINCT customer_key, order_date FROM ({CLEAN_ORDERS_SQL}) c WHERE order_date IS NOT NULL),
+g AS (SELECT customer_key,
+             date_diff('day', lag(order_date) OVER (PARTITION BY customer_key ORDER BY order_date), order_date) AS gap
+      FROM d)
+SELECT customer_key, count(*) AS order_days, CAST(median(gap) AS DOUBLE) AS median_gap_days, avg(gap) AS avg_gap_days
+FROM g GROUP BY customer_key
+"""

@@ -56,6 +56,8 @@ CASES = [
     (ba.reorder_rate_by_cart_position, ba.REORDER_RATE_BY_CART_POSITION_SQL),
     (ba.user_order_gap_profile, ba.USER_ORDER_GAP_PROFILE_SQL),
     (ba.weekly_reorder_trend, ba.WEEKLY_REORDER_TREND_SQL),
+    (ba.department_basket_share, ba.DEPARTMENT_BASKET_SHARE_SQL),
+    (sa.customer_repeat_interval, sa.CUSTOMER_REPEAT_INTERVAL_SQL),
     (primitives.project_alias, primitives.PROJECT_ALIAS_SQL),
     (primitives.rename_columns, primitives.RENAME_COLUMNS_SQL),
     (primitives.tag_literal, primitives.TAG_LITERAL_SQL),
