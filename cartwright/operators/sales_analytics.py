@@ -251,6 +251,39 @@ def customer_repeat_interval(orders: DataFrame) -> DataFrame:
     )
 
 
+def segment_repeat_cohorts(orders: DataFrame, customers: DataFrame, days: int = 90) -> DataFrame:
+    """Per market segment and month of the first clean order: customers, and those ordering again within ``days``.
+
+    Each customer's distinct order dates (at most one per calendar day, so bounded by
+    the date span however many orders a customer places) give the first and second
+    order date in one aggregation. A customer key listed under several segments
+    counts in each of them; NULL segments form their own group.
+    """
+    firsts = (
+        orders.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+        .select("customer_key", "order_date")
+        .distinct()
+        .groupBy("customer_key")
+        .agg(F.sort_array(F.collect_list("order_date")).alias("dates"))
+        .select(
+            "customer_key",
+            F.col("dates")[0].alias("first_date"),
+            F.get(F.col("dates"), 1).alias("second_date"),
+        )
+    )
+    segments = customers.select("customer_key", "market_segment").distinct()
+    repeat = F.col("second_date").isNotNull() & (F.datediff("second_date", "first_date") <= days)
+    return (
+        firsts.join(segments, "customer_key", "inner")
+        .groupBy("market_segment", F.trunc("first_date", "month").alias("first_month"))
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count_if(repeat).alias("repeat_customers"),
+        )
+        .withColumn("repeat_share", safe_ratio("repeat_customers", "customers"))
+    )
+
+
 def quarantine_summary(records: DataFrame) -> DataFrame:
     """Failing sales records per first failed rule and raw order year (NULL when the date fails)."""
     tagged = tag_record_rules(records).where(F.col("failed_rule").isNotNull())

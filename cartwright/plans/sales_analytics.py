@@ -70,6 +70,12 @@ def customer_repeat_interval(spark: SparkSession, root: str) -> DataFrame:
     return ops.customer_repeat_interval(sops.clean_orders(SalesSource.load(spark, root).orders))
 
 
+def segment_repeat_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers ordering again within 90 days, per segment and first-order month."""
+    src = SalesSource.load(spark, root)
+    return ops.segment_repeat_cohorts(sops.clean_orders(src.orders), sops.dim_customer(src.customers))
+
+
 def country_ship_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of shipping days per country."""
     return ops.ship_delay_quantiles(SalesSource.load(spark, root).records)
@@ -220,3 +226,23 @@ g AS (SELECT customer_key,
 SELECT customer_key, count(*) AS order_days, CAST(median(gap) AS DOUBLE) AS median_gap_days, avg(gap) AS avg_gap_days
 FROM g GROUP BY customer_key
 """
+
+SEGMENT_REPEAT_COHORTS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT customer_key, order_date FROM ({CLEAN_ORDERS_SQL}) c
+  WHERE order_date IS NOT NULL AND customer_key IS NOT NULL
+), r AS (
+  SELECT customer_key, order_date, row_number() OVER (PARTITION BY customer_key ORDER BY order_date) AS n FROM d
+), f AS (
+  SELECT customer_key, max(CASE WHEN n = 1 THEN order_date END) AS first_date,
+         max(CASE WHEN n = 2 THEN order_date END) AS second_date
+  FROM r GROUP BY customer_key
+), s AS (SELECT DISTINCT c_custkey AS customer_key, c_mktsegment AS market_segment FROM customers_raw_csv)
+SELECT s.market_segment, CAST(date_trunc('month', f.first_date) AS DATE) AS first_month, count(*) AS customers,
+       count(*) FILTER (WHERE f.second_date IS NOT NULL AND date_diff('day', f.first_date, f.second_date) <= 90)
+         AS repeat_customers,
+       CAST(count(*) FILTER (WHERE f.second_date IS NOT NULL AND date_diff('day', f.first_date, f.second_date) <= 90)
+         AS DOUBLE) / count(*) AS repeat_share
+FROM f JOIN s ON f.customer_key = s.customer_key
+GROUP BY 1, 2
+"""

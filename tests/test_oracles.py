@@ -58,6 +58,7 @@ CASES = [
     (ba.weekly_reorder_trend, ba.WEEKLY_REORDER_TREND_SQL),
     (ba.department_basket_share, ba.DEPARTMENT_BASKET_SHARE_SQL),
     (sa.customer_repeat_interval, sa.CUSTOMER_REPEAT_INTERVAL_SQL),
+    (sa.segment_repeat_cohorts, sa.SEGMENT_REPEAT_COHORTS_SQL),
     (primitives.project_alias, primitives.PROJECT_ALIAS_SQL),
     (primitives.rename_columns, primitives.RENAME_COLUMNS_SQL),
     (primitives.tag_literal, primitives.TAG_LITERAL_SQL),
