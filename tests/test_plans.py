@@ -77,3 +77,15 @@ def test_bucketed_lines_aggregate_without_shuffle(spark, sf001, scratch):
     text = plan_text(b.user_product_stats(stored))
     assert "Exchange" not in text
     assert stored.count() == opp.count()
+
+
+def test_hot_key_rows_meet_a_broadcast(spark):
+    from cartwright.operators.joins import skew_split_join
+
+    # Made-up rows: key 1 holds nearly all of the large side.
+    big = spark.range(5000).selectExpr("CASE WHEN id < 4900 THEN 1 ELSE id END AS k", "id AS v")
+    small = spark.range(6000).selectExpr("id AS k", "id * 2 AS w")
+    joined = skew_split_join(big, small, "k", "inner", share=0.1)
+    text = plan_text(joined)
+    assert "Union" in text and "BroadcastHashJoin" in text
+    assert joined.count() == 5000
