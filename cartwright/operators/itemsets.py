@@ -155,3 +155,36 @@ def frequent_itemsets(opp: DataFrame, min_support: float = 0.01) -> DataFrame:
         F.col("freq").cast("bigint").alias("basket_count"),
         (F.col("freq") / F.lit(float(n))).alias("support"),
     )
+
+
+def aisle_pair_affinity(opp: DataFrame, products: DataFrame) -> DataFrame:
+    """Per unordered aisle pair: prior baskets holding products of both, support and lift.
+
+    Baskets are reduced to their distinct aisles (at most the size of the fixed aisle
+    catalog, so the pairs per basket are bounded) before the self-join on order_id.
+    lift = baskets(a, b) x N / (baskets(a) x baskets(b)). Lines of unknown products and
+    products without an aisle do not count toward any aisle; N counts every basket.
+    """
+    n = opp.select("order_id").distinct().count()
+    aisles = broadcast_if_small(products.select("product_id", "aisle_id").where(F.col("aisle_id").isNotNull()))
+    basket_aisles = stage(
+        opp.select("order_id", "product_id").join(aisles, "product_id", "inner").select("order_id", "aisle_id").distinct()
+    )
+    per_aisle = broadcast_if_small(basket_aisles.groupBy("aisle_id").agg(F.count(F.lit(1)).alias("baskets")))
+    left = basket_aisles.select("order_id", F.col("aisle_id").alias("aisle_a"))
+    right = basket_aisles.select("order_id", F.col("aisle_id").alias("aisle_b"))
+    pairs = (
+        left.join(right, "order_id", "inner")
+        .where(F.col("aisle_a") < F.col("aisle_b"))
+        .groupBy("aisle_a", "aisle_b")
+        .agg(F.count(F.lit(1)).alias("pair_baskets"))
+    )
+    a = per_aisle.select(F.col("aisle_id").alias("aisle_a"), F.col("baskets").alias("baskets_a"))
+    b = per_aisle.select(F.col("aisle_id").alias("aisle_b"), F.col("baskets").alias("baskets_b"))
+    return pairs.join(a, "aisle_a").join(b, "aisle_b").select(
+        "aisle_a",
+        "aisle_b",
+        "pair_baskets",
+        (F.col("pair_baskets") / F.lit(float(n))).alias("support"),
+        (F.col("pair_baskets") * F.lit(float(n)) / (F.col("baskets_a") * F.col("baskets_b"))).alias("lift"),
+    )

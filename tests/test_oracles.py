@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cartwright.plans import basket_analytics as ba
-from cartwright.plans import baskets, primitives, quality, sales
+from cartwright.plans import baskets, mining, primitives, quality, sales
 from cartwright.plans import sales_analytics as sa
 from tests.conftest import assert_same_bag
 
@@ -59,6 +59,7 @@ CASES = [
     (ba.department_basket_share, ba.DEPARTMENT_BASKET_SHARE_SQL),
     (sa.customer_repeat_interval, sa.CUSTOMER_REPEAT_INTERVAL_SQL),
     (sa.segment_repeat_cohorts, sa.SEGMENT_REPEAT_COHORTS_SQL),
+    (mining.aisle_pair_affinity, mining.AISLE_PAIR_AFFINITY_SQL),
     (primitives.project_alias, primitives.PROJECT_ALIAS_SQL),
     (primitives.rename_columns, primitives.RENAME_COLUMNS_SQL),
     (primitives.tag_literal, primitives.TAG_LITERAL_SQL),
