@@ -158,32 +158,44 @@ def frequent_itemsets(opp: DataFrame, min_support: float = 0.01) -> DataFrame:
 
 
 def aisle_pair_affinity(opp: DataFrame, products: DataFrame) -> DataFrame:
-    """Per unordered aisle pair: prior baskets holding products of both, support and lift.
+    """Per unordered aisle pair: prior baskets holding products of both, support and lift."""
+    return catalog_pair_affinity(opp, products, "aisle_id", "aisle")
 
-    Baskets are reduced to their distinct aisles (at most the size of the fixed aisle
-    catalog, so the pairs per basket are bounded) before the self-join on order_id.
-    lift = baskets(a, b) x N / (baskets(a) x baskets(b)). Lines of unknown products and
-    products without an aisle do not count toward any aisle; N counts every basket.
+
+def department_pair_affinity(opp: DataFrame, products: DataFrame) -> DataFrame:
+    """Per unordered department pair: prior baskets holding products of both, support and lift."""
+    return catalog_pair_affinity(opp, products, "department_id", "department")
+
+
+def catalog_pair_affinity(opp: DataFrame, products: DataFrame, key: str, label: str) -> DataFrame:
+    """Per unordered pair of catalog groups ``key``: baskets holding both, support and lift.
+
+    Baskets are reduced to their distinct groups (at most the size of the fixed
+    catalog level, so the pairs per basket are bounded) before the self-join on
+    order_id. lift = baskets(a, b) x N / (baskets(a) x baskets(b)). Lines of unknown
+    products and products without the group do not count toward any group; N counts
+    every basket. Output columns are ``<label>_a``, ``<label>_b``, pair_baskets, support, lift.
     """
+    a_col, b_col = f"{label}_a", f"{label}_b"
     n = opp.select("order_id").distinct().count()
-    aisles = broadcast_if_small(products.select("product_id", "aisle_id").where(F.col("aisle_id").isNotNull()))
-    basket_aisles = stage(
-        opp.select("order_id", "product_id").join(aisles, "product_id", "inner").select("order_id", "aisle_id").distinct()
+    groups = broadcast_if_small(products.select("product_id", key).where(F.col(key).isNotNull()))
+    basket_groups = stage(
+        opp.select("order_id", "product_id").join(groups, "product_id", "inner").select("order_id", key).distinct()
     )
-    per_aisle = broadcast_if_small(basket_aisles.groupBy("aisle_id").agg(F.count(F.lit(1)).alias("baskets")))
-    left = basket_aisles.select("order_id", F.col("aisle_id").alias("aisle_a"))
-    right = basket_aisles.select("order_id", F.col("aisle_id").alias("aisle_b"))
+    per_group = broadcast_if_small(basket_groups.groupBy(key).agg(F.count(F.lit(1)).alias("baskets")))
+    left = basket_groups.select("order_id", F.col(key).alias(a_col))
+    right = basket_groups.select("order_id", F.col(key).alias(b_col))
     pairs = (
         left.join(right, "order_id", "inner")
-        .where(F.col("aisle_a") < F.col("aisle_b"))
-        .groupBy("aisle_a", "aisle_b")
+        .where(F.col(a_col) < F.col(b_col))
+        .groupBy(a_col, b_col)
         .agg(F.count(F.lit(1)).alias("pair_baskets"))
     )
-    a = per_aisle.select(F.col("aisle_id").alias("aisle_a"), F.col("baskets").alias("baskets_a"))
-    b = per_aisle.select(F.col("aisle_id").alias("aisle_b"), F.col("baskets").alias("baskets_b"))
-    return pairs.join(a, "aisle_a").join(b, "aisle_b").select(
-        "aisle_a",
-        "aisle_b",
+    a = per_group.select(F.col(key).alias(a_col), F.col("baskets").alias("baskets_a"))
+    b = per_group.select(F.col(key).alias(b_col), F.col("baskets").alias("baskets_b"))
+    return pairs.join(a, a_col).join(b, b_col).select(
+        a_col,
+        b_col,
         "pair_baskets",
         (F.col("pair_baskets") / F.lit(float(n))).alias("support"),
         (F.col("pair_baskets") * F.lit(float(n)) / (F.col("baskets_a") * F.col("baskets_b"))).alias("lift"),

@@ -60,6 +60,7 @@ CASES = [
     (sa.customer_repeat_interval, sa.CUSTOMER_REPEAT_INTERVAL_SQL),
     (sa.segment_repeat_cohorts, sa.SEGMENT_REPEAT_COHORTS_SQL),
     (mining.aisle_pair_affinity, mining.AISLE_PAIR_AFFINITY_SQL),
+    (mining.department_pair_affinity, mining.DEPARTMENT_PAIR_AFFINITY_SQL),
     (primitives.project_alias, primitives.PROJECT_ALIAS_SQL),
     (primitives.rename_columns, primitives.RENAME_COLUMNS_SQL),
     (primitives.tag_literal, primitives.TAG_LITERAL_SQL),
