@@ -144,3 +144,26 @@ def test_blocked_pairs_equal_plain_pairs(spark):
     blocked = sorted(map(tuple, itemsets.basket_pairs(fb, block_items=7).collect()))
     assert blocked == plain
     assert len(plain) == 40 * 39 // 2 + 3 + 1
+
+
+def test_next_basket_beats_frequent_repeats(spark, sf001):
+    orders = spark.read.parquet(f"{sf001}/grocery_orders.parquet")
+    prior = spark.read.parquet(f"{sf001}/order_products__prior.parquet")
+    train = spark.read.parquet(f"{sf001}/order_products__train.parquet")
+    lines = bops.order_products(prior, train)
+    opp = bops.order_products_prior(orders, lines)
+    held_users = orders.where((F.col("eval_set") == "train") & (F.col("user_id") % 2 == 1)).select("user_id").distinct()
+    truth = ba.reorder_labels(orders, lines, opp).where("label = 1").join(held_users, "user_id").select("user_id", "product_id")
+    predicted = mining.next_basket_prediction(spark, sf001).join(held_users, "user_id").select("user_id", "product_id")
+    rate = ba.user_product_reorder_rate(bops.up_features(opp), bops.user_features_1(orders))
+    baseline = rate.where("order_rate >= 0.5").join(held_users, "user_id").select("user_id", "product_id")
+
+    def mean_f1(pred):
+        tp = pred.join(truth, ["user_id", "product_id"]).groupBy("user_id").count().withColumnRenamed("count", "tp")
+        np_ = pred.groupBy("user_id").count().withColumnRenamed("count", "np")
+        nt = truth.groupBy("user_id").count().withColumnRenamed("count", "nt")
+        j = held_users.join(nt, "user_id", "left").join(np_, "user_id", "left").join(tp, "user_id", "left").fillna(0)
+        f1 = F.when(F.col("np") + F.col("nt") == 0, 1.0).otherwise(2 * F.col("tp") / (F.col("np") + F.col("nt")))
+        return j.agg(F.avg(f1)).first()[0]
+
+    assert mean_f1(predicted) > mean_f1(baseline)
