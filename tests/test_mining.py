@@ -167,3 +167,17 @@ def test_next_basket_beats_frequent_repeats(spark, sf001):
         return j.agg(F.avg(f1)).first()[0]
 
     assert mean_f1(predicted) > mean_f1(baseline)
+
+
+def test_f1_report_by_hand(spark):
+    from cartwright.operators.models import prediction_f1_report
+
+    # Made-up predictions: user 1 half right, user 2 predicts nothing, user 3 has nothing either way.
+    pred = spark.createDataFrame([(1, 10), (1, 20)], "user_id bigint, product_id bigint")
+    truth = spark.createDataFrame([(1, 10), (1, 30), (1, 40), (2, 50)], "user_id bigint, product_id bigint")
+    users = spark.createDataFrame([(1,), (2,), (3,)], "user_id bigint")
+    got = {r.user_id: r for r in prediction_f1_report(pred, truth, users).collect()}
+    assert (got[1].hits, got[1].precision) == (1, 0.5)
+    assert abs(got[1].recall - 1 / 3) < 1e-12 and abs(got[1].f1 - 2 / 5) < 1e-12
+    assert (got[2].precision, got[2].recall, got[2].f1) == (None, 0.0, 0.0)
+    assert (got[3].predicted, got[3].actual, got[3].f1) == (0, 0, 1.0)
