@@ -203,6 +203,21 @@ def order_time_heatmap(orders: DataFrame) -> DataFrame:
     )
 
 
+def product_lifecycle(opp: DataFrame) -> DataFrame:
+    """Per product: buying users, their mean first and last order number with it, and one-time buyers.
+
+    Computed from the per-(user, product) counts, so the hot product only meets
+    partial aggregation. one_time_share = users with a single purchase / users.
+    """
+    pairs = user_product_stats(opp)
+    return pairs.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.avg("min_order_number").alias("avg_first_order_number"),
+        F.avg("max_order_number").alias("avg_last_order_number"),
+        F.count_if(F.col("lines") == 1).alias("one_time_users"),
+    ).withColumn("one_time_share", safe_ratio("one_time_users", "users"))
+
+
 def product_reorder_probability(prd: DataFrame) -> DataFrame:
     """Repeat-purchase ratios per product from :func:`prd_features` counts; NULL on a zero divisor."""
     return prd.select(

@@ -74,6 +74,11 @@ def order_time_heatmap(spark: SparkSession, root: str) -> DataFrame:
     return ops.order_time_heatmap(BasketSource.load(spark, root).orders)
 
 
+def product_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """Per-product buyers, first and last order numbers and one-time buyer share."""
+    return ops.product_lifecycle(_lines_opp(BasketSource.load(spark, root))[1])
+
+
 def product_reorder_probability(spark: SparkSession, root: str) -> DataFrame:
     """Per-product repeat-purchase ratios."""
     opp = _lines_opp(BasketSource.load(spark, root))[1]
@@ -279,3 +284,14 @@ FROM o JOIN products p ON o.product_id = p.product_id
 LEFT JOIN departments d ON p.department_id = d.department_id
 GROUP BY p.department_id, d.department
 """
+
+PRODUCT_LIFECYCLE_SQL = f"""
+WITH p AS (
+  SELECT user_id, product_id, count(*) AS lines, min(order_number) AS first_n, max(order_number) AS last_n
+  FROM ({ORDER_PRODUCTS_PRIOR_SQL}) o GROUP BY user_id, product_id
+)
+SELECT product_id, count(*) AS users, avg(first_n) AS avg_first_order_number, avg(last_n) AS avg_last_order_number,
+       count(*) FILTER (WHERE lines = 1) AS one_time_users,
+       CAST(count(*) FILTER (WHERE lines = 1) AS DOUBLE) / count(*) AS one_time_share
+FROM p GROUP BY product_id
+"""

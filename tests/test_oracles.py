@@ -56,6 +56,7 @@ CASES = [
     (ba.reorder_rate_by_cart_position, ba.REORDER_RATE_BY_CART_POSITION_SQL),
     (ba.user_order_gap_profile, ba.USER_ORDER_GAP_PROFILE_SQL),
     (ba.weekly_reorder_trend, ba.WEEKLY_REORDER_TREND_SQL),
+    (ba.product_lifecycle, ba.PRODUCT_LIFECYCLE_SQL),
     (ba.department_basket_share, ba.DEPARTMENT_BASKET_SHARE_SQL),
     (sa.customer_repeat_interval, sa.CUSTOMER_REPEAT_INTERVAL_SQL),
     (sa.segment_repeat_cohorts, sa.SEGMENT_REPEAT_COHORTS_SQL),
