@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.functions.dates import first_of_month
-from cartwright.operators.joins import skew_split_join
+from cartwright.operators.joins import broadcast_if_small, skew_split_join
 from cartwright.operators.sales import customer_geography
 
 # Relative standard deviation of the distinct-count sketches: about 1%, so a 5%
@@ -98,3 +98,27 @@ def approx_median_order_value(
         )
     )
 
+
+
+def order_value_bands(
+    orders: DataFrame, customers: DataFrame, countries: DataFrame, regions: DataFrame
+) -> DataFrame:
+    """Linked clean orders and revenue per country and decile band (1-10) of the country's order totals.
+
+    Cut points are approximate deciles from one quantile sketch per country; the
+    table of cut points has one row per country and is broadcast after a size check.
+    An order falls in band 1 + the number of cut points below its total.
+    """
+    geo = customer_geography(customers, countries, regions).select("customer_key", "country")
+    linked = skew_split_join(orders.select("customer_key", "total_price"), geo, "customer_key", "inner")
+    cuts = linked.groupBy("country").agg(
+        F.percentile_approx("total_price", [i / 10 for i in range(1, 10)], QUANTILE_ACCURACY).alias("cuts")
+    )
+    banded = linked.join(broadcast_if_small(cuts), "country", "inner").withColumn(
+        "band",
+        (F.lit(1) + F.size(F.filter("cuts", lambda c: c < F.col("total_price")))).cast("int"),
+    )
+    return banded.groupBy("country", "band").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total_price").cast("decimal(28,2)").alias("revenue"),
+    )

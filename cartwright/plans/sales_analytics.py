@@ -96,6 +96,11 @@ def approx_customers_per_region_month(spark: SparkSession, root: str) -> DataFra
     return approx.approx_customers_per_region_month(*_mart(SalesSource.load(spark, root)))
 
 
+def order_value_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue per country and approximate decile band of order totals."""
+    return approx.order_value_bands(*_mart(SalesSource.load(spark, root)))
+
+
 def approx_median_order_value(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th percentile of order totals per country."""
     return approx.approx_median_order_value(*_mart(SalesSource.load(spark, root)))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+import pytest
+from pyspark.sql import functions as F
+
 from cartwright.operators.basket_analytics import sample_users
 from cartwright.plans import basket_analytics as ba
 from cartwright.plans import sales_analytics as sa
@@ -111,3 +114,19 @@ def test_country_ship_delay_quantiles(spark, sf001):
         assert r.shipped_count == len(groups[r.country])
         assert _rank_ok(groups[r.country], r.median_ship_days, 0.5)
         assert _rank_ok(groups[r.country], r.p90_ship_days, 0.9)
+
+
+def test_order_value_bands_partition_every_order(spark, sf001):
+    bands = sa.order_value_bands(spark, sf001)
+    _, rows = duck_rows(sf001, f"SELECT country, count(*), sum(total_price) FROM ({LINKED_ORDERS_SQL}) j GROUP BY 1")
+    per_country = {r.country: r for r in bands.groupBy("country").agg(
+        F.sum("orders").alias("n"), F.sum("revenue").alias("rev"), F.min("band").alias("lo"), F.max("band").alias("hi")
+    ).collect()}
+    assert set(per_country) == {r[0] for r in rows}
+    for country, n, rev in rows:
+        got = per_country[country]
+        assert got.n == n and float(got.rev) == pytest.approx(float(rev))
+        assert 1 <= got.lo <= got.hi <= 10
+    # With exact-enough cut points, no band holds far more than a tenth of a large country's orders.
+    big = bands.join(bands.groupBy("country").agg(F.sum("orders").alias("n")), "country").where("n >= 200")
+    assert big.where(F.col("orders") > 0.2 * F.col("n")).count() == 0
