@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import exact_dedup, source_mix
+from cartwright.llm import exact_dedup, fingerprint, line_dedup, passage_dedup, source_mix
 from cartwright.sources.tables import read_table
 
 
@@ -25,3 +25,20 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size"))
     docs = docs.join(sampling_quality(spark, root), "doc_id", "left").fillna(2.0, ["quality"])
     return source_mix.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's fingerprint, beside those of an edited copy and of the next document."""
+    return fingerprint.fingerprints(read_table(spark, root, "documents"))
+
+
+def repeated_lines_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's line counts and the digest of what is left without repeated lines."""
+    found = line_dedup.drop_repeated_lines(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_passages_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's word counts and the digest of what is left without repeated passages."""
+    found = passage_dedup.drop_repeated_passages(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -122,3 +122,37 @@ def ngrams(words: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np
     last = np.repeat(first[1:], np.diff(first))[:total]
     keep = np.arange(total) + n <= last
     return out[keep], np.concatenate(([0], np.cumsum(np.maximum(0, np.diff(first) - n + 1))))
+
+
+def lines(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all lines (an empty text has one), and the index of each text's first line."""
+    breaks = np.flatnonzero(chunk.data == 0x0A)
+    first = np.searchsorted(breaks, chunk.offsets) + np.arange(len(chunk) + 1)
+    starts, ends = np.empty(first[-1], np.int64), np.empty(first[-1], np.int64)
+    after_break = np.ones(first[-1], bool)
+    after_break[first[:-1]] = False
+    starts[after_break], starts[first[:-1]] = breaks + 1, chunk.offsets[:-1]
+    before_break = np.ones(first[-1], bool)
+    before_break[first[1:] - 1] = False
+    ends[before_break], ends[first[1:] - 1] = breaks, chunk.offsets[1:]
+    return starts, ends, first
+
+
+def kept_texts(
+    chunk: TextChunk, spans: tuple[np.ndarray, np.ndarray, np.ndarray], keep: np.ndarray, separator: str
+) -> pa.Array:
+    """The kept spans (words or lines) of each text, joined by a one-byte separator."""
+    starts, ends, first = spans
+    kept = np.flatnonzero(keep)
+    row = np.searchsorted(first, kept, "right") - 1
+    edges = np.zeros(len(chunk.data) + 1, np.int8)
+    filled = kept[ends[kept] > starts[kept]]
+    edges[starts[filled]] += 1
+    edges[ends[filled]] -= 1
+    taken = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+    joints = ends[kept[:-1][row[:-1] == row[1:]]]
+    taken[joints] = True
+    data = chunk.data.copy()
+    data[joints] = ord(separator)
+    offsets = np.concatenate(([0], np.cumsum(taken)))[chunk.offsets].astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(chunk), pa.py_buffer(offsets), pa.py_buffer(data[taken]))
