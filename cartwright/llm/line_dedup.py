@@ -154,5 +154,6 @@ def drop_repeated_lines(
 
     drops = repeated.join(kept, ["place", *KEY], "left_anti").groupBy("place").agg(F.collect_list(F.struct(*KEY)).alias("drops"))
     none = F.array().cast("array<struct<key_a: bigint, key_b: bigint>>")
-    marked = docs.join(staged(drops, "line-drops"), "place", "left").select("doc_id", "text", F.coalesce("drops", none).alias("drops"))
+    # Texts are dealt out by id at every size, so the plan does not turn when the drops outgrow a broadcast.
+    marked = docs.join(staged(drops, "line-drops").hint("merge"), "place", "left").select("doc_id", "text", F.coalesce("drops", none).alias("drops"))
     return marked.mapInArrow(_without_lines, "doc_id long, text string, n_lines long, n_dropped long")
