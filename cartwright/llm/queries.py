@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import exact_dedup, fingerprint, line_dedup, passage_dedup, source_mix
+from cartwright.llm import exact_dedup, fingerprint, jaccard_join, line_dedup, passage_dedup, source_mix
 from cartwright.sources.tables import read_table
 
 
@@ -42,3 +42,8 @@ def repeated_passages_dropped(spark: SparkSession, root: str) -> DataFrame:
     """Every document's word counts and the digest of what is left without repeated passages."""
     found = passage_dedup.drop_repeated_passages(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def jaccard_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the group that links of at least 85 % shared runs of four words form."""
+    return jaccard_join.jaccard_components(read_table(spark, root, "documents"), words=4, percent=85)
