@@ -3,6 +3,8 @@
 Two sets that are alike share a member among the first few of each, if both are sorted rarest
 first. An index lists, for each such member, the sets that have it, ordered by size and with
 the member's position. Sizes and positions rule out most pairs of a list before any set is read.
+A sketch rules out most of the others: it holds the parity of the members that fall into each
+of 1024 slots, and two sketches never differ in more slots than the sets do in members.
 
 Answers of like sets are nearly the same, so they are not worked out one by one. First each
 set is compared with its next few neighbours in a list. The links found join sets into groups,
@@ -34,6 +36,7 @@ COMMON_SHARE = 1 / 5000
 NEIGHBOURS = 8
 #: Longer lists are dealt into parts of about this size for the first comparison, twice over.
 DEAL = 5000
+SKETCH_BITS = 1024
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -74,16 +77,19 @@ def _shared_in_batch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Size, 128-bit key and first members of each text's set; of equal sets in a batch, the smallest id has the members."""
+    """Size, 128-bit key, sketch and first members of each text's set; of equal sets in a batch, the smallest id has the members."""
     for batch in batches:
         places = batch["place"].to_numpy(zero_copy_only=False)
-        sizes, keys, firsts, lengths = [], [], [], []
+        sizes, keys, sketches, firsts, lengths = [], [], [], [], []
         for _, chunk in chunks(batch["text"]):
             members, texts = shingles(chunk, words)
             size = np.bincount(texts, minlength=len(chunk))
             begin = np.cumsum(size) - size
             sums = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(part, dtype=np.uint64))) for part in (members, mix(members ^ np.uint64(99)))]
             keys.append(np.stack([total[begin + size] - total[begin] for total in sums]))
+            slots = texts * SKETCH_BITS + (members >> np.uint64(40)).astype(np.int64) % SKETCH_BITS
+            odd = np.bincount(slots, minlength=len(chunk) * SKETCH_BITS) & 1
+            sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
             at = np.minimum(np.searchsorted(common[0], members), max(0, len(common[0]) - 1))
             rank = np.where(common[0][at] == members, common[1][at], 0) if len(common[0]) else np.zeros(len(members), np.int64)
             order = np.lexsort((members, rank, texts))
@@ -106,9 +112,10 @@ def _prefixes(batches: Iterator[pa.RecordBatch], words: int, percent: int, commo
                 pa.array(sizes.astype(np.int64)),
                 pa.array(keys[0].view(np.int64)),
                 pa.array(keys[1].view(np.int64)),
+                pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(sketches)), SKETCH_BITS // 64).cast(pa.list_(pa.int64())),
                 pa.ListArray.from_arrays(offsets, pa.array(members.view(np.int64))),
             ],
-            ["doc_id", "place", "size", "key_a", "key_b", "members"],
+            ["doc_id", "place", "size", "key_a", "key_b", "sketch", "members"],
         )
 
 
@@ -133,7 +140,7 @@ class _Joiner:
         ids = common["member"].to_numpy(np.int64).view(np.uint64)
         order = np.argsort(ids)
         table = spark.sparkContext.broadcast((ids[order], common["n"].to_numpy(np.int64)[order]))
-        schema = "doc_id long, place long, size long, key_a long, key_b long, members array<long>"
+        schema = "doc_id long, place long, size long, key_a long, key_b long, sketch array<long>, members array<long>"
         self.texts = staged(docs.mapInArrow(lambda part: _prefixes(part, words, percent, table.value), schema), "gram-sets")
         same = self.texts.where("size > 0").groupBy("key_a", "key_b").agg(F.min("place").alias("node"))
         self.nodes = staged(same, "gram-nodes")
@@ -160,7 +167,7 @@ class _Joiner:
         ahead = F.array(*[F.lead(entry, k).over(order) for k in range(1, NEIGHBOURS + 1)])
         pairs = lists.withColumn("part", part).withColumn("ahead", ahead).withColumn("other", F.explode("ahead"))
         fits = self.possible(F.col("size"), F.col("position"), F.col("other.size"), F.col("other.position"))
-        return self.pairs(pairs.where(fits).select("node", F.col("other.node").alias("other")))
+        return self.near(pairs.where(fits).select("node", F.col("other.node").alias("other")))
 
     def across(self, lists: DataFrame, groups: DataFrame) -> DataFrame:
         """All pairs of a list that belong to different groups, lists of one group being skipped."""
@@ -172,11 +179,19 @@ class _Joiner:
         rest = grouped.join(main, "member").where("group <> main").select(*[F.col(c).alias(f"other_{c}" if c != "member" else c) for c in grouped.columns])
         fits = self.possible(F.col("size"), F.col("position"), F.col("other_size"), F.col("other_position"))
         pairs = grouped.join(rest, "member").where(F.col("group") != F.col("other_group")).where(fits)
-        return self.pairs(pairs.select("node", F.col("other_node").alias("other")))
-
-    @staticmethod
-    def pairs(found: DataFrame) -> DataFrame:
-        return found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).where("a <> b").distinct()
+        return self.near(pairs.select("node", F.col("other_node").alias("other")))
+
+    def near(self, found: DataFrame) -> DataFrame:
+        """The distinct pairs (a, b) of ``found`` whose sketches allow that the sets are alike."""
+        pairs = found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).where("a <> b").distinct()
+        for end in ("a", "b"):
+            own = self.texts.select(F.col("place").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}"))
+            pairs = pairs.join(own, end)
+        apart = sum(
+            (F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0)
+        )
+        p = self.percent
+        return pairs.where((100 + p) * apart <= (100 - p) * (F.col("size_a") + F.col("size_b"))).select("a", "b").distinct()
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose sets are alike, by comparing the whole sets."""
