@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import exact_dedup, fingerprint, jaccard_join, line_dedup, passage_dedup, source_mix
+from cartwright.llm import exact_dedup, fingerprint, jaccard_join, line_dedup, packing, passage_dedup, source_mix, tokens
+from cartwright.llm.staging import staged
 from cartwright.sources.tables import read_table
 
 
@@ -47,3 +50,14 @@ def repeated_passages_dropped(spark: SparkSession, root: str) -> DataFrame:
 def jaccard_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group that links of at least 85 % shared runs of four words form."""
     return jaccard_join.jaccard_components(read_table(spark, root, "documents"), words=4, percent=85)
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """The place of every document's tokens in training sequences of 2048 tokens.
+
+    ``tokenizers`` is the folder of ``word_bpe_49k.json``, by default that of TOKENIZER_DIR.
+    """
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = tokens.token_pieces(read_table(spark, root, "documents"), file)
+    pieces = staged(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), "token-pieces")
+    return packing.pack(pieces)
