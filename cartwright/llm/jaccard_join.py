@@ -30,10 +30,10 @@ from cartwright.llm.textbytes import TextChunk, chunks, mix, ngrams
 
 WORDS = 5
 PERCENT = 80
-#: Members found in more than this share of the documents are sorted last, most common at the end.
-#: At most (mean set size / share) members can be that common, which bounds what tasks receive.
-COMMON_SHARE = 1 / 5000
-NEIGHBOURS = 8
+#: As many of the most common members are sorted last, most common at the end; all others count
+#: as equally rare. This bounds what tasks receive (16 bytes a member), and only speed depends on it.
+COMMON_MEMBERS = 1_000_000
+NEIGHBOURS = 4
 #: Longer lists are dealt into parts of about this size for the first comparison, twice over.
 DEAL = 5000
 SKETCH_BITS = 1024
@@ -135,11 +135,19 @@ class _Joiner:
         self.docs, self.words, self.percent = docs, words, percent
         spark = docs.sparkSession
         counted = docs.select("text").mapInArrow(lambda part: _shared_in_batch(part, words), "member long, n long")
-        least = max(2.0, docs.count() * COMMON_SHARE)
-        common = counted.groupBy("member").agg(F.sum("n").alias("n")).where(F.col("n") > least).toPandas()
-        ids = common["member"].to_numpy(np.int64).view(np.uint64)
+        counted = staged(counted.groupBy("member").agg(F.sum("n").alias("n")), "gram-counts")
+        # Whole powers of two keep the table of how many members are how common short.
+        power = F.floor(F.log2("n"))
+        least, found = 64, 0
+        for row in counted.groupBy(power.alias("power")).count().orderBy(F.desc("power")).collect():
+            found += row["count"]
+            if found > COMMON_MEMBERS:
+                break
+            least = row["power"]
+        common = counted.where(power >= least).toArrow()
+        ids = common["member"].to_numpy().view(np.uint64)
         order = np.argsort(ids)
-        table = spark.sparkContext.broadcast((ids[order], common["n"].to_numpy(np.int64)[order]))
+        table = spark.sparkContext.broadcast((ids[order], common["n"].to_numpy()[order]))
         schema = "doc_id long, place long, size long, key_a long, key_b long, sketch array<long>, members array<long>"
         self.texts = staged(docs.mapInArrow(lambda part: _prefixes(part, words, percent, table.value), schema), "gram-sets")
         same = self.texts.where("size > 0").groupBy("key_a", "key_b").agg(F.min("place").alias("node"))

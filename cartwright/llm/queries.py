@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import exact_dedup, fingerprint, jaccard_join, line_dedup, packing, passage_dedup, source_mix, tokens
+from cartwright.llm import exact_dedup, fingerprint, jaccard_join, labelled, line_dedup, main_text, packing, passage_dedup, quality, source_mix, tokens, toxicity
 from cartwright.llm.staging import staged
 from cartwright.sources.tables import read_table
 
+#: Score from which a label is predicted.
+CERTAIN = 0.7
+
 
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the group of equal texts it belongs to."""
@@ -61,3 +64,29 @@ def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = No
     pieces = tokens.token_pieces(read_table(spark, root, "documents"), file)
     pieces = staged(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), "token-pieces")
     return packing.pack(pieces)
+
+
+def _verdicts(docs: DataFrame, model, held_out) -> DataFrame:
+    found = labelled.scored(docs.select("doc_id", "text"), model)
+    predicted = (F.col("score") >= CERTAIN).cast("int").alias("predicted")
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", predicted)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity; one fold in three is kept out of training."""
+    docs, held_out = read_table(spark, root, "documents"), labelled.fold(3) == 1
+    labels = read_table(spark, root, "labels").where(~held_out)
+    return _verdicts(docs, toxicity.ToxicityModel().fit(*labelled.labelled_sample(docs, labels, "toxic")), held_out)
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality; one fold in four is kept out of training."""
+    docs, held_out = read_table(spark, root, "documents"), labelled.fold(4) == 2
+    labels = read_table(spark, root, "labels").where(~held_out)
+    return _verdicts(docs, quality.QualityModel().fit(*labelled.labelled_sample(docs, labels, "quality")), held_out)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page."""
+    found = main_text.extract_main_text(read_table(spark, root, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -1,8 +1,9 @@
 """Token ids of whole texts, cut into pieces that fit a training sequence.
 
 Common words make up most of any text, and this kind of tokenizer never joins characters
-across white space. Each worker therefore looks up the ids of words it has met and passes only
-new words to the tokenizer.
+across white space or between letters and punctuation. Each worker therefore looks up the ids of
+words it has met, in lower case and without the punctuation around them, and passes only new words
+to the tokenizer.
 """
 
 from __future__ import annotations
@@ -19,13 +20,19 @@ from cartwright.llm.textbytes import TextChunk, chunks
 #: Words a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
+_LETTER = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8))
+_MARK = np.isin(np.arange(256), np.frombuffer(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~", np.uint8))
+
 PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 
 
 class WordTokens:
     """Ids of texts by way of their words; ``definition`` is the text of a tokenizer's JSON file.
 
-    It must be a tokenizer that drops white space, such as ``word_bpe_49k.json``.
+    It must be a tokenizer that drops white space and case and splits letters from punctuation, such
+    as ``word_bpe_49k.json``.
     """
 
     def __init__(self, definition: str, end: int):
@@ -50,9 +57,30 @@ class WordTokens:
         self.pool = np.concatenate((self.pool, ids))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths)))
 
+    @staticmethod
+    def parts(chunk: TextChunk) -> tuple[TextChunk, np.ndarray, np.ndarray, np.ndarray]:
+        """The texts in lower case and their words, split where letters meet punctuation.
+
+        Words with an apostrophe stay whole, because endings such as 's are one unit, and so do
+        words with ``<|``, which may name a special token and keep their case too.
+        """
+        starts, ends, _ = chunk.words()
+        lower = _LOWER[chunk.data]
+        named = np.flatnonzero((lower[:-1] == ord("<")) & (lower[1:] == ord("|")))
+        for word in np.unique(np.searchsorted(starts, named, "right") - 1).tolist():
+            lower[starts[word] : ends[word]] = chunk.data[starts[word] : ends[word]]
+        whole = np.zeros(len(starts) + 1, bool)
+        whole[np.searchsorted(starts, np.concatenate((named, np.flatnonzero(lower == ord("'")))), "right") - 1] = True
+        letter, mark = _LETTER[lower], _MARK[lower]
+        cuts = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+        word = np.searchsorted(starts, cuts, "right") - 1
+        cuts = cuts[~whole[word] & (cuts > starts[word])] if len(starts) else cuts[:0]
+        starts, ends = np.sort(np.concatenate((starts, cuts))), np.sort(np.concatenate((ends, cuts)))
+        return TextChunk(lower, chunk.offsets), starts, ends, np.searchsorted(starts, chunk.offsets)
+
     def __call__(self, chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``end``, and where each text begins (one more at the end)."""
-        starts, ends, first = chunk.words()
+        chunk, starts, ends, first = self.parts(chunk)
         hashes, where, word = np.unique(chunk.hashes(starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.forget()
