@@ -42,7 +42,7 @@ def test_each_source_meets_its_budget(spark):
         assert part.times.where(part["size"] > 0).dropna().max() - part.times.where(part["size"] > 0).dropna().min() <= 1
     again = mix_sources(docs).toPandas()
     key = ["doc_id", "source", "size", "times"]
-    assert got[key].sort_values(key).values.tolist() == again[key].sort_values(key).values.tolist() or got[key].isna().any().any()
+    assert sorted(map(str, got[key].values.tolist())) == sorted(map(str, again[key].values.tolist()))
 
 
 def test_higher_quality_is_drawn_more_often(spark):
