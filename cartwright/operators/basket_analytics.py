@@ -143,10 +143,11 @@ def user_order_gap_profile(orders: DataFrame) -> DataFrame:
 
     The median comes from a per-user histogram of gap values (whole days), ranked by
     a running count: the middle rank(s) are found without ever holding a user's
-    individual orders together, however long that user's history is.
+    individual orders together, however long that user's history is. A user without a known
+    gap has 0 gaps and NULL figures.
     """
     gap = F.col("days_since_prior_order")
-    hist = orders.where(gap.isNotNull()).groupBy("user_id", gap.alias("gap")).agg(F.count(F.lit(1)).alias("c"))
+    hist = orders.groupBy("user_id", gap.alias("gap")).agg(F.count(gap).alias("c"))
     running = Window.partitionBy("user_id").orderBy("gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = hist.select(
         "user_id",
@@ -167,6 +168,28 @@ def user_order_gap_profile(orders: DataFrame) -> DataFrame:
     )
 
 
+def aisle_switching(opp: DataFrame, products: DataFrame) -> DataFrame:
+    """Per user and aisle: how often the choice of products changes between orders with that aisle.
+
+    A choice is the set of distinct products of the aisle in one order. Orders without the
+    aisle are passed over, and lines whose product or aisle is unknown are left out.
+    """
+    aisles = products.where(F.col("aisle_id").isNotNull()).select("product_id", "aisle_id").distinct()
+    choices = (
+        opp.join(broadcast_if_small(aisles), "product_id")
+        .groupBy("user_id", "aisle_id", "order_id")
+        .agg(F.min("order_number").alias("order_number"), F.sort_array(F.collect_set("product_id")).alias("choice"))
+    )
+    before = F.lag("choice").over(Window.partitionBy("user_id", "aisle_id").orderBy("order_number", "order_id"))
+    switches = F.count_if(F.col("choice") != F.col("before"))
+    comparisons = F.count(F.lit(1)) - 1
+    return choices.withColumn("before", before).groupBy("user_id", "aisle_id").agg(
+        comparisons.alias("comparisons"),
+        switches.alias("switches"),
+        F.try_divide(switches.cast("double"), comparisons).alias("switch_rate"),
+    )
+
+
 def product_line_counts(opp: DataFrame) -> DataFrame:
     """(product_id, line_count) over the prior lines; partial aggregation absorbs hot products."""
     return opp.groupBy("product_id").agg(F.count(F.lit(1)).alias("line_count"))

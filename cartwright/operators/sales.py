@@ -159,14 +159,18 @@ def drop_null_columns(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.drop(*empty) if empty else df
 
 
+AMOUNTS = ("total_revenue", "total_cost", "total_profit")
+
+
 def quarterly_sales(records: DataFrame) -> DataFrame:
     """Revenue, cost and profit per region, country, year and quarter of the US order date.
 
-    Empty columns are dropped before the dates are parsed; rows whose date does not
+    Empty columns are dropped before the dates are parsed, except the amounts, whose sums are
+    then NULL; rows whose date does not
     parse form NULL year and quarter groups. Sorted by year and quarter (NULLs first),
     then region and country, which makes the order total.
     """
-    cleaned = drop_null_columns(records, keep=("region", "country", "order_date"))
+    cleaned = drop_null_columns(records, keep=("region", "country", "order_date", *AMOUNTS))
     dated = cleaned.withColumn("order_date", parse_us_date("order_date"))
     return (
         dated.groupBy(

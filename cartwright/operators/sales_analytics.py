@@ -298,7 +298,8 @@ def quarterly_revenue_forecast(quarterly: DataFrame) -> DataFrame:
     ``quarterly`` is the quarterly rollup. Each (Region, Country) history gets an
     ordinary least-squares line of revenue against the quarter index, fitted by the
     built-in ``regr_*`` aggregates, plus the mean deviation of the forecast quarter's
-    season from that line. Rows with a NULL year or quarter are left out.
+    season from that line. The forecast quarter is the one after the latest in ``quarterly``,
+    the same for all. Rows with a NULL year or quarter are left out.
     """
     hist = quarterly.where(F.col("year").isNotNull() & F.col("quarter").isNotNull()).select(
         "Region",
@@ -310,7 +311,6 @@ def quarterly_revenue_forecast(quarterly: DataFrame) -> DataFrame:
     fit = hist.groupBy("Region", "Country").agg(
         F.regr_slope("y", "t").alias("slope"),
         F.coalesce(F.regr_intercept("y", "t"), F.avg("y")).alias("intercept"),
-        F.max("t").alias("last_t"),
         F.count(F.lit(1)).alias("quarters"),
     )
     resid = (
@@ -319,7 +319,8 @@ def quarterly_revenue_forecast(quarterly: DataFrame) -> DataFrame:
         .groupBy("Region", "Country", "quarter")
         .agg(F.avg("resid").alias("season"))
     )
-    nxt = fit.withColumn("t_next", F.col("last_t") + 1).withColumn(
+    latest = hist.agg(F.max("t")).first()[0]
+    nxt = fit.withColumn("t_next", F.lit(latest).cast("int") + 1).withColumn(
         "next_quarter", (F.col("t_next") % 4 + 1).cast("int")
     )
     out = nxt.join(

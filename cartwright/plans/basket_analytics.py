@@ -58,6 +58,12 @@ def user_order_gap_profile(spark: SparkSession, root: str) -> DataFrame:
     return ops.user_order_gap_profile(BasketSource.load(spark, root).orders)
 
 
+def aisle_switching(spark: SparkSession, root: str) -> DataFrame:
+    """How often each user's choice of products in an aisle changes from order to order."""
+    src = BasketSource.load(spark, root)
+    return ops.aisle_switching(_lines_opp(src)[1], src.products)
+
+
 def aisle_top_products(spark: SparkSession, root: str) -> DataFrame:
     """Five most bought products of every aisle."""
     src = BasketSource.load(spark, root)
@@ -263,9 +269,26 @@ FROM ({ORDER_PRODUCTS_PRIOR_SQL}) o GROUP BY add_to_cart_order
 """
 
 USER_ORDER_GAP_PROFILE_SQL = """
-SELECT user_id, count(*) AS gaps, median(days_since_prior_order) AS median_days,
+SELECT user_id, count(days_since_prior_order) AS gaps, median(days_since_prior_order) AS median_days,
        avg(days_since_prior_order) AS avg_days, max(days_since_prior_order) AS max_days
-FROM grocery_orders WHERE days_since_prior_order IS NOT NULL GROUP BY user_id
+FROM grocery_orders GROUP BY user_id
+"""
+
+AISLE_SWITCHING_SQL = f"""
+WITH choices AS (
+  SELECT o.user_id, p.aisle_id, o.order_id, min(o.order_number) AS order_number,
+         list_sort(list(DISTINCT o.product_id)) AS choice
+  FROM ({ORDER_PRODUCTS_PRIOR_SQL}) o JOIN products p ON o.product_id = p.product_id
+  WHERE p.aisle_id IS NOT NULL GROUP BY o.user_id, p.aisle_id, o.order_id
+),
+steps AS (
+  SELECT user_id, aisle_id, choice,
+         lag(choice) OVER (PARTITION BY user_id, aisle_id ORDER BY order_number, order_id) AS earlier
+  FROM choices
+)
+SELECT user_id, aisle_id, count(*) - 1 AS comparisons, count(*) FILTER (WHERE choice <> earlier) AS switches,
+       CAST(count(*) FILTER (WHERE choice <> earlier) AS DOUBLE) / nullif(count(*) - 1, 0) AS switch_rate
+FROM steps GROUP BY user_id, aisle_id
 """
 
 WEEKLY_REORDER_TREND_SQL = f"""

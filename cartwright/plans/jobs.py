@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartwright.operators import baskets as bops
 from cartwright.operators import quality as q
@@ -148,8 +149,8 @@ def export_tables(
 ) -> DataFrame:
     """Snapshot each remote table to ``<root>/<table>`` as Parquet in ``files_per_table`` files.
 
-    Tables run in list order; the row count is observed during the write, so each
-    table is read once. ``splits`` names a numeric column per large table so that it
+    Tables run in list order. Each is read twice: its partitions are counted first, so that
+    the files come out even. ``splits`` names a numeric column per large table so that it
     is read by several parallel queries instead of one connection. A table that fails
     is reported with its error, its folder is left as it was, and the remaining
     tables still run.
@@ -163,18 +164,19 @@ def export_tables(
             repartition_output(counted, files_per_table).write.mode("overwrite").parquet(f"{root.rstrip('/')}/{name}")
             status.append((name, int(obs.get["rows"]), "ok", None))
         except Exception as exc:  # one failing table must not stop the export
-            message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            status.append((name, None, "failed", message[:1000]))
+            status.append((name, None, "failed", str(exc).strip() or type(exc).__name__))
     return spark.createDataFrame(status, "table_name string, row_count bigint, status string, error string")
 
 
-def load_csv_to_warehouse(spark: SparkSession, paths: str | list[str], wh: Warehouse, table: str) -> DataFrame:
+def load_csv_to_warehouse(
+    spark: SparkSession, paths: str | list[str], wh: Warehouse, table: str, schema: StructType | str | None = None
+) -> DataFrame:
     """Append every data line of every headered CSV file under ``paths`` to the remote ``table``.
 
-    Values stay text; files whose headers differ make the job fail before any row is
+    Values stay text unless ``schema`` gives their types; files whose headers differ make the job fail before any row is
     misaligned. Returns the rows that were read.
     """
-    rows = read_csv_tree(spark, paths)
+    rows = read_csv_tree(spark, paths, schema)
     sink_warehouse(rows, wh, table, mode="append")
     return rows
 

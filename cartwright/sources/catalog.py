@@ -40,10 +40,6 @@ def table_name_for(folder: str, prefix: str = "") -> str:
     return prefix + re.sub(r"[^a-z0-9_]", "_", folder.lower())
 
 
-# Type inference of a text dataset reads about this many bytes, sampled evenly.
-INFERENCE_BYTES = 1 << 30
-
-
 @dataclass(frozen=True)
 class Dataset:
     """A child folder of a discovery root holding one dataset."""
@@ -51,7 +47,7 @@ class Dataset:
     folder: str
     location: str
     fmt: str
-    size: int = 0
+    partition_columns: tuple[str, ...] = ()
 
 
 def child_datasets(spark: SparkSession, root: str) -> list[Dataset]:
@@ -68,7 +64,7 @@ def child_datasets(spark: SparkSession, root: str) -> list[Dataset]:
         .select(F.split(rel, "/").alias("parts"), "path", "length")
         .where(F.size("parts") >= 2)
         .select(
-            "length",
+            F.filter("parts", lambda part: part.contains("=")).alias("partitions"),
             F.col("parts")[0].alias("folder"),
             F.lower(F.regexp_extract("path", r"\.([A-Za-z0-9]+)$", 1)).alias("ext"),
         )
@@ -76,13 +72,18 @@ def child_datasets(spark: SparkSession, root: str) -> list[Dataset]:
         .agg(
             F.count_if(F.col("ext") == "parquet").alias("parquet"),
             F.count(F.lit(1)).alias("files"),
-            F.sum("length").alias("bytes"),
+            F.max("partitions").alias("partitions"),
         )
         .orderBy("folder")
         .collect()
     )
     return [
-        Dataset(r["folder"], f"{base}/{r['folder']}", "parquet" if r["parquet"] > 0 else "csv", int(r["bytes"]))
+        Dataset(
+            r["folder"],
+            f"{base}/{r['folder']}",
+            "parquet" if r["parquet"] > 0 else "csv",
+            tuple(part.split("=")[0] for part in r["partitions"]),
+        )
         for r in per_child
     ]
 
@@ -90,18 +91,16 @@ def child_datasets(spark: SparkSession, root: str) -> list[Dataset]:
 def infer_schema(spark: SparkSession, ds: Dataset) -> StructType:
     """The schema Spark infers for a dataset folder: Parquet footers, or CSV header and values.
 
-    Parquet schemas come from the file footers only. CSV types are inferred from all
-    values of a small dataset and from an even sample of about ``INFERENCE_BYTES`` of
-    a large one, so discovery never reads a whole large extract just to type it.
+    Parquet schemas come from the file footers only. CSV types are inferred from every
+    value, so a single odd value is enough to make its column text.
     """
     if ds.fmt == "parquet":
         return spark.read.option("mergeSchema", "true").parquet(ds.location).schema
-    ratio = 1.0 if ds.size <= INFERENCE_BYTES else max(INFERENCE_BYTES / ds.size, 1e-6)
     return (
         spark.read.option("header", "true")
         .option("inferSchema", "true")
-        .option("samplingRatio", str(ratio))
         .option("escape", '"')
+        .option("recursiveFileLookup", str(not ds.partition_columns).lower())
         .csv(ds.location)
         .schema
     )
@@ -110,17 +109,52 @@ def infer_schema(spark: SparkSession, ds: Dataset) -> StructType:
 def _create_external(
     spark: SparkSession, database: str, name: str, ds: Dataset, root: str, schema: StructType
 ) -> None:
-    """Register ``ds`` as an external table; CSV tables get the inferred schema spelled out."""
+    """Register ``ds`` as an external table; CSV tables get the inferred schema spelled out.
+
+    Reading a CSV table fails when a file's header differs from the table's columns.
+    """
     if ds.fmt == "parquet":
         columns, options = "", "OPTIONS (mergeSchema 'true')"
     else:
         columns = "(" + ", ".join(f"{_ident(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
-        options = "OPTIONS (header 'true', escape '\"')"
+        options = "OPTIONS (header 'true', escape '\"', enforceSchema 'false'"
+        options += ")" if ds.partition_columns else ", recursiveFileLookup 'true')"
+        if ds.partition_columns:
+            options += " PARTITIONED BY (" + ", ".join(map(_ident, ds.partition_columns)) + ")"
     spark.sql(
         f"CREATE TABLE {_ident(database)}.{_ident(name)} {columns} USING {ds.fmt} {options} "
         f"LOCATION {_lit(ds.location)} "
         f"TBLPROPERTIES ({_lit(ROOT_PROPERTY)} = {_lit(root)}, {_lit(LOCATION_PROPERTY)} = {_lit(ds.location)})"
     )
+    _load_partitions(spark, database, name, ds)
+
+
+def _load_partitions(spark: SparkSession, database: str, name: str, ds: Dataset) -> None:
+    """Make the catalog list the partitions that now lie in the dataset's folder."""
+    if ds.partition_columns:
+        spark.sql(f"MSCK REPAIR TABLE {_ident(database)}.{_ident(name)} SYNC PARTITIONS")
+    spark.catalog.refreshTable(f"{_ident(database)}.{_ident(name)}")
+
+
+def _require_owned(spark: SparkSession, database: str, name: str, root: str) -> None:
+    """Raise unless ``database.name`` was registered from ``root``, so that others' tables are never replaced."""
+    if _properties(spark, database, name).get(ROOT_PROPERTY) != root:
+        raise ValueError(f"{database}.{name} exists and was not registered from {root}; rename the folder or use a prefix")
+
+
+def _named(datasets: list[Dataset], prefix: str) -> dict[str, Dataset]:
+    """Datasets by table name; two folders that lead to one name are an error."""
+    named: dict[str, Dataset] = {}
+    for ds in datasets:
+        other = named.setdefault(table_name_for(ds.folder, prefix), ds)
+        if other is not ds:
+            raise ValueError(f"folders {other.folder!r} and {ds.folder!r} both lead to table {table_name_for(ds.folder, prefix)}")
+    return named
+
+
+def _count(table: DataFrame) -> int:
+    """Rows of ``table``; all columns are read, so a CSV file with another header makes it fail."""
+    return table.agg(F.count(F.lit(1)), F.max(F.hash("*"))).first()[0]
 
 
 def _drop(spark: SparkSession, database: str, name: str) -> None:
@@ -156,26 +190,27 @@ def discover_tables(spark: SparkSession, root: str, database: str, prefix: str =
     """Register one external table per dataset folder under ``root`` and report what is registered.
 
     Rerunning leaves the same tables: an existing table over the same folder with the
-    same schema is kept; one whose schema differs is re-registered.
+    same schema is kept; one whose schema differs is re-registered. A table of the same name
+    that was not registered from ``root`` is an error and stays untouched.
     """
     root = root.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
     rows = []
-    for ds in child_datasets(spark, root):
-        name = table_name_for(ds.folder, prefix)
+    for name, ds in _named(child_datasets(spark, root), prefix).items():
         schema = infer_schema(spark, ds)
         if spark.catalog.tableExists(name, database):
+            _require_owned(spark, database, name, root)
             current = spark.table(f"{_ident(database)}.{_ident(name)}").schema
             props = _properties(spark, database, name)
             if not (_same_schema(current, schema) and props.get(LOCATION_PROPERTY) == ds.location):
                 _drop(spark, database, name)
                 _create_external(spark, database, name, ds, root, schema)
             else:
-                spark.catalog.refreshTable(f"{database}.{name}")
+                _load_partitions(spark, database, name, ds)
         else:
             _create_external(spark, database, name, ds, root, schema)
         table = spark.table(f"{_ident(database)}.{_ident(name)}")
-        rows.append((name, ds.location, table.columns, table.count()))
+        rows.append((name, ds.location, table.columns, _count(table)))
     return _report(spark, rows)
 
 
@@ -188,7 +223,7 @@ def refresh_tables(spark: SparkSession, root: str, database: str, prefix: str =
     root = root.rstrip("/")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
     registered = _registered(spark, database, root)
-    present = {table_name_for(ds.folder, prefix): ds for ds in child_datasets(spark, root)}
+    present = _named(child_datasets(spark, root), prefix)
     rows = []
     for name in sorted(registered):
         ds = present.get(name)
@@ -198,7 +233,7 @@ def refresh_tables(spark: SparkSession, root: str, database: str, prefix: str =
         schema = infer_schema(spark, ds)
         current = spark.table(f"{_ident(database)}.{_ident(name)}").schema
         if _same_schema(current, schema):
-            spark.catalog.refreshTable(f"{database}.{name}")
+            _load_partitions(spark, database, name, ds)
             rows.append((name, "unchanged"))
         else:
             _drop(spark, database, name)
@@ -206,7 +241,7 @@ def refresh_tables(spark: SparkSession, root: str, database: str, prefix: str =
             rows.append((name, "schema_updated"))
     for name in sorted(set(present) - set(registered)):
         if spark.catalog.tableExists(name, database):
-            _drop(spark, database, name)
+            _require_owned(spark, database, name, root)
         _create_external(spark, database, name, present[name], root, infer_schema(spark, present[name]))
         rows.append((name, "added"))
     return spark.createDataFrame(rows, "table_name string, change string")
@@ -224,13 +259,13 @@ def materialize_table(
     """Rebuild table ``name`` at ``location`` from ``df``, replacing any files already there.
 
     A given ``schema`` is used verbatim as the database name (created if needed),
-    otherwise the current database. With ``bucket_by`` the table is bucketed on those
+    otherwise ``default``. With ``bucket_by`` the table is bucketed on those
     columns into ``buckets`` buckets (default: the session's shuffle width); rows are
     hash-partitioned the same way first, so every bucket is a single file and later
     aggregations or joins on those columns read it without a shuffle. Returns the
     table as read back by name.
     """
-    database = schema if schema else spark.catalog.currentDatabase()
+    database = schema or "default"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(database)}")
     full = f"{_ident(database)}.{_ident(name)}"
     writer = df.write

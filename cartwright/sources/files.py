@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Options for headered CSV extracts. ``enforceSchema=False`` checks every file's
@@ -54,11 +55,22 @@ def sink_parquet(df: DataFrame, path: str) -> None:
 
 
 def repartition_output(df: DataFrame, n: int = 10) -> DataFrame:
-    """Spread rows evenly over ``n`` partitions (round-robin), so a write makes ``n`` balanced files.
+    """Spread rows evenly over ``n`` partitions, so a write makes ``n`` balanced files.
 
-    Round-robin ignores key values, so a hot key cannot make one file large.
+    Row i goes to partition i mod n whatever its values, so a hot key cannot make one file
+    large, and any table of at least ``n`` rows fills all files. Rows are numbered from the
+    sizes of the input's partitions, which are counted first.
     """
-    return df.repartition(n)
+    part = F.spark_partition_id().alias("part")
+    sizes = {r["part"]: r["count"] for r in df.select(part).groupBy("part").count().collect()}
+    starts, total = [], 0
+    for i in range(max(sizes, default=0) + 1):
+        starts.append(total % n)
+        total += sizes.get(i, 0)
+    number = F.monotonically_increasing_id()
+    start = F.coalesce(F.get(F.lit(starts), F.shiftright(number, 33).cast("int")), F.lit(0))
+    target = F.pmod(start + number.bitwiseAND((1 << 33) - 1), F.lit(n)).cast("int")
+    return df.withColumn("__file", target).repartitionById(n, F.col("__file")).drop("__file")
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

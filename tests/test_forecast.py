@@ -33,7 +33,7 @@ def test_linear_trend_with_seasons(spark):
     assert c.trend_per_quarter == pytest.approx(slope)
     assert c.forecast_revenue == pytest.approx(intercept + slope * (ts[-1] + 1) + season)
     solo = out["Solo"]
-    assert (solo.year, solo.quarter, solo.forecast_revenue) == (2020, 3, pytest.approx(40.0))
+    assert (solo.year, solo.quarter, solo.forecast_revenue) == (2021, 1, pytest.approx(40.0))
 
 
 def test_forecast_covers_every_dated_group(spark, sf001):

@@ -215,3 +215,24 @@ def test_broadcast_only_below_the_bound(spark):
     assert "strategy=broadcast" in _plan(joined_small)
     assert "strategy=broadcast" not in _plan(joined_big)
     assert joined_small.count() == 10 and joined_big.count() == 100
+
+
+def test_quarterly_sales_with_an_empty_amount_column(spark):
+    """Made-up records without any revenue: the sums are NULL, the other amounts stay."""
+    from cartwright.operators.sales import quarterly_sales
+
+    schema = "region string, country string, order_date string, total_revenue decimal(18,2), total_cost decimal(18,2), total_profit decimal(18,2)"
+    rows = spark.createDataFrame([("R", "C", "1/5/2020", None, 2, 1), ("R", "C", "2/5/2020", None, 3, 1)], schema.replace("decimal(18,2)", "int"))
+    got = quarterly_sales(rows).first()
+    assert (got.Total_Revenue, got.Total_Cost, got.Total_Profit) == (None, 5, 2)
+
+
+def test_aisle_switching(spark):
+    """Made-up orders: the same choice, another choice, then a repeated line that changes nothing."""
+    from cartwright.operators.basket_analytics import aisle_switching
+
+    lines = [(1, 10, 1, 100), (1, 11, 2, 100), (1, 12, 3, 101), (1, 13, 4, 101), (1, 13, 4, 101), (1, 13, 4, 900), (2, 20, 1, 100)]
+    opp = spark.createDataFrame(lines, "user_id long, order_id long, order_number int, product_id long")
+    products = spark.createDataFrame([(100, 7), (101, 7), (900, None)], "product_id long, aisle_id int")
+    got = {r.user_id: tuple(r)[1:] for r in aisle_switching(opp, products).collect()}
+    assert got == {1: (7, 3, 1, 1 / 3), 2: (7, 0, 0, None)}
