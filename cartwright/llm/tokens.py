@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from cartwright.llm.textbytes import TextChunk, chunks
 
 #: Words a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
