@@ -179,13 +179,17 @@ class _Joiner:
 
     def across(self, lists: DataFrame, groups: DataFrame) -> DataFrame:
         """All pairs of a list that belong to different groups, lists of one group being skipped."""
-        grouped = lists.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component", "sharing")
+        # A quarter of the sketch goes along, because a set that no neighbour was like meets its whole list here.
+        parts = F.array(*[F.col("sketch")[i].bitwiseXOR(F.col("sketch")[i + 4]).bitwiseXOR(F.col("sketch")[i + 8]).bitwiseXOR(F.col("sketch")[i + 12]) for i in range(4)])
+        small = self.texts.select(F.col("place").alias("node"), parts.alias("sketch"))
+        grouped = lists.join(small, "node").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component", "sharing")
         grouped = staged(grouped, "gram-groups")
         counts = grouped.groupBy("member", "group").count().groupBy("member")
         main = counts.agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups"))
         main = main.where("groups > 1").select("member", "main")
         rest = grouped.join(main, "member").where("group <> main").select(*[F.col(c).alias(f"other_{c}" if c != "member" else c) for c in grouped.columns])
         fits = self.possible(F.col("size"), F.col("position"), F.col("other_size"), F.col("other_position"))
+        fits = fits & self.close(F.col("sketch"), F.col("other_sketch"), 4, F.col("size") + F.col("other_size"))
         pairs = grouped.join(rest, "member").where(F.col("group") != F.col("other_group")).where(fits)
         return self.near(pairs.select("node", F.col("other_node").alias("other")))
 
@@ -195,11 +199,13 @@ class _Joiner:
         for end in ("a", "b"):
             own = self.texts.select(F.col("place").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}"))
             pairs = pairs.join(own, end)
-        apart = sum(
-            (F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0)
-        )
-        p = self.percent
-        return pairs.where((100 + p) * apart <= (100 - p) * (F.col("size_a") + F.col("size_b"))).select("a", "b").distinct()
+        close = self.close(F.col("sketch_a"), F.col("sketch_b"), SKETCH_BITS // 64, F.col("size_a") + F.col("size_b"))
+        return pairs.where(close).select("a", "b").distinct()
+
+    def close(self, sketch: Column, other: Column, length: int, sizes: Column) -> Column:
+        """Whether sketches of ``length`` numbers allow that two sets of ``sizes`` members together are alike."""
+        apart = sum((F.bit_count(sketch[i].bitwiseXOR(other[i])) for i in range(length)), F.lit(0))
+        return (100 + self.percent) * apart <= (100 - self.percent) * sizes
 
     def alike(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose sets are alike, by comparing the whole sets."""
