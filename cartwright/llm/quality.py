@@ -67,7 +67,8 @@ def passages(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
     old = np.concatenate(([0], np.cumsum(~fresh)))
     shift = first[text] - from_gram[text]
     low, high = begin - shift, np.minimum(end - shift, from_gram[text + 1])
-    repeated = np.where(high > low, old[np.maximum(high, low)] - old[np.minimum(low, len(grams))], 0)
+    low = np.minimum(low, high)
+    repeated = old[high] - old[low]
     more = [letters / words[filled] / 10, np.log1p(words[filled]) / 5, repeated[filled] / words[filled], np.log1p(np.diff(first))[text[filled]] / 10]
     features[filled, len(_KINDS) : len(_KINDS) + 4] = np.stack(more, axis=1)
     whole = np.bincount(text, repeated, len(chunk)) / np.maximum(1, np.diff(first))

@@ -35,6 +35,8 @@ def test_held_out_accuracy(spark, model, mark):
     assert ((fitted(texts) >= 0.5) == labels).mean() > 0.95
     odd = fitted(pa.array([None, "", " \n", "é" * 100_000, "x " * 50_000]))
     assert len(odd) == 5 and ((0 <= odd) & (odd <= 1)).all() and odd[0] == odd[1]
+    ends_short = fitted(pa.array(["x y z " * 50, "x " * 65, "x", ""]))  # texts whose last passage has no run of three words
+    assert len(ends_short) == 4
     docs = spark.createDataFrame([(1, None, "x"), (None, "tan", "y")], "doc_id long, text string, score string")
     assert [t for _, t in scored(docs, fitted).dtypes] == ["bigint", "string", "double"] and scored(docs, fitted).count() == 2
     assert scored(docs.limit(0), fitted).count() == 0
