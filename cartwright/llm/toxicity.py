@@ -49,6 +49,22 @@ class _Words:
         ahead[self.begins + self.sizes - 1] = 0
         self.pairs = (lower.data[at].astype(np.int64) * 31 + ahead * 257) % PAIRS
 
+    @classmethod
+    def joined(cls, parts: list["_Words"]) -> "_Words":
+        """The words of several chunks as if they were one, without holding their texts."""
+        both = cls.__new__(cls)
+        both.hashes, where, number = np.unique(np.concatenate([p.hashes for p in parts]), return_index=True, return_inverse=True)
+        numbers = np.split(number, np.cumsum([len(p.hashes) for p in parts])[:-1])
+        both.word = np.concatenate([n[p.word] for n, p in zip(numbers, parts)])
+        before = np.cumsum([0] + [len(p.word) for p in parts])
+        both.first = np.concatenate([p.first[:-1] + n for n, p in zip(before, parts)] + [before[-1:]])
+        pairs = np.cumsum([0] + [len(p.pairs) for p in parts])
+        both.sizes = np.concatenate([p.sizes for p in parts])[where]
+        both.begins = np.cumsum(both.sizes) - both.sizes
+        begin = np.concatenate([p.begins + n for n, p in zip(pairs, parts)])[where]
+        both.pairs = np.concatenate([p.pairs for p in parts])[np.repeat(begin - both.begins, both.sizes) + np.arange(both.sizes.sum())]
+        return both
+
 
 class ToxicityModel:
     """Call it with an array of texts for their scores, from 0 to 1."""
@@ -130,7 +146,7 @@ class ToxicityModel:
         whose words speak most for label 1, by how often texts of either label contain them, and
         a text with label 0 by a window drawn at random as well.
         """
-        both = _Words(next(chunks(texts, 1 << 62))[1]) if len(texts) else None
+        both = _Words.joined([_Words(chunk) for _, chunk in chunks(texts)]) if len(texts) else None
         if both is None or not len(both.hashes):
             self.w["words"], self.vocabulary = np.zeros((2, WIDTH), np.float32), np.zeros(1, np.uint64)
             return self
