@@ -7,7 +7,8 @@ A sketch rules out most of the others: it holds the parity of the members that f
 of 1024 slots, and two sketches never differ in more slots than the sets do in members.
 
 Answers of like sets are nearly the same, so they are not worked out one by one. First each
-set is compared with its next few neighbours in a list. The links found join sets into groups,
+set is compared with its next few neighbours in a list, put in several orders so that a large
+group does not fall into small ones. The links found join sets into groups,
 and from then on a set takes over the answers of its group: only pairs from different groups
 are still compared, and a list that one group fills is skipped. A list of thousands of near
 copies thus costs a few comparisons a set instead of all pairs, and no link between groups is
@@ -17,6 +18,7 @@ compared.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +36,8 @@ PERCENT = 80
 #: as equally rare. This bounds what tasks receive (16 bytes a member), and only speed depends on it.
 COMMON_MEMBERS = 1_000_000
 NEIGHBOURS = 4
+#: Orders of a list besides that by size; they mix sets of about the same size.
+MIXED_ORDERS = 3
 #: Longer lists are dealt into parts of about this size for the first comparison, twice over.
 DEAL = 5000
 SKETCH_BITS = 1024
@@ -170,9 +174,11 @@ class _Joiner:
     def neighbours(self, lists: DataFrame, deal: int) -> DataFrame:
         """Pairs of sets that stand close together in a list."""
         part = F.pmod(F.xxhash64("node", F.lit(deal)), F.ceil(F.col("sharing") / DEAL))
-        order = Window.partitionBy("member", "part").orderBy("size", "node")
+        band = F.floor(F.log("size") / max(math.log(100 / self.percent), 1e-9))
+        mixed = [(band, F.xxhash64("node", F.lit(deal), F.lit(turn)), "node") for turn in range(MIXED_ORDERS)]
+        orders = [Window.partitionBy("member", "part").orderBy(*order) for order in [("size", "node"), *mixed]]
         entry = F.struct("node", "size", "position")
-        ahead = F.array(*[F.lead(entry, k).over(order) for k in range(1, NEIGHBOURS + 1)])
+        ahead = F.array(*[F.lead(entry, k).over(order) for order in orders for k in range(1, NEIGHBOURS + 1)])
         pairs = lists.withColumn("part", part).withColumn("ahead", ahead).withColumn("other", F.explode("ahead"))
         fits = self.possible(F.col("size"), F.col("position"), F.col("other.size"), F.col("other.position"))
         return self.near(pairs.where(fits).select("node", F.col("other.node").alias("other")))
