@@ -19,6 +19,8 @@ from cartwright.llm.textbytes import TextChunk, chunks
 
 #: Words a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
+#: New words passed to the tokenizer as one text.
+TOGETHER = 1000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -31,31 +33,66 @@ PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 class WordTokens:
     """Ids of texts by way of their words; ``definition`` is the text of a tokenizer's JSON file.
 
-    It must be a tokenizer that drops white space and case and splits letters from punctuation, such
-    as ``word_bpe_49k.json``.
+    It must be a tokenizer that drops white space and case, splits letters from punctuation and marks
+    the last unit of a word with ``</w>``, such as ``word_bpe_49k.json``.
     """
 
     def __init__(self, definition: str, end: int):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end = Tokenizer.from_str(definition), end
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[number for unit, number in vocabulary.items() if unit.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
         """Remember only the closing id, as word 0."""
-        self.known: dict[int, int] = {}
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.pool, self.ends = np.array([self.end], np.uint32), np.array([0, 1])
 
-    def learn(self, chunk: TextChunk, hashes: list[int], starts: np.ndarray, ends: np.ndarray) -> None:
-        data = chunk.data.tobytes()
-        words = [data[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        first = len(self.ends) - 1
-        self.known.update(zip(hashes, range(first, first + len(hashes))))
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for word in found for i in word), np.uint32, int(lengths.sum()))
-        self.pool = np.concatenate((self.pool, ids))
-        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths)))
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all words in a row, how many each word has, and the order in which words stand.
+
+        Words of letters alone are passed in together, since each ends at a closing unit. Where the
+        number of those says otherwise, the words go in one by one like all others.
+        """
+        letters = np.fromiter(map(str.isalpha, words), bool, len(words))
+        plain, single = np.flatnonzero(letters), [np.flatnonzero(~letters)]
+        groups = [plain[i : i + TOGETHER] for i in range(0, len(plain), TOGETHER)]
+        ids, sizes, order = [], [], []
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join([words[i] for i in g]) for g in groups], add_special_tokens=False)):
+            units = np.array(found.ids, np.uint32)
+            last = np.flatnonzero(self.closing[units])
+            if len(last) == len(group):
+                ids.append(units)
+                sizes.append(np.diff(last, prepend=-1))
+                order.append(group)
+            else:
+                single.append(group)
+        order.append(np.concatenate(single))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([words[i] for i in order[-1]], add_special_tokens=False)]
+        sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+        ids.append(np.fromiter((i for word in found for i in word), np.uint32, int(sizes[-1].sum())))
+        return np.concatenate(ids), np.concatenate(sizes), np.concatenate(order)
+
+    def numbers(self, chunk: TextChunk, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The number under which each word is remembered; ``hashes`` ascend."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self.known, hashes)
+        new = np.append(self.known, np.uint64(0))[at] != hashes
+        new |= at == len(self.known)
+        if new.any():
+            data = chunk.data.tobytes()
+            ids, sizes, order = self.encode([data[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist())])
+            number = np.empty(len(order), np.int64)
+            number[order] = len(self.ends) - 1 + np.arange(len(order))
+            self.known, self.number = np.insert(self.known, at[new], hashes[new]), np.insert(self.number, at[new], number)
+            self.pool = np.concatenate((self.pool, ids))
+            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
+            at = np.searchsorted(self.known, hashes)
+        return self.number[at]
 
     @staticmethod
     def parts(chunk: TextChunk) -> tuple[TextChunk, np.ndarray, np.ndarray, np.ndarray]:
@@ -82,13 +119,7 @@ class WordTokens:
         """Ids of all texts in a row, each closed by ``end``, and where each text begins (one more at the end)."""
         chunk, starts, ends, first = self.parts(chunk)
         hashes, where, word = np.unique(chunk.hashes(starts, ends), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        keys = hashes.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.known]
-        if new:
-            self.learn(chunk, [keys[i] for i in new], starts[where[new]], ends[where[new]])
-        number = np.fromiter((self.known[key] for key in keys), np.int64, len(keys))
+        number = self.numbers(chunk, hashes, starts[where], ends[where])
         words = np.insert(number[word], first[1:], 0)
         sizes = np.diff(self.ends)[words]
         total = np.concatenate(([0], np.cumsum(sizes)))
