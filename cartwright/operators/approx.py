@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import first_of_month
 from cartwright.operators.joins import broadcast_if_small, skew_split_join
+from cartwright.operators.staging import stage
 from cartwright.operators.sales import customer_geography
 
 # Relative standard deviation of the distinct-count sketches: about 1%, so a 5%
@@ -114,7 +115,7 @@ def order_value_bands(
     cuts = linked.groupBy("country").agg(
         F.percentile_approx("total_price", [i / 10 for i in range(1, 10)], QUANTILE_ACCURACY).alias("cuts")
     )
-    banded = linked.join(broadcast_if_small(cuts), "country", "inner").withColumn(
+    banded = linked.join(broadcast_if_small(stage(cuts)), "country", "inner").withColumn(
         "band",
         (F.lit(1) + F.size(F.filter("cuts", lambda c: c < F.col("total_price")))).cast("int"),
     )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.operators.staging import stage
+
 # Largest dimension that is shipped to every task. The catalog tables this library
 # broadcasts (regions, nations, departments, aisles, products) hold at most 50,000
 # rows and do not grow with order volume; anything above the bound is joined by
@@ -35,11 +37,9 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     column is read); at most ``1 / share`` keys can pass, so the list reaching the
     driver is bounded.
     """
-    total = df.count()
-    if total == 0:
-        return []
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return [r[0] for r in counts.where(F.col("n") > share * total).select(key).collect()]
+    counts = stage(df.groupBy(key).agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [r[0] for r in counts.where(F.col(key).isNotNull() & (F.col("n") > share * total)).select(key).collect()]
 
 
 def skew_split_join(

@@ -8,7 +8,6 @@ owns. Only per-table status rows and counts are assembled on the driver.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,13 +16,14 @@ from cartwright.operators import baskets as bops
 from cartwright.operators import quality as q
 from cartwright.operators import sales as sops
 from cartwright.operators import sales_analytics as sa
+from cartwright.operators.staging import stage
 from cartwright.plans.quality import BASKET_CHECKS, SALES_CHECKS
 from cartwright.sources import catalog
 from cartwright.sources.files import overwrite_partitions, read_csv_tree, repartition_output
 from cartwright.sources.tables import BasketSource, SalesSource
 from cartwright.sources.warehouse import Split, Warehouse, scan_warehouse, sink_warehouse
 
-BASKET_SILVER = "imba_silver"
+BASKET_SILVER = "basket_silver"
 SALES_SILVER = "sales_silver"
 SALES_GOLD = "sales_gold"
 
@@ -131,10 +131,10 @@ def quarterly_sales_job(
 ) -> DataFrame:
     """Roll the catalog table of sales records up by quarter and append it to the warehouse.
 
-    The rollup is small (one row per region, country and quarter), so it is kept in
-    memory between the warehouse write and the caller's read. A rerun appends again.
+    The rollup is staged between the warehouse write and the caller's read. A rerun
+    appends again.
     """
-    rollup = sops.quarterly_sales(catalog.scan_catalog(spark, database, table)).persist(StorageLevel.MEMORY_AND_DISK)
+    rollup = stage(sops.quarterly_sales(catalog.scan_catalog(spark, database, table)))
     sink_warehouse(rollup, wh, target, mode="append")
     return rollup
 

@@ -181,3 +181,30 @@ def test_f1_report_by_hand(spark):
     assert abs(got[1].recall - 1 / 3) < 1e-12 and abs(got[1].f1 - 2 / 5) < 1e-12
     assert (got[2].precision, got[2].recall, got[2].f1) == (None, 0.0, 0.0)
     assert (got[3].predicted, got[3].actual, got[3].f1) == (0, 0, 1.0)
+
+
+def test_recommendations_accept_ids_beyond_32_bits(spark):
+    from cartwright.operators.models import product_recommendations
+
+    far = 2**40
+    rows = [(far + u, far + (u + p) % 12, 1) for u in range(20) for p in range(4)] + [(None, far, 1), (far, None, 1)]
+    recs = product_recommendations(spark.createDataFrame(rows, "user_id long, product_id long, order_id long"), k=3).collect()
+    assert {r.user_id for r in recs} == {far + u for u in range(20)}
+    assert all(far <= r.product_id < far + 12 for r in recs)
+    assert sorted({(r.user_id, r["rank"]) for r in recs}) == [(far + u, n) for u in range(20) for n in (1, 2, 3)]
+
+
+def test_ids_are_numbered_without_gaps(spark):
+    from cartwright.operators.models import numbered_ids
+
+    df = spark.range(0, 5000, 1, 7).selectExpr("id * 1000003 AS k").unionAll(spark.sql("SELECT CAST(NULL AS BIGINT) UNION ALL SELECT 0L"))
+    found = numbered_ids(df, "k", "n").collect()
+    assert sorted(r.n for r in found) == list(range(5000)) and len({r.k for r in found}) == 5000
+
+
+def test_hot_keys_count_all_rows(spark):
+    from cartwright.operators.joins import hot_keys
+
+    df = spark.createDataFrame([(1,)] * 6 + [(2,)] * 2 + [(None,)] * 8, "k int")
+    assert hot_keys(df, "k", 0.3) == [1]
+    assert hot_keys(df.limit(0), "k", 0.3) == []
