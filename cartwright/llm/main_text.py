@@ -1,12 +1,15 @@
 """The main text of web pages, by working out the template that pages of a host share.
 
-A page is a row of tokens: tags with their place in the page, and blocks of text. Tokens that occur
-equally often on each page of a host form a class; a class found on most of the host's pages
-belongs to its template. Occurrences are compared by a checksum over all pages, so no task needs a
+A page is a row of tokens: tags that open and close elements, and blocks of text, each with its
+place in the page. Tokens that occur equally often on each page of a host form a class. A class
+belongs to the template if it is on most of the host's pages, is large enough not to be a chance,
+always has its tokens in the same order, and is nested: it lies between two tokens of another
+class or apart from it, never across. Other classes are broken up, and only tokens that are large
+by themselves stay. Occurrences are compared by a checksum over all pages, so no task needs a
 host's pages together and a host with a third of all pages is no special case.
 
-What the template leaves open are its slots. Text comes from the slots of the article if the page has
-one, otherwise from all slots outside menus, forms and the like.
+What the template leaves open are its slots, and a page's text is what its slots hold. Tags then
+tell which of it belongs to menus, forms and the like, or lies outside the article.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,16 +48,39 @@ _ASIDE_NAMES = set(
 _MAIN = {"article", "main"}
 
 
-def blocks(page: str) -> list[tuple[str, str, bool, bool]]:
-    """Text blocks in page order: place in the page, text, whether in the article, whether set aside."""
+#: Tags and words that a class of the template has at least.
+LEAST_TOKENS = 3
+
+
+class Token(NamedTuple):
+    """A tag (without text) or a block of text, with its place in the page."""
+
+    place: str
+    text: str | None
+    main: bool
+    aside: bool
+
+    def key(self) -> int:
+        """A hash whose last two bits hold the number of words, 3 for more and 0 for a tag."""
+        found = blake2b(f"{self.place}\n{self.text or ''}".encode("utf-8", "replace"), digest_size=8).digest()
+        return int.from_bytes(found, "little", signed=True) & ~3 | (min(3, self.text.count(" ") + 1) if self.text else 0)
+
+
+def tokens(page: str) -> list[Token]:
+    """Tags and text blocks in page order; every element that opens also closes."""
     found, pieces, at = [], [], 0
-    opened: list[tuple[str, bool, bool]] = [("", False, False)]
+    opened: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            found.append(("/".join(name for name, _, _ in opened), text, *opened[-1][1:]))
+            found.append(Token(opened[-1][1], text, *opened[-1][2:]))
+
+    def close_elements(depth: int) -> None:
+        while len(opened) > depth:
+            _, place, main, aside = opened.pop()
+            found.append(Token(f">{place}", None, main, aside))
 
     for token in _TOKEN.finditer(page):
         pieces.append(page[at : token.start()])
@@ -65,66 +93,125 @@ def blocks(page: str) -> list[tuple[str, str, bool, bool]]:
         if name not in _INLINE:
             close_block()
         if token[2]:
-            depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0].partition(".")[0] == name), 0)
+            depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name), 0)
             if depth and (name not in _INLINE or depth == len(opened) - 1):
-                del opened[depth:]
+                close_elements(depth)
         elif name not in _VOID and name not in _INLINE and not token[4].endswith("/"):
-            last = opened[-1][0].partition(".")[0]
+            last = opened[-1][0]
             if last == "p" or last == name == "li":
-                opened.pop()
+                close_elements(len(opened) - 1)
             names = re.findall(r"[a-z]+", " ".join("".join(m) for m in _NAMES.findall(token[4])).lower()) if token[4] else []
-            _, main, aside = opened[-1]
+            _, place, main, aside = opened[-1]
             aside = aside or name in _ASIDE or (name == "header" and not main) or not _ASIDE_NAMES.isdisjoint(names)
-            opened.append((".".join([name, *names]), main or name in _MAIN or "main" in names, aside))
+            opened.append((name, f"{place}/{'.'.join([name, *names])}", main or name in _MAIN or "main" in names, aside))
+            found.append(Token(f"<{opened[-1][1]}", None, *opened[-1][2:]))
     tail = page[at:]
     pieces.append(tail[: tail.rfind("<")] if re.search(r"<[a-zA-Z/!][^>]*\Z", tail) else tail)
     close_block()
+    close_elements(1)
     return found
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def article(found: list[Token]) -> list[Token]:
+    """The text blocks that tags do not set aside, of the article if the page has one."""
+    found = [t for t in found if t.text and not t.aside]
+    return [t for t in found if t.main] or found
+
+
+def misplaced(keys: list[int], classes: list[tuple[int, list[int]]]) -> set[int]:
+    """Of ``classes`` (id and tokens in order), those that a page has in another order or across a larger one."""
+    known = {key: (name, i, len(members)) for name, members in classes for i, key in enumerate(members)}
+    bad: set[int] = set()
+    opened: list[list[int]] = []
+    for key in keys:
+        name, i, size = known.get(key, (0, 0, 0))
+        if size < 2 or name in bad:
+            continue
+        if i == 0 and all(o[0] != name for o in opened):
+            opened.append([name, 1, size])
+            continue
+        depth = next((d for d in range(len(opened) - 1, -1, -1) if opened[d][0] == name), None)
+        if depth is None or opened[depth][1] != i:
+            bad.add(name)
+        else:
+            opened[depth][1] += 1
+            across = opened[depth:]
+            largest = max(across, key=lambda o: o[2])[0]
+            bad.update(o[0] for o in across if o[0] != largest)
+        opened = [o for o in opened if o[0] not in bad and o[1] < o[2]]
+    return bad
+
+
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = [[t.key() for t in tokens(page)] for page in batch["html"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["host"], batch["row"], pa.array(keys, pa.list_(pa.int64()))], ["host", "row", "keys"])
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for host, row, page in zip(*(batch[c].to_pylist() for c in ("host", "row", "html"))):
-            count = Counter(f"{place}\n{text}" for place, text, main, aside in blocks(page) if not main and not aside)
-            count["\n"] = 1
-            rows += [(host, row, token, n) for token, n in count.items()]
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.string(), pa.int64(), pa.string(), pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["host", "row", "token", "n"])
+        for host, row, keys in zip(*(batch[c].to_pylist() for c in ("host", "row", "keys"))):
+            first = {key: i for i, key in reversed(list(enumerate(keys)))}
+            rows += [(host, row, key, n, first[key]) for key, n in Counter(keys).items()]
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, (pa.string(), *[pa.int64()] * 4))]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "row", "key", "n", "first"])
+
+
+def _misplaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bad = set()
+        for host, keys, classes in zip(*(batch[c].to_pylist() for c in ("host", "keys", "classes"))):
+            bad |= {(host, name) for name in misplaced(keys, [(c["occurrences"], c["members"]) for c in classes])}
+        columns = [pa.array([b[i] for b in bad], t) for i, t in enumerate((pa.string(), pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "occurrences"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for page, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
-            found, fixed = [b for b in blocks(page) if not b[3]], set(template or ())
-            if any(main for _, _, main, _ in found):
-                found = [b for b in found if b[2]]
-            else:
-                found = [b for b in found if f"{b[0]}\n{b[1]}" not in fixed]
-            texts.append("\n".join(text for _, text, _, _ in found))
+            found, fixed = article(tokens(page)), set(template or ())
+            texts.append("\n".join(t.text for t in found if not fixed or t.key() not in fixed))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
+def _templates(pages: DataFrame, least_pages: int) -> DataFrame:
+    """The text tokens (template) of each host's template, from ``pages`` (host, row, keys)."""
+    found = pages.mapInArrow(_occurrences, "host string, row long, key long, n long, first long")
+    found = found.groupBy("host", "key").agg(
+        F.bit_xor(F.xxhash64("row", "n")).alias("occurrences"), F.count(F.lit(1)).alias("pages"), F.sum("first").alias("first")
+    )
+    hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
+    found = found.where(F.col("pages") >= least_pages).join(hosts, "host").where(2 * F.col("pages") >= F.col("all_pages"))
+    # Tokens in the same order on every page are in that order by the sum of their first places, too.
+    members = F.transform(F.sort_array(F.collect_list(F.struct("first", "key"))), lambda m: m["key"])
+    classes = staged(found.groupBy("host", "occurrences").agg(members.alias("members")), "page-classes")
+    several = classes.where(F.size("members") > 1).groupBy("host").agg(F.collect_list(F.struct("occurrences", "members")).alias("classes"))
+    bad = pages.join(several, "host").select("host", "keys", "classes").mapInArrow(_misplaced, "host string, occurrences long")
+    bad = staged(bad.distinct().withColumn("broken", F.lit(True)), "page-broken-classes")
+    words = F.col("key").bitwiseAND(F.lit(3))
+    total = F.aggregate("members", F.lit(0).cast("long"), lambda sum_, key: sum_ + F.greatest(F.lit(1), key.bitwiseAND(F.lit(3))))
+    size = F.when(F.col("broken"), words).otherwise(F.col("size"))
+    fixed = classes.withColumn("size", total).join(bad, ["host", "occurrences"], "left")
+    fixed = fixed.select("host", "size", "broken", F.explode("members").alias("key")).where((words > 0) & (size >= LEAST_TOKENS))
+    return fixed.groupBy("host").agg(F.collect_list("key").alias("template"))
+
+
 def extract_main_text(pages: DataFrame, least_pages: int = 3) -> DataFrame:
     """The article text of ``pages`` (``page_id``, ``url``, ``html``) as page_id, url and text.
 
     Blocks are joined by line feeds, with character references decoded and white space inside a
     block as one space. Text that a host repeats on at least half of its pages (and on
-    ``least_pages``) belongs to its template and is left out, but never from within an article.
+    ``least_pages``) belongs to its template and is left out, within an article as well.
     A null page, or one without article text, has an empty text. Pages without a host in their
     url share one template. Repeated rows are treated alike; other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
     row = F.xxhash64("page_id", "url", "html").alias("row")
-    tokens = pages.select("host", row, "html").mapInArrow(_tokens, "host string, row long, token string, n long")
-    classes = tokens.groupBy("host", "token").agg(F.bit_xor(F.xxhash64("row", "n")).alias("occurrences"), F.count(F.lit(1)).alias("pages"))
-    classes = staged(classes.where((F.col("token") == "\n") | (F.col("pages") >= least_pages)), "page-classes")
-    hosts = classes.where(F.col("token") == "\n").select("host", F.col("pages").alias("all_pages"))
-    fixed = classes.where(F.col("token") != "\n").join(hosts, "host").where(2 * F.col("pages") >= F.col("all_pages"))
-    fixed = fixed.groupBy("host", "occurrences").agg(F.collect_list("token").alias("tokens"))
-    templates = staged(fixed.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template")), "page-templates")
+    keys = staged(pages.select("host", row, "html").mapInArrow(_keys, "host string, row long, keys array<long>"), "page-tokens")
+    templates = staged(_templates(keys, least_pages), "page-templates")
     return pages.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         _texts, "page_id long, url string, text string"
     )
