@@ -6,7 +6,8 @@ belongs to the template if it is on most of the host's pages, is large enough no
 always has its tokens in the same order, and is nested: it lies between two tokens of another
 class or apart from it, never across. Other classes are broken up, and only tokens that are large
 by themselves stay. Occurrences are compared by a checksum over all pages, so no task needs a
-host's pages together and a host with a third of all pages is no special case.
+host's pages together and a host with a third of all pages is no special case. Pages with equal
+texts count once, because a page that was fetched several times says nothing about the template.
 
 What the template leaves open are its slots, and a page's text is what its slots hold. Tags then
 tell which of it belongs to menus, forms and the like, or lies outside the article.
@@ -62,8 +63,11 @@ class Token(NamedTuple):
 
     def key(self) -> int:
         """A hash whose last two bits hold the number of words, 3 for more and 0 for a tag."""
-        found = blake2b(f"{self.place}\n{self.text or ''}".encode("utf-8", "replace"), digest_size=8).digest()
-        return int.from_bytes(found, "little", signed=True) & ~3 | (min(3, self.text.count(" ") + 1) if self.text else 0)
+        return _hash(f"{self.place}\n{self.text or ''}") & ~3 | (min(3, self.text.count(" ") + 1) if self.text else 0)
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
 def tokens(page: str) -> list[Token]:
@@ -144,18 +148,23 @@ def misplaced(keys: list[int], classes: list[tuple[int, list[int]]]) -> set[int]
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = [[t.key() for t in tokens(page)] for page in batch["html"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["host"], batch["row"], pa.array(keys, pa.list_(pa.int64()))], ["host", "row", "keys"])
+        contents, keys = [], []
+        for page in batch["html"].to_pylist():
+            found = tokens(page)
+            contents.append(_hash("\n".join(t.text for t in article(found))))
+            keys.append([t.key() for t in found])
+        columns = [batch["host"], pa.array(contents, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "content", "keys"])
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for host, row, keys in zip(*(batch[c].to_pylist() for c in ("host", "row", "keys"))):
+        for host, content, keys in zip(*(batch[c].to_pylist() for c in ("host", "content", "keys"))):
             first = {key: i for i, key in reversed(list(enumerate(keys)))}
-            rows += [(host, row, key, n, first[key]) for key, n in Counter(keys).items()]
+            rows += [(host, content, key, n, first[key]) for key, n in Counter(keys).items()]
         columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, (pa.string(), *[pa.int64()] * 4))]
-        yield pa.RecordBatch.from_arrays(columns, ["host", "row", "key", "n", "first"])
+        yield pa.RecordBatch.from_arrays(columns, ["host", "content", "key", "n", "first"])
 
 
 def _misplaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,15 +181,16 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for page, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist()):
             found, fixed = article(tokens(page)), set(template or ())
-            texts.append("\n".join(t.text for t in found if not fixed or t.key() not in fixed))
+            own = [t for t in found if t.key() not in fixed] if fixed else found
+            texts.append("\n".join(t.text for t in own or found))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def _templates(pages: DataFrame, least_pages: int) -> DataFrame:
-    """The text tokens (template) of each host's template, from ``pages`` (host, row, keys)."""
-    found = pages.mapInArrow(_occurrences, "host string, row long, key long, n long, first long")
+    """The text tokens (template) of each host's template, from ``pages`` (host, content, keys)."""
+    found = pages.mapInArrow(_occurrences, "host string, content long, key long, n long, first long")
     found = found.groupBy("host", "key").agg(
-        F.bit_xor(F.xxhash64("row", "n")).alias("occurrences"), F.count(F.lit(1)).alias("pages"), F.sum("first").alias("first")
+        F.bit_xor(F.xxhash64("content", "n")).alias("occurrences"), F.count(F.lit(1)).alias("pages"), F.sum("first").alias("first")
     )
     hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
     found = found.where(F.col("pages") >= least_pages).join(hosts, "host").where(2 * F.col("pages") >= F.col("all_pages"))
@@ -203,14 +213,15 @@ def extract_main_text(pages: DataFrame, least_pages: int = 3) -> DataFrame:
 
     Blocks are joined by line feeds, with character references decoded and white space inside a
     block as one space. Text that a host repeats on at least half of its pages (and on
-    ``least_pages``) belongs to its template and is left out, within an article as well.
+    ``least_pages``) belongs to its template and is left out, within an article as well, unless the
+    page has no other text. Pages with equal texts count as one.
     A null page, or one without article text, has an empty text. Pages without a host in their
     url share one template. Repeated rows are treated alike; other columns are ignored.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    row = F.xxhash64("page_id", "url", "html").alias("row")
-    keys = staged(pages.select("host", row, "html").mapInArrow(_keys, "host string, row long, keys array<long>"), "page-tokens")
+    keys = pages.select("host", "html").mapInArrow(_keys, "host string, content long, keys array<long>")
+    keys = staged(keys.groupBy("host", "content").agg(F.min("keys").alias("keys")), "page-tokens")
     templates = staged(_templates(keys, least_pages), "page-templates")
     return pages.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         _texts, "page_id long, url string, text string"

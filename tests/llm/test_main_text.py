@@ -37,3 +37,17 @@ def test_classes_are_ordered_and_nested():
     assert misplaced([10, 20, 21, 20, 21, 11, 12], [outer, inner]) == set()
     assert misplaced([10, 12, 11], [outer, inner]) == {1}
     assert misplaced([10, 20, 11, 21, 12], [outer, inner]) == {2}
+
+
+def test_copies_of_a_page_count_once(spark):
+    plain = lambda i: page(i).replace("article>", "section>")
+    rows = [(i, f"http://a.example/{i}", plain(1)) for i in range(3)] + [(3, "http://a.example/3", plain(2))]
+    rows += [(i, None, plain(5)) for i in range(10, 14)]
+    whole = lambda i: f"Daily paper\n{story(i)}"
+    assert texts(spark, rows) == {i: whole(1) for i in range(3)} | {3: whole(2)} | {i: whole(5) for i in range(10, 14)}
+
+
+def test_template_never_takes_the_only_text(spark):
+    rows = [(i, f"http://a.example/{i}", page(i, f"<p>{NOTICE}</p>")) for i in range(5)]
+    rows += [(5, "http://a.example/5", f"<html><body><article><p>{NOTICE}</p></article></body></html>")]
+    assert texts(spark, rows) == {i: story(i) for i in range(5)} | {5: NOTICE}
