@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from cartwright.llm.staging import staged
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^>"']|"[^"]*"|'[^']*')*/>"""
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
     re.S | re.I,
 )
@@ -40,13 +41,14 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold no article text.
 _ASIDE = set("nav footer aside form button select dialog menu head".split())
-#: Words in class, id or role that say the same.
+#: Names in class, id or role that say the same.
 _ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
 _MAIN = {"article", "main"}
+_PAGE = {"html", "body"}
 
 
 #: Tags and words that a class of the template has at least.
@@ -59,7 +61,9 @@ class Token(NamedTuple):
     place: str
     text: str | None
     main: bool
-    aside: bool
+    #: How many elements around it hold no article text, and how many of them are forms.
+    aside: int
+    forms: int
 
     def key(self) -> int:
         """A hash whose last two bits hold the number of words, 3 for more and 0 for a tag."""
@@ -73,7 +77,7 @@ def _hash(text: str) -> int:
 def tokens(page: str) -> list[Token]:
     """Tags and text blocks in page order; every element that opens also closes."""
     found, pieces, at = [], [], 0
-    opened: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    opened: list[tuple[str, str, bool, int, int]] = [("", "", False, 0, 0)]
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
@@ -83,8 +87,8 @@ def tokens(page: str) -> list[Token]:
 
     def close_elements(depth: int) -> None:
         while len(opened) > depth:
-            _, place, main, aside = opened.pop()
-            found.append(Token(f">{place}", None, main, aside))
+            _, place, *within = opened.pop()
+            found.append(Token(f">{place}", None, *within))
 
     for token in _TOKEN.finditer(page):
         pieces.append(page[at : token.start()])
@@ -104,10 +108,13 @@ def tokens(page: str) -> list[Token]:
             last = opened[-1][0]
             if last == "p" or last == name == "li":
                 close_elements(len(opened) - 1)
-            names = re.findall(r"[a-z]+", " ".join("".join(m) for m in _NAMES.findall(token[4])).lower()) if token[4] else []
-            _, place, main, aside = opened[-1]
-            aside = aside or name in _ASIDE or (name == "header" and not main) or not _ASIDE_NAMES.isdisjoint(names)
-            opened.append((name, f"{place}/{'.'.join([name, *names])}", main or name in _MAIN or "main" in names, aside))
+            names = " ".join("".join(m) for m in _NAMES.findall(token[4])).lower().split() if token[4] else []
+            _, place, main, aside, forms = opened[-1]
+            named = name not in _PAGE and not _ASIDE_NAMES.isdisjoint(names)
+            aside += name in _ASIDE or (name == "header" and not main) or named
+            # Numbers in names often differ from page to page.
+            place = f"{place}/{'.'.join([name, *re.findall('[a-z]+', ' '.join(names))])}"
+            opened.append((name, place, main or name in _MAIN or "main" in names, aside, forms + (name == "form")))
             found.append(Token(f"<{opened[-1][1]}", None, *opened[-1][2:]))
     tail = page[at:]
     pieces.append(tail[: tail.rfind("<")] if re.search(r"<[a-zA-Z/!][^>]*\Z", tail) else tail)
@@ -117,9 +124,19 @@ def tokens(page: str) -> list[Token]:
 
 
 def article(found: list[Token]) -> list[Token]:
-    """The text blocks that tags do not set aside, of the article if the page has one."""
-    found = [t for t in found if t.text and not t.aside]
-    return [t for t in found if t.main] or found
+    """The text blocks that tags do not set aside, of the article if the page has one.
+
+    An element around the article, or a form around the whole page, sets nothing aside. As
+    such elements may also hold just a teaser or a few fields, the longer text decides.
+    """
+    found = [t for t in found if t.text]
+    least = min((t.aside for t in found if t.main), default=0)
+    main = [t for t in found if t.main and t.aside == least]
+    if main and not least:
+        return main
+    outside = [t for t in found if not t.aside]
+    in_form = [t for t in found if t.aside == t.forms == 1]
+    return max(outside, main or in_form, key=lambda part: sum(len(t.text) for t in part))
 
 
 def misplaced(keys: list[int], classes: list[tuple[int, list[int]]]) -> set[int]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from cartwright.llm.main_text import extract_main_text, misplaced
+import pytest
+
+from cartwright.llm.main_text import article, extract_main_text, misplaced, tokens
 
 NOTICE = "Read more with a subscription today."
 
@@ -51,3 +53,23 @@ def test_template_never_takes_the_only_text(spark):
     rows = [(i, f"http://a.example/{i}", page(i, f"<p>{NOTICE}</p>")) for i in range(5)]
     rows += [(5, "http://a.example/5", f"<html><body><article><p>{NOTICE}</p></article></body></html>")]
     assert texts(spark, rows) == {i: story(i) for i in range(5)} | {5: NOTICE}
+
+
+OWN = "<article><h1>Title</h1><p>Own text.</p></article>"
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        f'<body class="no-sidebar">{OWN}</body>',
+        f'<body class="sidebar">{OWN}</body>',
+        f'<div class="content has-sidebar">{OWN}<div class="sidebar">Links</div></div>',
+        f'<form action="/"><nav>Home</nav>{OWN}<div class="related"><article>Another</article></div></form><div>2020</div>',
+        '<form><nav>Home</nav><div>Title</div><p>Own text.</p><select><option>One</select></form><div>2020</div>',
+        f'<div class="widget">{OWN}</div>',
+        f'<svg width="1" title="a>b"/>{OWN}<svg><path d="M0"/><text>Drawn</text></svg>',
+        '<div>Title</div><p>Own text.</p><aside><article>Another</article></aside><form>Name</form>',
+    ],
+)
+def test_elements_around_the_text_do_not_hide_it(html):
+    assert [t.text for t in article(tokens(html))] == ["Title", "Own text."]
