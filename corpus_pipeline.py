@@ -33,10 +33,17 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies (80 % of shared runs of five words): the smallest id."""
-    groups = jaccard_join.jaccard_components(docs)
-    kept = staged(groups.where("doc_id <=> component_id").select("doc_id").distinct(), "kept-documents").alias("k")
-    return docs.alias("d").join(kept, F.expr("d.doc_id <=> k.doc_id"), "left_semi").select(*docs.columns)
+    """One document of each group of near copies (80 % of shared runs of five words): the smallest id.
+
+    Rows are told apart by a number of their own, since ids may be null or repeat. Null ids come last.
+    """
+    rows = staged(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard_join.jaccard_components(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number"))
+    kept = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id").agg(first.alias("first"))
+    kept = staged(kept.select("first.row_number"), "kept-documents")
+    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
