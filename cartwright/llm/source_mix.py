@@ -53,6 +53,54 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most_re
     return sources.select("source", "source_size", "documents", target.alias("target"))
 
 
+def _fitting(documents: Column, left: Column) -> Column:
+    """Of an array of documents (place, size) in key order, those that fit into what is left of the budget."""
+    none = F.filter(documents, lambda d: F.lit(False))
+
+    def add(state: Column, d: Column) -> Column:
+        more = F.struct((state["left"] - d["size"]).alias("left"), F.concat(state["taken"], F.array(d)).alias("taken"))
+        return F.when(d["size"] <= state["left"], more).otherwise(state)
+
+    return F.aggregate(documents, F.struct(left.alias("left"), none.alias("taken")), add, lambda state: state["taken"])
+
+
+def _filled(drawn: DataFrame) -> DataFrame:
+    """``drawn`` with more documents chosen: those after one that was too large, as far as they fit.
+
+    Stretches that fit as a whole are taken at once; only the one where the budget ends is read in order.
+    """
+    left = F.first("rest") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))
+    state = staged(drawn.groupBy("source").agg(left.alias("gap"), F.lit(-1).cast("long").alias("after")), "mix-gaps")
+    rows = drawn.where(~F.col("chosen") & (F.col("size") > 0)).select("source", "size", F.col("stretch").cast("long").alias("stretch"), "place")
+    more = None
+    while True:
+        fits = rows.alias("r").join(state.alias("s"), F.expr("r.source <=> s.source AND r.size <= s.gap AND r.stretch > s.after"))
+        fits = fits.select("r.*", "gap")
+        sums = fits.groupBy("source", "stretch").agg(F.sum("size").alias("total"), F.first("gap").alias("gap"))
+        running = F.sum("total").over(Window.partitionBy("source").orderBy("stretch"))
+        sums = sums.withColumn("left", F.col("gap") - running + F.col("total")).where("left >= 0")
+        ends = F.min(F.when(F.col("total") > F.col("left"), F.struct("stretch", "left"))).alias("end")
+        ends = staged(sums.groupBy("source").agg(ends), "mix-ends")
+        if ends.isEmpty():
+            break
+        near = fits.alias("f").join(ends.alias("e"), F.expr("f.source <=> e.source")).select("f.*", "end")
+        whole = near.where("end IS NULL OR stretch < end.stretch").select("source", "stretch", "place", "size")
+        last = near.where("stretch = end.stretch").groupBy("source", "stretch")
+        last = last.agg(F.sort_array(F.collect_list(F.struct("place", "size"))).alias("documents"), F.first("end.left").alias("left"))
+        last = last.select("source", "stretch", F.inline(_fitting(F.col("documents"), F.col("left"))))
+        taken = staged(whole.unionByName(last), "mix-more")
+        more = taken if more is None else more.unionByName(taken)
+        used = taken.groupBy("source").agg(F.sum("size").alias("used")).alias("u")
+        state = state.alias("s").join(ends.alias("e"), F.expr("s.source <=> e.source")).join(used, F.expr("s.source <=> u.source"))
+        state = staged(state.where("end IS NOT NULL").select("s.source", (F.col("gap") - F.col("used")).alias("gap"), F.col("end.stretch").alias("after")), "mix-gaps")
+    if more is None:
+        return drawn
+    more = more.select("source", "stretch", "place", F.lit(True).alias("more")).alias("m")
+    found = drawn.alias("d").join(more, F.expr("d.source <=> m.source AND d.stretch = m.stretch AND d.place = m.place"), "left")
+    chosen = F.col("chosen") | F.col("more").isNotNull()
+    return staged(found.select(*[f"d.{c}" for c in drawn.columns if c != "chosen"], chosen.alias("chosen")), "mix-draws")
+
+
 def mix_sources(
     docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_repeats: int = MOST_REPEATS, seed: int = 7
 ) -> DataFrame:
@@ -60,7 +108,8 @@ def mix_sources(
 
     ``docs`` holds doc_id, source, size (tokens; not null) and quality (a positive sampling
     weight). Returns these columns with source_size, target, times (how often the document
-    is taken) and taken (``times * size``). The last document taken from a source is the one
+    is taken) and taken (``times * size``). A document larger than what is left of the budget is
+    passed over, and later ones that fit are taken. The last document taken from a source is the one
     whose size comes nearest to what is left of the budget. Draws depend only on doc_id
     and ``seed``, so reruns agree. Rows of size 0 fill no budget and come with the
     complete passes only. A null source is a source of its own; rows that repeat an id count
@@ -91,7 +140,7 @@ def mix_sources(
     drawn = drawn.withColumn("place", F.row_number().over(in_order))
     reached = F.col("earlier") + F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     chosen = (F.col("size") > 0) & (reached <= F.col("rest"))
-    drawn = staged(drawn.withColumn("chosen", chosen), "mix-draws")
+    drawn = _filled(staged(drawn.withColumn("chosen", chosen), "mix-draws"))
 
     gaps = drawn.groupBy("source").agg((F.first("rest") - F.sum(F.when(F.col("chosen"), F.col("size")).otherwise(0))).alias("gap"))
     open_rows = drawn.where(~F.col("chosen") & (F.col("size") > 0) & (F.col("rest") > 0)).select("source", "size", "stretch", "place")

@@ -57,3 +57,10 @@ def test_empty_table_and_empty_texts(spark):
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
     got = mix_sources(spark.createDataFrame([(1, "a", 0, 1.0), (2, None, 0, 1.0)], schema)).collect()
     assert sorted((r.doc_id, r.times, r.taken) for r in got) == [(1, 1, 0), (2, 1, 0)]
+
+
+def test_a_document_that_does_not_fit_is_passed_over(spark):
+    rows = [(i, f"s{i % 20}", 2000 if i < 20 else 10 + i % 7, 1.0) for i in range(20000)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long, quality double")).toPandas()
+    for _, part in got.groupby("source"):
+        assert abs(part.taken.sum() - part.target.iloc[0]) <= 10
