@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwright.operators import basket_analytics as ba
 from cartwright.operators import baskets as bops
-from cartwright.operators import itemsets
+from cartwright.operators import itemsets, models
 from cartwright.plans import mining
 from cartwright.plans.baskets import ORDER_PRODUCTS_PRIOR_SQL
 from tests.conftest import duck_rows
@@ -208,3 +208,11 @@ def test_hot_keys_count_all_rows(spark):
     df = spark.createDataFrame([(1,)] * 6 + [(2,)] * 2 + [(None,)] * 8, "k int")
     assert hot_keys(df, "k", 0.3) == [1]
     assert hot_keys(df.limit(0), "k", 0.3) == []
+
+
+def test_reorder_model_fits_forty_trees(monkeypatch, spark, sf001):
+    fitted = []
+    fit = models.GBTClassifier.fit
+    monkeypatch.setattr(models.GBTClassifier, "fit", lambda self, *args: fitted.append(fit(self, *args)) or fitted[-1])
+    mining.reorder_model(spark, sf001)
+    assert fitted[0].getNumTrees == 40
