@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import exact_dedup, fingerprint, jaccard_join, labelled, line_dedup, main_text, packing, passage_dedup, quality, source_mix, tokens, toxicity
+from cartwright.llm import exact_dedup, fingerprint, jaccard_join, labelled, line_dedup, main_text, packing, passage_dedup, quality, simhash, source_mix, tokens, toxicity
 from cartwright.llm.staging import staged
 from cartwright.sources.tables import read_table
 
@@ -55,6 +55,11 @@ def jaccard_groups(spark: SparkSession, root: str) -> DataFrame:
     return jaccard_join.jaccard_components(read_table(spark, root, "documents"), words=4, percent=85)
 
 
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its fingerprint and the group that links of at most four differing bits form."""
+    return simhash.simhash_components(read_table(spark, root, "documents"), words=4, distance=4)
+
+
 def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """The place of every document's tokens in training sequences of 2048 tokens.
 
