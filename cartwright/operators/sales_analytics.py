@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from cartwright.functions.dates import first_of_month, parse_us_date
 from cartwright.functions.ratios import safe_ratio
+from cartwright.operators.ranking import with_rows_below
 from cartwright.operators.sales import MONEY_SUM, customer_geography
+from cartwright.operators.staging import stage
 
 RECORD_COLUMNS = [
     "region",
@@ -132,6 +134,21 @@ def customer_order_summary(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_rfm_scores(summary: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for recency, frequency and spend per customer of :func:`customer_order_summary`.
+
+    A score is 1 plus the whole part of five times the share of customers with a strictly smaller value, so
+    equal customers score alike. Customers without a key or a known order date are left out.
+    """
+    known = stage(summary.where("customer_key IS NOT NULL AND last_order_date IS NOT NULL"))
+    n = known.count()
+    measures = {"recency_score": "last_order_date", "frequency_score": "order_count", "monetary_score": "total_spend"}
+    found = known.select("customer_key", *measures.values())
+    for score, value in measures.items():
+        found = with_rows_below(found, value, "below").withColumn(score, (1 + F.expr(f"5 * below DIV {max(n, 1)}")).cast("int")).drop("below")
+    return found.select("customer_key", *measures)
+
+
 def segment_monthly_sales(
     orders: DataFrame, customers: DataFrame, countries: DataFrame, regions: DataFrame
 ) -> DataFrame:

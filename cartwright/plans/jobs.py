@@ -8,18 +8,21 @@ owns. Only per-table status rows and counts are assembled on the driver.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwright.operators import baskets as bops
+from cartwright.operators import history
 from cartwright.operators import quality as q
 from cartwright.operators import sales as sops
 from cartwright.operators import sales_analytics as sa
 from cartwright.operators.staging import stage
 from cartwright.plans.quality import BASKET_CHECKS, SALES_CHECKS
 from cartwright.sources import catalog
-from cartwright.sources.files import overwrite_partitions, read_csv_tree, repartition_output
+from cartwright.sources.files import overwrite_partitions, read_csv_tree, read_if_present, repartition_output
 from cartwright.sources.tables import BasketSource, SalesSource
 from cartwright.sources.warehouse import Split, Warehouse, scan_warehouse, sink_warehouse
 
@@ -27,6 +30,8 @@ BASKET_SILVER = "basket_silver"
 SALES_SILVER = "sales_silver"
 SALES_GOLD = "sales_gold"
 
+CUSTOMER_COLUMNS = "customer_key bigint, customer string, country_key int, market_segment string"
+BASKET_FEATURE_TABLES = ["order_products", "order_products_prior", "user_features_1", "user_features_2", "up_features", "prd_features"]
 # The six basket source tables exported from the warehouse, in export order.
 BASKET_EXPORT_TABLES = ["orders", "products", "departments", "aisles", "order_products__prior", "order_products__train"]
 
@@ -115,6 +120,59 @@ def build_sales_mart(
     return view, spark.table(f"`{silver}`.`clean_orders_checks`")
 
 
+def erase_users(
+    spark: SparkSession, users: DataFrame, sources: str, location_root: str, database: str = BASKET_SILVER
+) -> DataFrame:
+    """Erase ``users`` (``user_id``) from the stored basket tables and report each table's rows before and after.
+
+    Database ``sources`` holds grocery_orders and both line tables. Lines go if their order_id belonged to a listed user,
+    and the six feature tables, stored as by :func:`build_basket_features`, are built again from what is left, because
+    product counts include erased purchases. Unknown users change nothing.
+
+    Orders are erased last: they tell which lines belong to whom, so a run that failed halfway can be repeated. The rows
+    that a table keeps are first written under ``location_root``, since a table can't be read while it is replaced.
+    """
+    root = location_root.rstrip("/")
+    lines = ["order_products__prior", "order_products__train"]
+    names = [f"`{sources}`.`{t}`" for t in ["grocery_orders", *lines]] + [f"`{database}`.`{t}`" for t in BASKET_FEATURE_TABLES]
+    before = {name: spark.table(name).count() for name in names}
+
+    def replace(table: str, kept: DataFrame) -> DataFrame:
+        path = f"{root}/_staging/{table}"
+        kept.write.mode("overwrite").parquet(path)
+        return catalog.insert_overwrite(spark, spark.read.parquet(path), f"`{sources}`.`{table}`")
+
+    listed = users.select("user_id").where("user_id IS NOT NULL").distinct()
+    orders = spark.table(f"`{sources}`.`grocery_orders`")
+    erased = orders.join(listed, "user_id", "left_semi").select("order_id").distinct()
+    prior, train = [replace(t, spark.table(f"`{sources}`.`{t}`").join(erased, "order_id", "left_anti")) for t in lines]
+    orders = replace("grocery_orders", orders.join(listed, "user_id", "left_anti"))
+    build_basket_features(spark, BasketSource(orders, prior, train, None, None, None), root, database)
+    counts = [(name.split("`")[3], before[name], spark.table(name).count()) for name in names]
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_after bigint")
+
+
+def apply_customer_extract(spark: SparkSession, extract: DataFrame, extract_date: date, location: str) -> None:
+    """Bring the customer history stored at ``location`` up to the ``extract`` of ``extract_date``.
+
+    ``extract`` has the columns of the customer dimension and a row per customer_key. Extracts come in the order of their
+    dates; the latest may be applied again, corrected or not, and replaces what it changed before.
+    """
+    schema = f"{CUSTOMER_COLUMNS}, {history.VERSION_COLUMNS}, extract_date date"
+    log = read_if_present(spark, location, schema)
+    if not log.where(F.col("extract_date") > F.lit(extract_date)).isEmpty():
+        raise ValueError(f"{location} already holds an extract later than {extract_date}")
+    earlier = history.versions(log.where(F.col("extract_date") < F.lit(extract_date)), "customer_key")
+    changes = history.version_changes(earlier.where("valid_to IS NULL"), extract, "customer_key", extract_date)
+    changes.write.mode("overwrite").parquet(f"{location.rstrip('/')}/extract_date={extract_date.isoformat()}")
+
+
+def customer_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of every customer stored at ``location``, with its first day and the day it ended (NULL while current)."""
+    log = read_if_present(spark, location, f"{CUSTOMER_COLUMNS}, {history.VERSION_COLUMNS}, extract_date date")
+    return history.versions(log, "customer_key")
+
+
 def basket_features_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the basket feature tables in the session warehouse and report their 28 checks."""
     return build_basket_features(spark, BasketSource.load(spark, root), f"{warehouse_root(spark)}/{BASKET_SILVER}.db")
@@ -174,9 +232,12 @@ def load_csv_to_warehouse(
     """Append every data line of every headered CSV file under ``paths`` to the remote ``table``.
 
     Values stay text unless ``schema`` gives their types; files whose headers differ make the job fail before any row is
-    misaligned. Returns the rows that were read.
+    misaligned. With types, all values are read and checked before the first row is appended: one that
+    its type can't hold exactly fails the load, and the target stays as it was. Returns the rows that were read.
     """
     rows = read_csv_tree(spark, paths, schema)
+    if schema is not None:
+        rows.write.format("noop").mode("overwrite").save()
     sink_warehouse(rows, wh, table, mode="append")
     return rows
 

@@ -45,6 +45,11 @@ def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     return ops.customer_order_summary(sops.clean_orders(SalesSource.load(spark, root).orders))
 
 
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and spend scores per ordering customer, to choose whom to address."""
+    return ops.customer_rfm_scores(customer_order_summary(spark, root))
+
+
 def segment_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Monthly sales per region and market segment."""
     return ops.segment_monthly_sales(*_mart(SalesSource.load(spark, root)))
@@ -174,6 +179,15 @@ FROM ({CLEAN_ORDERS_SQL}) c
 GROUP BY customer_key
 """
 
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH s AS (SELECT * FROM ({CUSTOMER_ORDER_SUMMARY_SQL}) x WHERE customer_key IS NOT NULL AND last_order_date IS NOT NULL)
+SELECT customer_key,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_spend) - 1) // count(*) OVER () AS INTEGER) AS monetary_score
+FROM s
+"""
+
 SEGMENT_MONTHLY_SALES_SQL = f"""
 SELECT region, market_segment, CAST(date_trunc('month', order_date) AS DATE) AS month,
        CAST(sum(total_price) AS DECIMAL(28,2)) AS sales, count(*) AS order_count

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartwright.functions.casts import required_cast
+
 # Options for headered CSV extracts. ``enforceSchema=False`` checks every file's
 # header against the schema, so files whose columns are reordered fail instead of
 # silently misaligning; ``escape='"'`` reads a doubled quote inside a quoted field
@@ -25,11 +28,28 @@ def read_csv_tree(
     Without a ``schema`` every column is text, named by the header. Columns bind by
     header name; files whose headers disagree raise an error when read. Files are
     split across tasks as usual, so a large tree reads in parallel.
+
+    A ``schema`` declares a type for each header name, in any order. A value that its type can't
+    hold exactly makes the read fail with an error naming the column.
     """
     reader = spark.read.options(**CSV_READ_OPTIONS).option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(paths if isinstance(paths, list) else [paths])
+    rows = reader.csv(paths if isinstance(paths, list) else [paths])
+    if schema is None:
+        return rows
+    kinds = {f.name: f.dataType for f in (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields}
+    if set(kinds) != set(rows.columns):
+        raise ValueError(f"the files have the columns {rows.columns}, but types are declared for {list(kinds)}")
+    return rows.select(*[required_cast(F.col(f"`{c}`"), kinds[c], c).alias(c) for c in rows.columns])
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet dataset at ``path``, or no rows of ``schema`` where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", quote_all: bool = False) -> None:

@@ -47,6 +47,7 @@ CASES = [
     (sa.monthly_sales_trend, sa.MONTHLY_SALES_TREND_SQL),
     (sa.top_countries_by_profit, sa.TOP_COUNTRIES_BY_PROFIT_SQL),
     (sa.customer_order_summary, sa.CUSTOMER_ORDER_SUMMARY_SQL),
+    (sa.customer_rfm_scores, sa.CUSTOMER_RFM_SCORES_SQL),
     (sa.segment_monthly_sales, sa.SEGMENT_MONTHLY_SALES_SQL),
     (sa.profit_mismatch_rows, sa.PROFIT_MISMATCH_ROWS_SQL),
     (sa.dedupe_sales_records, sa.DEDUPE_SALES_RECORDS_SQL),
