@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-#: Labelled documents that a model is fitted on; they are read on the driver.
+#: Labelled documents that a model is fitted on.
 SAMPLE = 6000
 
 
@@ -19,28 +19,34 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int = SAMPLE) -> tuple[pa.Array, np.ndarray]:
-    """Texts and 0/1 labels of up to ``most`` labelled documents, drawn by a hash of their ids.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int = SAMPLE) -> DataFrame:
+    """doc_id, text and label (0 or 1) of up to ``most`` labelled documents, drawn by a hash of their ids.
 
     Labels that are null are left out; of several labels for one id, the mean counts.
     """
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.avg(label).alias("label"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").orderBy("doc_id", "text").toArrow()
-    return texts["text"].combine_chunks(), (texts["label"].to_numpy() >= 0.5).astype(np.float32)
+    drawn = drawn.withColumn("label", (F.col("label") >= 0.5).cast("float"))
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int = SAMPLE) -> tuple[pa.Array, np.ndarray]:
+    """The texts and labels of :func:`labelled_texts`, read on the driver."""
+    texts = labelled_texts(docs, labels, label, most).orderBy("doc_id", "text").toArrow()
+    return texts["text"].combine_chunks(), texts["label"].to_numpy()
 
 
-def scored(docs: DataFrame, scores: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """``docs`` with the column ``score``, which ``scores`` gives for a batch of texts."""
-    docs = docs.drop("score")
+def scored(docs: DataFrame, scores: Callable[[pa.Array], np.ndarray], name: str = "score") -> DataFrame:
+    """``docs`` with the column ``name``, which ``scores`` gives for a batch of texts."""
+    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(scores)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = pa.array(np.asarray(shared.value(batch["text"]), np.float64))
-            yield pa.RecordBatch.from_arrays([*batch.columns, score], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, score], [*batch.schema.names, name])
 
-    return docs.mapInArrow(rows, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    return docs.mapInArrow(rows, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:

@@ -81,7 +81,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's toxicity; one fold in three is kept out of training."""
     docs, held_out = read_table(spark, root, "documents"), labelled.fold(3) == 1
     labels = read_table(spark, root, "labels").where(~held_out)
-    return _verdicts(docs, toxicity.ToxicityModel().fit(*labelled.labelled_sample(docs, labels, "toxic")), held_out)
+    return _verdicts(docs, toxicity.learn(labelled.labelled_texts(docs, labels, "toxic")), held_out)
 
 
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:

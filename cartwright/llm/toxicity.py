@@ -8,10 +8,15 @@ a logistic function of the weighted state. A text is as toxic as its most toxic
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartwright.llm.labelled import Adam, sigmoid
+from cartwright.llm.staging import staged
 from cartwright.llm.textbytes import TextChunk, chunks
 
 WINDOW, STRIDE = 32, 16
@@ -39,7 +44,7 @@ class _Words:
 
     def __init__(self, chunk: TextChunk):
         lower = TextChunk(_LOWER[chunk.data], chunk.offsets)
-        starts, ends = lower.spans(_IN_WORD[lower.data])
+        starts, ends = self.starts, self.ends = lower.spans(_IN_WORD[lower.data])
         self.first = np.searchsorted(starts, chunk.offsets)
         self.hashes, where, self.word = np.unique(lower.hashes(starts, ends), return_index=True, return_inverse=True)
         begin, self.sizes = starts[where], (ends - starts)[where]
@@ -49,22 +54,6 @@ class _Words:
         ahead[self.begins + self.sizes - 1] = 0
         self.pairs = (lower.data[at].astype(np.int64) * 31 + ahead * 257) % PAIRS
 
-    @classmethod
-    def joined(cls, parts: list["_Words"]) -> "_Words":
-        """The words of several chunks as if they were one, without holding their texts."""
-        both = cls.__new__(cls)
-        both.hashes, where, number = np.unique(np.concatenate([p.hashes for p in parts]), return_index=True, return_inverse=True)
-        numbers = np.split(number, np.cumsum([len(p.hashes) for p in parts])[:-1])
-        both.word = np.concatenate([n[p.word] for n, p in zip(numbers, parts)])
-        before = np.cumsum([0] + [len(p.word) for p in parts])
-        both.first = np.concatenate([p.first[:-1] + n for n, p in zip(before, parts)] + [before[-1:]])
-        pairs = np.cumsum([0] + [len(p.pairs) for p in parts])
-        both.sizes = np.concatenate([p.sizes for p in parts])[where]
-        both.begins = np.cumsum(both.sizes) - both.sizes
-        begin = np.concatenate([p.begins + n for n, p in zip(pairs, parts)])[where]
-        both.pairs = np.concatenate([p.pairs for p in parts])[np.repeat(begin - both.begins, both.sizes) + np.arange(both.sizes.sum())]
-        return both
-
 
 class ToxicityModel:
     """Call it with an array of texts for their scores, from 0 to 1."""
@@ -139,35 +128,17 @@ class ToxicityModel:
             np.add.at(d_vectors, at.ravel(), flat @ self.w[f"in_{way}"].T)
         return g, d_vectors
 
-    def fit(self, texts: pa.Array, labels: np.ndarray, steps: int = 900, batch: int = 64) -> "ToxicityModel":
-        """Learn from texts with 0/1 labels.
-
-        A label holds for a text, not for each window. So each text is represented by the window
-        whose words speak most for label 1, by how often texts of either label contain them, and
-        a text with label 0 by a window drawn at random as well.
-        """
-        both = _Words.joined([_Words(chunk) for _, chunk in chunks(texts)]) if len(texts) else None
+    def fit(self, windows: pa.Array, labels: np.ndarray, words: np.ndarray, odds: np.ndarray, steps: int = 900, batch: int = 64) -> "ToxicityModel":
+        """Learn from windows with 0/1 labels; ``words`` (hashes) get vectors of their own, which start from their ``odds``."""
+        both = next((_Words(chunk) for _, chunk in chunks(windows, 2**62)), None)
+        self.vocabulary = np.sort(words) if len(words) else np.zeros(1, np.uint64)
+        self.w["words"] = np.zeros((len(self.vocabulary) + 1, WIDTH), np.float32)
         if both is None or not len(both.hashes):
-            self.w["words"], self.vocabulary = np.zeros((2, WIDTH), np.float32), np.zeros(1, np.uint64)
             return self
-        text = np.repeat(np.arange(len(labels)), np.diff(both.first))
-        held = np.unique(np.stack((text, both.word)), axis=1)
-        toxic = np.bincount(held[1], labels[held[0]], len(both.hashes))
-        total = np.bincount(held[1], minlength=len(both.hashes))
-        share = min(0.99, max(0.01, float(labels.mean())))
-        odds = np.log((toxic + share) / (total - toxic + 1 - share) * (1 - share) / share) * (total > 2)
-        self.vocabulary = both.hashes[np.sort(np.argsort(-np.abs(odds) * np.sqrt(total), kind="stable")[:VOCABULARY])]
-        self.w["words"] = np.zeros((len(self.vocabulary) + 1, WIDTH), np.float32)
-        self.w["words"][1:, 0] = odds[np.searchsorted(both.hashes, self.vocabulary)]
-
-        owner, begin, end = _windows(both.first)
-        sums = np.concatenate(([0], np.cumsum(np.maximum(odds, 0)[both.word] ** 2)))
-        strength = sums[np.minimum(begin + WINDOW, end)] - sums[begin]
-        order = np.lexsort((-strength, owner))
-        top = order[np.searchsorted(owner[order], np.arange(len(labels)))]
-        clean = np.flatnonzero(labels[owner] == 0)
-        chosen = np.concatenate((top, self.rng.choice(clean, min(len(clean), len(labels)), replace=False))) if len(clean) else top
-        number = self.vectors(both)[1]
+        if len(words):
+            self.w["words"][1:, 0] = odds[np.argsort(words)]
+        begin, end = both.first[:-1], both.first[1:]
+        chosen, number = np.arange(len(labels)), self.vectors(both)[1]
         adam = Adam(self.w, 0.01, 1e-5)
         for _ in range(-(-steps * batch // len(chosen))):
             self.rng.shuffle(chosen)
@@ -181,7 +152,7 @@ class ToxicityModel:
                 pairs = both.pairs[np.repeat(both.begins[used] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
                 part_of = np.repeat(np.arange(len(used)), sizes)
                 letters = np.add.reduceat(self.w["pairs"][pairs], np.cumsum(sizes) - sizes) / sizes[:, None].astype(np.float32)
-                g, d = self.gradients(self.w["words"][number[used]] + letters, at, there, labels[owner[part]])
+                g, d = self.gradients(self.w["words"][number[used]] + letters, at, there, labels[part])
                 g |= {"words": np.zeros_like(self.w["words"]), "pairs": np.zeros_like(self.w["pairs"])}
                 np.add.at(g["words"], number[used], d)
                 g["words"][0] = 0
@@ -204,3 +175,59 @@ class ToxicityModel:
                 np.maximum.at(best, owner[part], self.forward(vectors, word[np.where(there, at, len(word) - 1)], there)[0])
             out.append(best)
         return np.concatenate(out)
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts of a chunk contain each word, and how many of these have label 1."""
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        for row, chunk in chunks(batch["text"]):
+            words = _Words(chunk)
+            text, word = np.unique(np.stack((np.repeat(np.arange(len(chunk)), np.diff(words.first)), words.word)), axis=1)
+            counts = [np.bincount(word, weights, len(words.hashes)).astype(np.int64) for weights in (None, labels[row + text])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (words.hashes.view(np.int64), *counts)], ["word", "texts", "toxic"])
+
+
+def _labelled_windows(batches: Iterator[pa.RecordBatch], words: np.ndarray, odds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The window of each text that speaks most for label 1 (``top``), and every window of texts with label 0."""
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        for row, chunk in chunks(batch["text"]):
+            found = _Words(chunk)
+            owner, begin, end = _windows(found.first)
+            end = np.minimum(begin + WINDOW, end)
+            at = np.minimum(np.searchsorted(words, found.hashes), max(0, len(words) - 1))
+            own = np.where(words[at] == found.hashes, np.maximum(odds[at], 0), 0) if len(words) else np.zeros(len(found.hashes))
+            sums = np.concatenate(([0], np.cumsum(own[found.word] ** 2)))
+            order = np.lexsort((sums[begin] - sums[end], owner))
+            top = order[np.searchsorted(owner[order], np.arange(len(chunk)))]
+            chosen = np.concatenate((top, np.flatnonzero(labels[row + owner] == 0)))
+            texts = [chunk.data[found.starts[a] : found.ends[b - 1]].tobytes() if b > a else b"" for a, b in zip(begin[chosen], end[chosen])]
+            columns = [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(labels[row + owner[chosen]]), pa.array(np.arange(len(chosen)) < len(top))]
+            yield pa.RecordBatch.from_arrays(columns, ["text", "label", "top"])
+
+
+def learn(texts: DataFrame) -> ToxicityModel:
+    """A model fitted on ``texts`` (``text``, ``label`` 0 or 1), a bounded sample.
+
+    A label holds for a text, not for each window. So each text is represented by the window whose words
+    speak most for label 1, by how often texts of either label contain them, and texts with label 0 by
+    as many windows drawn at random as well. Spark counts the words and cuts the windows;
+    only the counts of words in more than two texts and the chosen windows reach the driver.
+    """
+    texts = staged(texts.select("text", "label"), "labelled-texts")
+    n, share = texts.agg(F.count("label"), F.coalesce(F.avg("label"), F.lit(0.5))).first()
+    share = min(0.99, max(0.01, share))
+    counts = texts.mapInArrow(_word_counts, "word long, texts long, toxic long").groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counts = counts.where("texts > 2").toArrow()
+    words, total, toxic = (counts[c].to_numpy() for c in ("word", "texts", "toxic"))
+    order = np.argsort(words.view(np.uint64))
+    words, total, toxic = words.view(np.uint64)[order], total[order], toxic[order]
+    odds = np.log((toxic + share) / (total - toxic + 1 - share) * (1 - share) / share)
+    known = np.argsort(-np.abs(odds) * np.sqrt(total), kind="stable")[:VOCABULARY]
+
+    windows = texts.mapInArrow(lambda part: _labelled_windows(part, words, odds), "text string, label float, top boolean")
+    windows = staged(windows, "labelled-windows")
+    drawn = windows.where("NOT top").orderBy(F.xxhash64("text"), "text").limit(n)
+    chosen = windows.where("top").unionByName(drawn).select("text", "label").orderBy("text", "label").toArrow()
+    return ToxicityModel().fit(chosen["text"].combine_chunks(), chosen["label"].to_numpy(), words[known], odds[known])

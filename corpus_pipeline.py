@@ -2,13 +2,16 @@
 
 Toxic documents go first, then exact copies, then near copies. What is left is mixed by source
 and packed into training sequences. Each stage reads what the one before it wrote.
+
+Ids may be null or repeat, so a stage tells rows apart by numbers of its own. The whole row travels
+beside them as one column, ``row``: columns of any name come out as they went in.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.llm import exact_dedup, jaccard_join, labelled, packing, queries, source_mix, tokens, toxicity
@@ -16,43 +19,50 @@ from cartwright.llm.staging import staged
 from cartwright.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` as number and row, stored so that the numbers stay the same."""
+    return staged(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered-documents")
+
+
+def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of the numbered ``rows``, one for each group (``number``, ``group``): the smallest doc_id, null ids last."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "number")).alias("first")
+    kept = rows.select("number", "row.doc_id").join(groups, "number").groupBy("group").agg(first)
+    kept = staged(kept.select("first.number"), "kept-documents")
+    return rows.join(kept, "number", "left_semi").select("row.*")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below the score from which a text counts as toxic."""
-    sample = labelled.labelled_sample(docs, read_table(spark, sf_dir, "labels"), "toxic")
-    found = labelled.scored(docs, toxicity.ToxicityModel().fit(*sample))
-    return found.where(F.col("score") < queries.CERTAIN).select(*docs.columns)
+    model = toxicity.learn(labelled.labelled_texts(docs, read_table(spark, sf_dir, "labels"), "toxic"))
+    score = "score"
+    while score in docs.columns:
+        score += "_"
+    return labelled.scored(docs, model, score).where(F.col(score) < queries.CERTAIN).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts: the one with the smallest id."""
-    kept = exact_dedup.exact_groups(docs).where("kept").select("doc_id", "text_sha256").alias("k")
-    keyed = docs.withColumn("text_sha256", F.sha2(exact_dedup.normalised(F.col("text")), 256)).alias("d")
-    found = keyed.join(kept, F.expr("d.doc_id <=> k.doc_id AND d.text_sha256 = k.text_sha256"), "left_semi")
-    same = Window.partitionBy("doc_id", "text_sha256").orderBy("text_sha256")
-    return found.withColumn("copy", F.row_number().over(same)).where("copy = 1").select(*docs.columns)
+    rows = numbered(docs)
+    groups = exact_dedup.exact_groups(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    return first_of_groups(rows, groups.select(F.col("doc_id").alias("number"), F.col("keep_id").alias("group")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies (80 % of shared runs of five words): the smallest id.
-
-    Rows are told apart by a number of their own, since ids may be null or repeat. Null ids come last.
-    """
-    rows = staged(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
-    groups = jaccard_join.jaccard_components(rows.select(F.col("row_number").alias("doc_id"), "text"))
-    groups = groups.select(F.col("doc_id").alias("row_number"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number"))
-    kept = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy("component_id").agg(first.alias("first"))
-    kept = staged(kept.select("first.row_number"), "kept-documents")
-    return rows.join(kept, "row_number", "left_semi").select(*docs.columns)
+    """One document of each group of near copies (80 % of shared runs of five words): the smallest id."""
+    rows = numbered(docs)
+    groups = jaccard_join.jaccard_components(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    return first_of_groups(rows, groups.select(F.col("doc_id").alias("number"), F.col("component_id").alias("group")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    sizes = docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size"))
+    rows = numbered(docs)
+    sizes = rows.select("number", "row.doc_id", "row.source", source_mix.word_count(F.col("row.text")).alias("size"))
     sizes = sizes.join(queries.sampling_quality(spark, sf_dir), "doc_id", "left").fillna(2.0, ["quality"])
-    times = source_mix.mix_sources(sizes).groupBy("doc_id").agg(F.max("times").alias("times")).where("times > 0")
-    found = docs.alias("d").join(times.alias("t"), F.expr("d.doc_id <=> t.doc_id"))
-    return found.select("d.*", F.explode(F.sequence(F.lit(1), F.col("t.times").cast("int"))).alias("turn")).select(*docs.columns)
+    taken = source_mix.mix_sources(sizes.drop("doc_id").withColumnRenamed("number", "doc_id")).where("times > 0")
+    found = rows.join(taken.select(F.col("doc_id").alias("number"), "times"), "number")
+    return found.select("row", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from cartwright.llm.labelled import scored
 from cartwright.llm.main_text import extract_main_text
 from cartwright.llm.quality import QualityModel
-from cartwright.llm.toxicity import ToxicityModel
+from cartwright.llm.toxicity import learn
 
 
 def made_up_texts(n: int, mark, seed: int) -> tuple[pa.Array, np.ndarray]:
@@ -26,11 +26,17 @@ def insulted(text: list, draw) -> list:
     return text
 
 
+def toxicity_model(spark, texts: pa.Array, labels: np.ndarray):
+    rows = list(zip(texts.to_pylist(), labels.tolist()))
+    return learn(spark.createDataFrame(rows, "text string, label float").repartition(3))
+
+
 @pytest.mark.parametrize(
-    "model, mark", [(ToxicityModel, insulted), (QualityModel, lambda text, draw: [w.upper() + "!!" for w in text])]
+    "model, mark",
+    [(toxicity_model, insulted), (lambda spark, *known: QualityModel().fit(*known), lambda text, draw: [w.upper() + "!!" for w in text])],
 )
 def test_held_out_accuracy(spark, model, mark):
-    fitted = model().fit(*made_up_texts(600, mark, 1))
+    fitted = model(spark, *made_up_texts(600, mark, 1))
     texts, labels = made_up_texts(300, mark, 2)
     assert ((fitted(texts) >= 0.5) == labels).mean() > 0.95
     odd = fitted(pa.array([None, "", " \n", "é" * 100_000, "x " * 50_000]))
@@ -40,7 +46,7 @@ def test_held_out_accuracy(spark, model, mark):
     docs = spark.createDataFrame([(1, None, "x"), (None, "tan", "y")], "doc_id long, text string, score string")
     assert [t for _, t in scored(docs, fitted).dtypes] == ["bigint", "string", "double"] and scored(docs, fitted).count() == 2
     assert scored(docs.limit(0), fitted).count() == 0
-    assert len(model().fit(pa.array([], pa.string()), np.zeros(0, np.float32))(texts)) == 300
+    assert len(model(spark, pa.array([], pa.string()), np.zeros(0, np.float32))(texts)) == 300
 
 
 PAGE = (
