@@ -12,8 +12,13 @@ group does not fall into small ones. The links found join sets into groups,
 and from then on a set takes over the answers of its group: only pairs from different groups
 are still compared, and a list that one group fills is skipped. A list of thousands of near
 copies thus costs a few comparisons a set instead of all pairs, and no link between groups is
-lost. Should many sets of a list be alike but just below the threshold, each such pair is
-compared.
+lost.
+
+Each list has two blocks, by position. Of two like sets the smaller has a shared member very early, since
+hardly any of its members are missing from the other. Entries at later positions form the back
+block, which serves as the larger side only, so two back blocks are never compared. Documents with a
+long common boilerplate and some text of their own have it in their back blocks. Should
+sets come closer to the threshold than that without reaching it, each such pair is compared.
 """
 
 from __future__ import annotations
@@ -171,6 +176,10 @@ class _Joiner:
         most = F.least(size - position, other_size - other_position)
         return fits & ((100 + p) * most >= p * (size + other_size))
 
+    def in_front(self, size: Column, position: Column) -> Column:
+        """Whether the first member shared with a like set that isn't smaller can stand here."""
+        return (100 + self.percent) * (size - position) >= 2 * self.percent * size
+
     def neighbours(self, lists: DataFrame, deal: int) -> DataFrame:
         """Pairs of sets that stand close together in a list."""
         part = F.pmod(F.xxhash64("node", F.lit(deal)), F.ceil(F.col("sharing") / DEAL))
@@ -196,7 +205,10 @@ class _Joiner:
         rest = grouped.join(main, "member").where("group <> main").select(*[F.col(c).alias(f"other_{c}" if c != "member" else c) for c in grouped.columns])
         fits = self.possible(F.col("size"), F.col("position"), F.col("other_size"), F.col("other_position"))
         fits = fits & self.close(F.col("sketch"), F.col("other_sketch"), 4, F.col("size") + F.col("other_size"))
-        pairs = grouped.join(rest, "member").where(F.col("group") != F.col("other_group")).where(fits)
+        front, other_front = self.in_front(F.col("size"), F.col("position")), self.in_front(F.col("other_size"), F.col("other_position"))
+        larger = grouped.join(rest.where(other_front), "member").where("size >= other_size")
+        smaller = grouped.where(front).join(rest, "member").where("size < other_size")
+        pairs = larger.unionByName(smaller).where(F.col("group") != F.col("other_group")).where(fits)
         return self.near(pairs.select("node", F.col("other_node").alias("other")))
 
     def near(self, found: DataFrame) -> DataFrame:

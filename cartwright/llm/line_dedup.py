@@ -117,7 +117,7 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def drop_repeated_lines(
-    docs: DataFrame, least_characters: int = LEAST_CHARACTERS, least_documents: int = LEAST_DOCUMENTS, batches: int = 4
+    docs: DataFrame, least_characters: int = LEAST_CHARACTERS, least_documents: int = LEAST_DOCUMENTS, batches: int = 6
 ) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) without the lines that many documents share.
 
@@ -147,7 +147,11 @@ def drop_repeated_lines(
             batch = batch.where(F.col("place") <= upper)
         if lower is not None:
             batch = batch.where(F.col("place") > lower)
-        keepers.append(runs.add(runs.unseen(batch.groupBy(*KEY).agg(F.max("place").alias("place")))))
+        batch = batch.groupBy(*KEY).agg(F.max("place").alias("place"))
+        if keepers:
+            # Stored first, or Spark would join every copy of a line with the runs and reduce them afterwards.
+            batch = staged(batch, "line-batch")
+        keepers.append(runs.add(runs.unseen(batch)))
     kept = keepers[0]
     for more in keepers[1:]:
         kept = kept.unionByName(more)

@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 
 from cartwright.llm.staging import staged
 
+#: No part is read a second time in another way, and a tag that isn't closed ends at the next one, so odd
+#: markup takes no longer than other text. After an unclosed quote a tag ends at the first ">".
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^>"']|"[^"]*"|'[^']*')*/>"""
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""",
+    r"""<!--.*?(?:-->|\Z)|<svg\b(?:[^<>"'/]++|/(?!>)|"[^"]*+"|'[^']*+')*+/>"""
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*+(?:>|\Z)"
+    r"""|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+')*+>|[^<>]*+>)""",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -41,12 +43,13 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold no article text.
 _ASIDE = set("nav footer aside form button select dialog menu head".split())
-#: Names in class, id or role that say the same.
+#: Names in class, id or role that say the same, alone or with a word for the kind of box, as in comment-list.
 _ASIDE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+_BOXES = set("area banner bar block bottom box button buttons container form group icon icons inner item items left links list panel right row section slot thread top unit wrap wrapper".split())
 _MAIN = {"article", "main"}
 _PAGE = {"html", "body"}
 
@@ -56,7 +59,7 @@ LEAST_TOKENS = 3
 
 
 class Token(NamedTuple):
-    """A tag (without text) or a block of text, with its place in the page."""
+    """A tag (without text) or a block of text, with its place in the page and the tag around it."""
 
     place: str
     text: str | None
@@ -69,6 +72,16 @@ class Token(NamedTuple):
         """A hash whose last two bits hold the number of words, 3 for more and 0 for a tag."""
         return _hash(f"{self.place}\n{self.text or ''}") & ~3 | (min(3, self.text.count(" ") + 1) if self.text else 0)
 
+    def around(self) -> int:
+        """Key of the tag around a block of an article's text; 0 for all others."""
+        return _hash(f"<{self.place}\n") & ~3 if self.text and self.main else 0
+
+
+def _is_aside(name: str) -> bool:
+    """Whether a lower-case name says that its element holds no article text."""
+    parts = set(re.split("[-_]+", name)) - {""}
+    return name in _ASIDE_NAMES or (not parts.isdisjoint(_ASIDE_NAMES) and parts <= _ASIDE_NAMES | _BOXES)
+
 
 def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
@@ -76,7 +89,7 @@ def _hash(text: str) -> int:
 
 def tokens(page: str) -> list[Token]:
     """Tags and text blocks in page order; every element that opens also closes."""
-    found, pieces, at = [], [], 0
+    found, pieces, at, depths = [], [], 0, Counter()
     opened: list[tuple[str, str, bool, int, int]] = [("", "", False, 0, 0)]
 
     def close_block() -> None:
@@ -87,7 +100,8 @@ def tokens(page: str) -> list[Token]:
 
     def close_elements(depth: int) -> None:
         while len(opened) > depth:
-            _, place, *within = opened.pop()
+            name, place, *within = opened.pop()
+            depths[name] -= 1
             found.append(Token(f">{place}", None, *within))
 
     for token in _TOKEN.finditer(page):
@@ -101,23 +115,24 @@ def tokens(page: str) -> list[Token]:
         if name not in _INLINE:
             close_block()
         if token[2]:
-            depth = next((i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name), 0)
-            if depth and (name not in _INLINE or depth == len(opened) - 1):
-                close_elements(depth)
-        elif name not in _VOID and name not in _INLINE and not token[4].endswith("/"):
+            if depths[name]:
+                close_elements(next(i for i in range(len(opened) - 1, 0, -1) if opened[i][0] == name))
+        elif name not in _VOID and name not in _INLINE and not token[4].endswith("/>"):
             last = opened[-1][0]
             if last == "p" or last == name == "li":
                 close_elements(len(opened) - 1)
             names = " ".join("".join(m) for m in _NAMES.findall(token[4])).lower().split() if token[4] else []
             _, place, main, aside, forms = opened[-1]
-            named = name not in _PAGE and not _ASIDE_NAMES.isdisjoint(names)
+            named = name not in _PAGE and any(map(_is_aside, names))
             aside += name in _ASIDE or (name == "header" and not main) or named
-            # Numbers in names often differ from page to page.
-            place = f"{place}/{'.'.join([name, *re.findall('[a-z]+', ' '.join(names))])}"
+            # Numbers in names often differ from page to page. A place is a hash, so deep pages have short ones too.
+            place = f"{_hash('.'.join([place, name, *re.findall('[a-z]+', ' '.join(names))])):x}"
+            depths[name] += 1
             opened.append((name, place, main or name in _MAIN or "main" in names, aside, forms + (name == "form")))
             found.append(Token(f"<{opened[-1][1]}", None, *opened[-1][2:]))
     tail = page[at:]
-    pieces.append(tail[: tail.rfind("<")] if re.search(r"<[a-zA-Z/!][^>]*\Z", tail) else tail)
+    cut = tail.rfind("<")
+    pieces.append(tail[:cut] if cut >= 0 and re.match(r"<[a-zA-Z/][^>]*+\Z", tail[cut:]) else tail)
     close_block()
     close_elements(1)
     return found
@@ -165,23 +180,24 @@ def misplaced(keys: list[int], classes: list[tuple[int, list[int]]]) -> set[int]
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        contents, keys = [], []
+        contents, keys, around = [], [], []
         for page in batch["html"].to_pylist():
             found = tokens(page)
             contents.append(_hash("\n".join(t.text for t in article(found))))
             keys.append([t.key() for t in found])
-        columns = [batch["host"], pa.array(contents, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays(columns, ["host", "content", "keys"])
+            around.append([t.around() for t in found])
+        columns = [batch["host"], pa.array(contents, pa.int64()), *[pa.array(c, pa.list_(pa.int64())) for c in (keys, around)]]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "content", "keys", "around"])
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for host, content, keys in zip(*(batch[c].to_pylist() for c in ("host", "content", "keys"))):
+        for host, content, keys, around in zip(*(batch[c].to_pylist() for c in ("host", "content", "keys", "around"))):
             first = {key: i for i, key in reversed(list(enumerate(keys)))}
-            rows += [(host, content, key, n, first[key]) for key, n in Counter(keys).items()]
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, (pa.string(), *[pa.int64()] * 4))]
-        yield pa.RecordBatch.from_arrays(columns, ["host", "content", "key", "n", "first"])
+            rows += [(host, content, key, n, first[key], around[first[key]]) for key, n in Counter(keys).items()]
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, (pa.string(), *[pa.int64()] * 5))]
+        yield pa.RecordBatch.from_arrays(columns, ["host", "content", "key", "n", "first", "around"])
 
 
 def _misplaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,16 +220,24 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _templates(pages: DataFrame, least_pages: int) -> DataFrame:
-    """The text tokens (template) of each host's template, from ``pages`` (host, content, keys)."""
-    found = pages.mapInArrow(_occurrences, "host string, content long, key long, n long, first long")
+    """The text tokens (template) of each host's template, from ``pages`` (host, content, keys, around).
+
+    Within an article, text counts only if the tag around it occurs along with it. So a heading that
+    many articles share stays, as its tag also holds other headings.
+    """
+    found = pages.mapInArrow(_occurrences, "host string, content long, key long, n long, first long, around long")
     found = found.groupBy("host", "key").agg(
-        F.bit_xor(F.xxhash64("content", "n")).alias("occurrences"), F.count(F.lit(1)).alias("pages"), F.sum("first").alias("first")
+        F.bit_xor(F.xxhash64("content", "n")).alias("occurrences"),
+        F.count(F.lit(1)).alias("pages"),
+        F.sum("first").alias("first"),
+        F.min("around").alias("around"),
     )
     hosts = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
     found = found.where(F.col("pages") >= least_pages).join(hosts, "host").where(2 * F.col("pages") >= F.col("all_pages"))
     # Tokens in the same order on every page are in that order by the sum of their first places, too.
-    members = F.transform(F.sort_array(F.collect_list(F.struct("first", "key"))), lambda m: m["key"])
-    classes = staged(found.groupBy("host", "occurrences").agg(members.alias("members")), "page-classes")
+    ordered = F.sort_array(F.collect_list(F.struct("first", "key", "around")))
+    members, around = (ordered.getField(name) for name in ("key", "around"))
+    classes = staged(found.groupBy("host", "occurrences").agg(members.alias("members"), around.alias("around")), "page-classes")
     several = classes.where(F.size("members") > 1).groupBy("host").agg(F.collect_list(F.struct("occurrences", "members")).alias("classes"))
     bad = pages.join(several, "host").select("host", "keys", "classes").mapInArrow(_misplaced, "host string, occurrences long")
     bad = staged(bad.distinct().withColumn("broken", F.lit(True)), "page-broken-classes")
@@ -221,7 +245,9 @@ def _templates(pages: DataFrame, least_pages: int) -> DataFrame:
     total = F.aggregate("members", F.lit(0).cast("long"), lambda sum_, key: sum_ + F.greatest(F.lit(1), key.bitwiseAND(F.lit(3))))
     size = F.when(F.col("broken"), words).otherwise(F.col("size"))
     fixed = classes.withColumn("size", total).join(bad, ["host", "occurrences"], "left")
-    fixed = fixed.select("host", "size", "broken", F.explode("members").alias("key")).where((words > 0) & (size >= LEAST_TOKENS))
+    fixed = fixed.select("host", "size", "broken", "members", F.explode(F.arrays_zip("members", "around")).alias("token"))
+    fixed = fixed.select("*", F.col("token.members").alias("key"), "token.around").where((words > 0) & (size >= LEAST_TOKENS))
+    fixed = fixed.where("around = 0 OR array_contains(members, around)")
     return fixed.groupBy("host").agg(F.collect_list("key").alias("template"))
 
 
@@ -237,8 +263,9 @@ def extract_main_text(pages: DataFrame, least_pages: int = 3) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    keys = pages.select("host", "html").mapInArrow(_keys, "host string, content long, keys array<long>")
-    keys = staged(keys.groupBy("host", "content").agg(F.min("keys").alias("keys")), "page-tokens")
+    keys = pages.select("host", "html").mapInArrow(_keys, "host string, content long, keys array<long>, around array<long>")
+    keys = keys.groupBy("host", "content").agg(F.min(F.struct("keys", "around")).alias("tokens"))
+    keys = staged(keys.select("host", "content", "tokens.*"), "page-tokens")
     templates = staged(_templates(keys, least_pages), "page-templates")
     return pages.join(templates, "host", "left").select("page_id", "url", "html", "template").mapInArrow(
         _texts, "page_id long, url string, text string"

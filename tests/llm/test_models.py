@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from cartwright.llm.labelled import scored
-from cartwright.llm.main_text import extract_main_text
+from cartwright.llm.main_text import extract_main_text, tokens
 from cartwright.llm.quality import QualityModel
 from cartwright.llm.toxicity import learn
 
@@ -65,3 +67,20 @@ def test_main_text(spark):
     assert (got[2], got[3], got[4]) == ("", "", "cut")
     assert [got[10 + i] for i in range(4)] == [f"text {i}" for i in range(4)]
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+@pytest.mark.parametrize("part", ["a<b", "a<b ", '<b "', "<!", "<div>", "<p title='x>", "<svg ", '<i "\'', "</p>", "<p class=\"", "<script", "&lt;<"])
+def test_odd_markup_takes_no_longer_than_text(part):
+    """A megabyte of one broken piece, made up for the test."""
+    start = time.process_time()
+    tokens(part * (1_000_000 // len(part)))
+    assert time.process_time() - start < 20
+
+
+def test_boxes_inside_articles(spark):
+    boxes = "".join(f'<div class="{name}"><p>drop {name}</p></div>' for name in ("comment-list", "share-buttons", "cookie-banner", "ad-slot", "CommentList comment_item"))
+    page = '<article class="no-sidebar"><p title="x>First {0}</p><h2>What readers should know</h2><p class="ad-free-text">Own {0}</p>' + boxes + "<h2>Number {0}</h2></article>"
+    page += "<div class='promo-x'><p>Outside</p></div>"
+    rows = [(i, f"http://c.example/{i}", page.format(i)) for i in range(6)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: f"First {i}\nWhat readers should know\nOwn {i}\nNumber {i}" for i in range(6)}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -12,7 +13,7 @@ import pytest
 
 from cartwright.llm.fingerprint import edited, fingerprints
 from cartwright.llm.jaccard_join import jaccard_components
-from cartwright.llm.line_dedup import drop_repeated_lines
+from cartwright.llm.line_dedup import SortedRuns, drop_repeated_lines
 from cartwright.llm.packing import pack, plan
 from cartwright.llm.passage_dedup import drop_repeated_passages
 from cartwright.llm.tokens import token_pieces
@@ -140,3 +141,31 @@ def test_a_plan_places_every_piece_once():
         for n, times in pattern.content:
             placed[n] += times * pattern.copies
     assert placed == histogram
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_texts_with_a_common_part(spark, percent):
+    """Made-up documents share 60 words and have 4 to 24 of their own, so many are alike but just not enough."""
+    draw = random.Random(percent)
+    common = [f"c{i}" for i in range(60)]
+    rows = [(i, " ".join(common + [f"w{draw.randrange(10**6)}" for _ in range(draw.randrange(4, 25))])) for i in range(150)]
+    sets = [{tuple(words[k : k + 4]) for k in range(len(words) - 3)} for words in (text.split() for _, text in rows)]
+    own = list(range(len(rows)))
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            if own[i] != own[j] and 100 * len(one & other) >= percent * len(one | other):
+                low, high = sorted((own[i], own[j]))
+                own = [low if o == high else o for o in own]
+    assert 1 < len(set(own)) < len(own)
+    got = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 4, percent)
+    assert sorted((r.doc_id, r.component_id) for r in got.collect()) == list(enumerate(own))
+
+
+def test_later_batches_read_merged_runs(spark):
+    runs = SortedRuns(fan_out=2)
+    keys = lambda *values: spark.createDataFrame([(v, -v) for v in values], "key_a long, key_b long")
+    for values in ((1, 2), (3,)):
+        runs.add(runs.unseen(keys(*values)))
+    assert [len(level) for level in runs.levels] == [0, 1]
+    assert runs.runs()[0].count() == 3
+    assert [r.key_a for r in runs.unseen(keys(2, 3, 4)).collect()] == [4]
