@@ -29,7 +29,8 @@ def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "number")).alias("first")
     kept = rows.select("number", "row.doc_id").join(groups, "number").groupBy("group").agg(first)
     kept = staged(kept.select("first.number"), "kept-documents")
-    return rows.join(kept, "number", "left_semi").select("row.*")
+    # Rows are dealt out by number at every size, so the plan does not turn when the numbers outgrow a broadcast.
+    return rows.join(kept.hint("merge"), "number", "left_semi").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
