@@ -265,8 +265,16 @@ FROM grocery_orders GROUP BY user_id
 
 
 def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct (region, country, order_date) of the linked clean orders."""
-    return join_dimension_chain(spark, root).select("region", "country", "order_date").distinct()
+    """Distinct (region, country, order_date) of the linked clean orders.
+
+    Orders are reduced to one row per customer and date before the join, so a customer with a large
+    share of them brings a row per day at most.
+    """
+    src = SalesSource.load(spark, root)
+    days = sops.clean_orders(src.orders).select("customer_key", "order_date").distinct()
+    geo = sops.customer_geography(sops.dim_customer(src.customers), sops.dim_country(src.nations), sops.dim_region(src.regions))
+    places = geo.select("customer_key", "region", "country").distinct()
+    return days.join(places, "customer_key").select("region", "country", "order_date").distinct()
 
 
 DISTINCT_ROWS_SQL = f"SELECT DISTINCT region, country, order_date FROM ({LINKED_ORDERS_SQL}) j"

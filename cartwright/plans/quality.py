@@ -10,6 +10,7 @@ from cartwright.operators import baskets as bops
 from cartwright.operators import quality as q
 from cartwright.operators import sales as sops
 from cartwright.operators.quality import NON_NEGATIVE, NOT_NULL, UNIQUE, Check
+from cartwright.operators.staging import stage
 from cartwright.plans import baskets as b
 from cartwright.plans.sales import CLEAN_ORDERS_SQL
 from cartwright.sources.tables import BasketSource, SalesSource, read_table
@@ -77,17 +78,20 @@ ACCEPTED_EVAL_SETS = ("prior", "train", "test")
 
 
 def basket_models(src: BasketSource) -> dict[str, DataFrame]:
-    """The six basket feature models, computed from the source tables."""
+    """The six basket feature models, computed from the source tables.
+
+    Whatever several models or checks read is staged, so it is computed once.
+    """
     lines = bops.order_products(src.prior, src.train)
-    opp = bops.order_products_prior(src.orders, lines)
-    stats = bops.user_product_stats(opp)
+    opp = stage(bops.order_products_prior(src.orders, lines))
+    stats = stage(bops.user_product_stats(opp))
     return {
         "order_products": lines,
         "order_products_prior": opp,
-        "user_features_1": bops.user_features_1(src.orders),
-        "user_features_2": bops.user_features_2(opp, stats),
+        "user_features_1": stage(bops.user_features_1(src.orders)),
+        "user_features_2": stage(bops.user_features_2(opp, stats)),
         "up_features": bops.up_features(opp, stats),
-        "prd_features": bops.prd_features(opp, stats),
+        "prd_features": stage(bops.prd_features(opp, stats)),
     }
 
 

@@ -8,6 +8,7 @@ import io
 import pytest
 
 from cartwright.plans import basket_analytics, baskets, primitives, quality, sales, sales_analytics
+from cartwright.sources.tables import BasketSource
 
 QUERIES = [
     baskets.order_products_prior,
@@ -89,3 +90,19 @@ def test_hot_key_rows_meet_a_broadcast(spark):
     text = plan_text(joined)
     assert "Union" in text and "BroadcastHashJoin" in text
     assert joined.count() == 5000
+
+
+def test_sorted_rows_come_in_order(spark, scratch):
+    """NULLs first, then ascending by user, order number and order id; shuffled rows make a missing sort show."""
+    keys = [(u, n, o) for u in (None, 2, 10) for n in (None, 1, 3) for o in (None, 5, 40)]
+    rows = [(o, u, n) for u, n, o in sorted(keys, key=lambda k: hash(str(k)))]
+    spark.createDataFrame(rows, "order_id long, user_id long, order_number int").repartition(4).write.parquet(f"{scratch}/grocery_orders.parquet")
+    got = [(r.user_id, r.order_number, r.order_id) for r in primitives.sort_rows(spark, scratch).collect()]
+    assert got == keys
+
+
+def test_each_checked_model_is_computed_once(spark, sf0001):
+    """Models that several checks read come from staged rows, so no check starts at the source tables again."""
+    models = quality.basket_models(BasketSource.load(spark, sf0001))
+    for name in ("order_products_prior", "user_features_1", "user_features_2", "prd_features"):
+        assert models[name].inputFiles() == [], name
