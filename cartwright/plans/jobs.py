@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwright.operators import baskets as bops
-from cartwright.operators import history
+from cartwright.operators import daily_totals, history
 from cartwright.operators import quality as q
 from cartwright.operators import sales as sops
 from cartwright.operators import sales_analytics as sa
@@ -173,6 +173,24 @@ def customer_history(spark: SparkSession, location: str) -> DataFrame:
     return history.versions(log, "customer_key")
 
 
+def apply_order_changes(removed: DataFrame, added: DataFrame, sales: SalesSource, batch: int, location: str) -> None:
+    """Bring the daily totals stored at ``location`` up to date with one numbered batch of order changes.
+
+    ``removed`` holds the raw orders that no longer count, ``added`` those that count from now on; a corrected order
+    is in both, as it was and as it is. The customers, nations and regions of ``sales`` say where an order belongs.
+    Applying a batch again replaces what it changed before, so a rerun changes nothing.
+    """
+    dimensions = sops.dim_customer(sales.customers), sops.dim_country(sales.nations), sops.dim_region(sales.regions)
+    changes = daily_totals.daily_changes(sops.clean_orders(removed), sops.clean_orders(added), *dimensions)
+    changes.write.mode("overwrite").parquet(f"{location.rstrip('/')}/batch={batch}")
+
+
+def stored_daily_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Sales per region, country and order date after all batches stored at ``location``."""
+    columns = "region string, country string, order_date date, sales decimal(38,2), orders long, batch long"
+    return daily_totals.daily_totals(read_if_present(spark, location, columns))
+
+
 def basket_features_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the basket feature tables in the session warehouse and report their 28 checks."""
     return build_basket_features(spark, BasketSource.load(spark, root), f"{warehouse_root(spark)}/{BASKET_SILVER}.db")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.operators import approx
+from cartwright.operators import approx, durations
 from cartwright.operators import sales as sops
 from cartwright.operators import sales_analytics as ops
 from cartwright.plans.sales import CLEAN_ORDERS_SQL, LINKED_ORDERS_SQL, us_date_sql
@@ -70,6 +70,16 @@ def item_type_margins(spark: SparkSession, root: str) -> DataFrame:
     return ops.item_type_margins(SalesSource.load(spark, root).records)
 
 
+def shipments_in_transit(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments still open per country and day, to see backlogs build up and clear."""
+    return durations.shipments_in_transit(SalesSource.load(spark, root).records)
+
+
+def customer_return_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Share of customers who haven't ordered again after each number of days."""
+    return durations.customer_return_curve(sops.clean_orders(SalesSource.load(spark, root).orders))
+
+
 def customer_repeat_interval(spark: SparkSession, root: str) -> DataFrame:
     """Median and mean days between a customer's consecutive order dates."""
     return ops.customer_repeat_interval(sops.clean_orders(SalesSource.load(spark, root).orders))
@@ -265,3 +275,31 @@ SELECT s.market_segment, CAST(date_trunc('month', f.first_date) AS DATE) AS firs
 FROM f JOIN s ON f.customer_key = s.customer_key
 GROUP BY 1, 2
 """
+
+SHIPMENTS_IN_TRANSIT_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT order_id, country, {us_date_sql("order_date")} AS od, {us_date_sql("ship_date")} AS sd FROM sales_records_csv
+)
+SELECT country, CAST(day AS DATE) AS day, count(*) AS open_shipments
+FROM (SELECT country, unnest(range(od, sd, INTERVAL 1 DAY)) AS day FROM s WHERE sd > od) d
+GROUP BY 1, 2
+"""
+
+CUSTOMER_RETURN_CURVE_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT customer_key, order_date FROM ({CLEAN_ORDERS_SQL}) c
+  WHERE order_date IS NOT NULL AND customer_key IS NOT NULL
+), n AS (
+  SELECT customer_key, order_date, lead(order_date) OVER w AS next_date, row_number() OVER w AS number
+  FROM d WINDOW w AS (PARTITION BY customer_key ORDER BY order_date)
+), s AS (
+  SELECT next_date IS NOT NULL AS back, date_diff('day', order_date, coalesce(next_date, (SELECT max(order_date) FROM d))) AS days
+  FROM n WHERE number = 1
+), r AS (
+  SELECT b.days, (SELECT count(*) FROM s WHERE s.days >= b.days) AS at_risk, b.returned
+  FROM (SELECT days, count(*) AS returned FROM s WHERE back GROUP BY days) b
+)
+SELECT CAST(days AS INTEGER) AS days, at_risk, returned,
+       product(1 - returned / CAST(at_risk AS DOUBLE)) OVER (ORDER BY days) AS share_not_returned
+FROM r
+"""

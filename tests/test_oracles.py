@@ -61,6 +61,8 @@ CASES = [
     (ba.product_lifecycle, ba.PRODUCT_LIFECYCLE_SQL),
     (ba.department_basket_share, ba.DEPARTMENT_BASKET_SHARE_SQL),
     (sa.customer_repeat_interval, sa.CUSTOMER_REPEAT_INTERVAL_SQL),
+    (sa.shipments_in_transit, sa.SHIPMENTS_IN_TRANSIT_SQL),
+    (sa.customer_return_curve, sa.CUSTOMER_RETURN_CURVE_SQL),
     (sa.segment_repeat_cohorts, sa.SEGMENT_REPEAT_COHORTS_SQL),
     (mining.aisle_pair_affinity, mining.AISLE_PAIR_AFFINITY_SQL),
     (mining.department_pair_affinity, mining.DEPARTMENT_PAIR_AFFINITY_SQL),
