@@ -1,12 +1,15 @@
 """Quality of whole texts, learned from labels that hold for a document as a whole.
 
-A text is a bag of passages. Each passage is described by how it is written (case, digits, kinds of
-punctuation, word and line lengths, repetition) and encoded by a small layer. A gated attention
-layer learns which passages matter, and the weighted mean of their codes gives the score.
+A text is a bag of passages. Each passage is described by its words, which have learned vectors, and
+by how it is written (case, digits, kinds of punctuation, word and line lengths, repetition). A small
+layer encodes both. A gated attention layer learns which passages matter, and the weighted mean of
+their codes gives the score.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -15,6 +18,8 @@ from cartwright.llm.textbytes import TextChunk, chunks, ngrams
 
 PASSAGE = 64
 CODE, GATE = 16, 8
+#: Words are dealt to this many learned vectors by their hashes, so that every word has one.
+WORD_VECTORS = 4096
 
 _KINDS = [
     [b for b in range(256) if chr(b).isascii() and chr(b).isupper()],
@@ -33,10 +38,22 @@ for _number, _members in enumerate(_KINDS):
 FEATURES = len(_KINDS) + 6
 
 
-def passages(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
-    """Features of all passages of at most ``PASSAGE`` words, and the text each belongs to.
+class Passages(NamedTuple):
+    """Passages in a row: their features, their numbers of words and, word by word, the vectors of these."""
+
+    features: np.ndarray
+    words: np.ndarray
+    vectors: np.ndarray
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Each passage's value for every word of it, divided so that long passages weigh little more than short ones."""
+        return np.repeat(values / np.sqrt(np.maximum(1, self.words)).astype(values.dtype), self.words)
+
 
-    A text without words has one passage whose features are all 0.
+def passages(chunk: TextChunk) -> tuple[Passages, np.ndarray]:
+    """All passages of at most ``PASSAGE`` words, and the text each belongs to.
+
+    A text without words has one passage without words whose features are all 0.
     """
     starts, ends, first = chunk.words()
     counts = np.maximum(1, -(-np.diff(first) // PASSAGE))
@@ -46,8 +63,10 @@ def passages(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
     words = end - begin
     filled = np.flatnonzero(words)
     features = np.zeros((len(text), FEATURES), np.float32)
+    hashes = chunk.hashes(starts, ends)
+    found = Passages(features, words, (hashes % np.uint64(WORD_VECTORS)).astype(np.int32))
     if not len(filled):
-        return features, text
+        return found, text
     # From the passage's first byte up to the next passage, so the line feeds between words count.
     at, owner = starts[begin[filled]], np.full(len(chunk.data), -1)
     owner[at] = np.diff(np.concatenate(([-1], filled)))
@@ -59,7 +78,6 @@ def passages(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
     letters = (sizes[end] - sizes[begin])[filled]
     features[filled, : len(_KINDS)] = np.sqrt(kinds[filled] / letters[:, None])
 
-    hashes = chunk.hashes(starts, ends)
     grams, from_gram = ngrams(hashes, first, 3)
     of = np.repeat(np.arange(len(chunk), dtype=np.uint64), np.diff(from_gram))
     fresh = np.zeros(len(grams), bool)
@@ -74,7 +92,7 @@ def passages(chunk: TextChunk) -> tuple[np.ndarray, np.ndarray]:
     whole = np.bincount(text, repeated, len(chunk)) / np.maximum(1, np.diff(first))
     features[filled, -2] = whole[text[filled]]
     features[filled, -1] = 1
-    return features, text
+    return found, text
 
 
 class QualityModel:
@@ -84,19 +102,25 @@ class QualityModel:
         rng = np.random.default_rng(seed)
         draw = lambda *shape: (rng.normal(size=shape) / np.sqrt(shape[0])).astype(np.float32)
         self.rng, self.mean, self.spread = rng, np.zeros(FEATURES, np.float32), np.ones(FEATURES, np.float32)
-        self.w = {"code": draw(FEATURES, CODE), "code_at": np.zeros(CODE, np.float32), "look": draw(CODE, GATE), "gate": draw(CODE, GATE), "heed": draw(GATE), "out": draw(CODE), "bias": np.zeros(1, np.float32)}
+        self.w = {"code": draw(FEATURES, CODE), "code_at": np.zeros(CODE, np.float32), "word": np.zeros((CODE, WORD_VECTORS), np.float32), "look": draw(CODE, GATE), "gate": draw(CODE, GATE), "heed": draw(GATE), "out": draw(CODE), "bias": np.zeros(1, np.float32)}
 
-    def forward(self, x: np.ndarray, begin: np.ndarray, text: np.ndarray) -> tuple:
+    def forward(self, x: Passages, begin: np.ndarray, text: np.ndarray) -> tuple:
         """Scores of texts whose passages ``x`` stand in a row, those of one text from ``begin`` on."""
         w = self.w
-        code = np.tanh(x @ w["code"] + w["code_at"])
+        code = ((x.features - self.mean) / self.spread) @ w["code"] + w["code_at"]
+        filled = np.flatnonzero(x.words)
+        if len(filled):
+            first = (np.cumsum(x.words) - x.words)[filled]
+            sums = np.stack([np.add.reduceat(vectors[x.vectors], first) for vectors in w["word"]], axis=1)
+            code[filled] += sums / np.sqrt(x.words[filled, None]).astype(sums.dtype)
+        code = np.tanh(code)
         look, gate = np.tanh(code @ w["look"]), sigmoid(code @ w["gate"])
         heed = np.exp(np.clip((look * gate) @ w["heed"], -30, 30))
         heed = heed / np.add.reduceat(heed, begin)[text]
         pooled = np.add.reduceat(heed[:, None] * code, begin)
         return sigmoid(pooled @ w["out"] + w["bias"][0]), pooled, heed, look, gate, code
 
-    def gradients(self, x: np.ndarray, begin: np.ndarray, text: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
+    def gradients(self, x: Passages, begin: np.ndarray, text: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean log loss."""
         w = self.w
         score, pooled, heed, look, gate, code = self.forward(x, begin, text)
@@ -107,9 +131,10 @@ class QualityModel:
         d_look = d_heed[:, None] * w["heed"] * gate * (1 - look**2)
         d_gate = d_heed[:, None] * w["heed"] * look * gate * (1 - gate)
         d_code = (heed[:, None] * d_pooled + d_look @ w["look"].T + d_gate @ w["gate"].T) * (1 - code**2)
+        d_word = np.stack([np.bincount(x.vectors, x.spread(d), WORD_VECTORS) for d in d_code.T])
         return {
-            "out": pooled.T @ off, "bias": off.sum(keepdims=True), "heed": (look * gate).T @ d_heed,
-            "look": code.T @ d_look, "gate": code.T @ d_gate, "code": x.T @ d_code, "code_at": d_code.sum(axis=0),
+            "word": d_word.astype(w["word"].dtype), "out": pooled.T @ off, "bias": off.sum(keepdims=True), "heed": (look * gate).T @ d_heed,
+            "look": code.T @ d_look, "gate": code.T @ d_gate, "code": ((x.features - self.mean) / self.spread).T @ d_code, "code_at": d_code.sum(axis=0),
         }
 
     def fit(self, texts: pa.Array, labels: np.ndarray, passes: int = 40, batch: int = 64) -> "QualityModel":
@@ -117,9 +142,9 @@ class QualityModel:
         if not len(texts):
             return self
         parts, owners = zip(*((part[0], row + part[1]) for row, chunk in chunks(texts) for part in [passages(chunk)]))
-        x, owner = np.concatenate(parts), np.concatenate(owners)
-        self.mean, self.spread = x.mean(axis=0), x.std(axis=0) + np.float32(0.01)
-        x = (x - self.mean) / self.spread
+        x, owner = Passages(*map(np.concatenate, zip(*parts))), np.concatenate(owners)
+        self.mean, self.spread = x.features.mean(axis=0), x.features.std(axis=0) + np.float32(0.01)
+        from_word = np.concatenate(([0], np.cumsum(x.words)))
         from_row = np.searchsorted(owner, np.arange(len(labels) + 1))
         adam, order = Adam(self.w, 0.01, 1e-5), np.arange(len(labels))
         for turn in range(passes):
@@ -130,12 +155,13 @@ class QualityModel:
                 sizes = from_row[part + 1] - from_row[part]
                 begin = np.cumsum(sizes) - sizes
                 rows = np.repeat(from_row[part] - begin, sizes) + np.arange(sizes.sum())
-                adam.step(self.gradients(x[rows], begin, np.repeat(np.arange(len(part)), sizes), labels[part]))
+                vectors = np.concatenate([x.vectors[from_word[from_row[p]] : from_word[from_row[p + 1]]] for p in part])
+                adam.step(self.gradients(Passages(x.features[rows], x.words[rows], vectors), begin, np.repeat(np.arange(len(part)), sizes), labels[part]))
         return self
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         out = [np.zeros(0)]
         for _, chunk in chunks(texts):
             x, text = passages(chunk)
-            out.append(self.forward((x - self.mean) / self.spread, np.searchsorted(text, np.arange(len(chunk))), text)[0])
+            out.append(self.forward(x, np.searchsorted(text, np.arange(len(chunk))), text)[0])
         return np.concatenate(out)

@@ -10,7 +10,8 @@ import pytest
 
 from cartwright.llm.labelled import scored
 from cartwright.llm.main_text import extract_main_text, tokens
-from cartwright.llm.quality import QualityModel
+from cartwright.llm.quality import QualityModel, passages
+from cartwright.llm.textbytes import chunks
 from cartwright.llm.toxicity import learn
 
 
@@ -51,6 +52,46 @@ def test_held_out_accuracy(spark, model, mark):
     assert len(model(spark, pa.array([], pa.string()), np.zeros(0, np.float32))(texts)) == 300
 
 
+def test_quality_reads_words():
+    """Made-up texts whose labels differ in one word of twenty, which looks like all others."""
+    def texts(seed: int) -> tuple[pa.Array, np.ndarray]:
+        draw = np.random.default_rng(seed)
+        words = np.array([a + b + c for a in "tklmr" for b in "aeiou" for c in "nrsdg"])
+        plain, good, bad = words[:105], words[105:115], words[115:]
+        labels = np.arange(600) % 2
+        rows = [draw.permutation(np.concatenate((draw.choice(plain, n * 19), draw.choice(good if y else bad, n)))) for y, n in zip(labels, draw.integers(1, 12, 600))]
+        return pa.array([" ".join(r) for r in rows]), labels.astype(np.float32)
+
+    model = QualityModel().fit(*texts(1))
+    unseen, labels = texts(2)
+    assert ((model(unseen) >= 0.5) == labels).mean() >= 0.9
+
+
+def test_quality_gradients():
+    """Every weight's gradient against the change of the loss."""
+    texts = pa.array(["One two, three! " * 30, "", "four FIVE six", "seven " * 100, "1 2 3\n4"])
+    (_, chunk), = chunks(texts)
+    x, text = passages(chunk)
+    begin, labels = np.searchsorted(text, np.arange(5)), np.array([1, 0, 1, 0, 1.0])
+    model, draw = QualityModel(), np.random.default_rng(3)
+    model.w = {k: draw.normal(size=v.shape) * 0.3 for k, v in model.w.items()}
+
+    def loss() -> float:
+        score = model.forward(x, begin, text)[0]
+        return -np.mean(labels * np.log(score) + (1 - labels) * np.log(1 - score))
+
+    for name, gradient in model.gradients(x, begin, text, labels).items():
+        weights = model.w[name]
+        for place in [np.unravel_index(np.abs(gradient).argmax(), gradient.shape), (0,) * gradient.ndim]:
+            old, step = weights[place], 1e-5
+            weights[place] = old + step
+            above = loss()
+            weights[place] = old - step
+            below = loss()
+            weights[place] = old
+            assert abs((above - below) / (2 * step) - gradient[place]) < 1e-6, (name, place)
+
+
 PAGE = (
     "<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t='</p>';</script></head><body><header>Site</header>"
     "<nav><ul><li><a href='/x'>Menu</a></ul></nav><div class=\"ad wide\">Buy</div>{}<footer>&copy; us</footer></body></html>"
