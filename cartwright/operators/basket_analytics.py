@@ -364,3 +364,14 @@ def sample_users(opp: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFr
     """
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("user_id")), F.lit(1 << 30))
     return opp.where(bucket < F.lit(int(fraction * (1 << 30))))
+
+
+def reordered_mismatch_lines(prior_lines: DataFrame) -> DataFrame:
+    """Prior lines whose reorder flag is missing or contradicts the user's earlier orders.
+
+    A line is a reorder if the user has the product in an order with a lower order_number.
+    """
+    first = F.min("order_number").over(Window.partitionBy("user_id", "product_id"))
+    expected = F.when(F.col("order_number") > first, 1).otherwise(0)
+    lines = prior_lines.select("order_id", "user_id", "product_id", "order_number", "reordered", expected.alias("expected"))
+    return lines.where(~F.col("reordered").eqNullSafe(F.col("expected")))

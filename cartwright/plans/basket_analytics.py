@@ -58,6 +58,12 @@ def user_order_gap_profile(spark: SparkSession, root: str) -> DataFrame:
     return ops.user_order_gap_profile(BasketSource.load(spark, root).orders)
 
 
+def reordered_mismatch_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Prior lines whose reorder flag contradicts the purchase history, since reorder rates and labels rely on it."""
+    src = BasketSource.load(spark, root)
+    return ops.reordered_mismatch_lines(bops.order_products_prior(src.orders, bops.order_products(src.prior, src.train)))
+
+
 def aisle_switching(spark: SparkSession, root: str) -> DataFrame:
     """How often each user's choice of products in an aisle changes from order to order."""
     src = BasketSource.load(spark, root)
@@ -318,3 +324,13 @@ SELECT product_id, count(*) AS users, avg(first_n) AS avg_first_order_number, av
        CAST(count(*) FILTER (WHERE lines = 1) AS DOUBLE) / count(*) AS one_time_share
 FROM p GROUP BY product_id
 """
+
+REORDERED_MISMATCH_LINES_SQL = f"""
+WITH o AS ({ORDER_PRODUCTS_PRIOR_SQL}),
+e AS (
+  SELECT order_id, user_id, product_id, order_number, reordered,
+         CASE WHEN order_number > min(order_number) OVER (PARTITION BY user_id, product_id) THEN 1 ELSE 0 END AS expected
+  FROM o
+)
+SELECT * FROM e WHERE reordered IS DISTINCT FROM expected
+"""

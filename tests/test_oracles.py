@@ -57,6 +57,7 @@ CASES = [
     (ba.reorder_rate_by_cart_position, ba.REORDER_RATE_BY_CART_POSITION_SQL),
     (ba.user_order_gap_profile, ba.USER_ORDER_GAP_PROFILE_SQL),
     (ba.aisle_switching, ba.AISLE_SWITCHING_SQL),
+    (ba.reordered_mismatch_lines, ba.REORDERED_MISMATCH_LINES_SQL),
     (ba.weekly_reorder_trend, ba.WEEKLY_REORDER_TREND_SQL),
     (ba.product_lifecycle, ba.PRODUCT_LIFECYCLE_SQL),
     (ba.department_basket_share, ba.DEPARTMENT_BASKET_SHARE_SQL),
