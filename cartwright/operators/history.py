@@ -12,6 +12,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.operators.joins import skew_split_join
+
 #: Columns that a log has besides those of the extract.
 VERSION_COLUMNS = "valid_from date, valid_to date"
 
@@ -45,3 +47,17 @@ def version_changes(current: DataFrame, extract: DataFrame, key: str, extract_da
     day = F.lit(extract_date)
     entries = F.array(entry("old", F.col("old.valid_from"), day), entry("new", day, F.lit(None).cast("date")))
     return changed.select(F.explode(F.array_compact(entries)).alias("entry")).select("entry.*")
+
+
+def as_of(rows: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
+    """``rows`` with the values and valid_from of the version of their ``key`` that was valid on ``day``, or NULLs.
+
+    A key's versions, at most one per extract, are gathered into an array first. Each row then meets one partner at most,
+    so it is never repeated or dropped, and a key that holds a large share of the rows is joined by broadcast.
+    """
+    values = [c for c in versions.columns if c != key]
+    per_key = versions.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_list(F.struct(*values)).alias("__versions"))
+    on_day = lambda v: (v["valid_from"] <= F.col(day)) & (v["valid_to"].isNull() | (v["valid_to"] > F.col(day)))
+    version = F.get(F.filter("__versions", on_day), F.lit(0))
+    joined = skew_split_join(rows, per_key, key, "left").withColumn("__version", version)
+    return joined.select(*rows.columns, *[F.col(f"__version.{c}").alias(c) for c in values if c != "valid_to"])

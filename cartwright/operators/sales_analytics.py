@@ -8,7 +8,7 @@ geography, so a customer holding a large share of all orders becomes a few rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions.dates import first_of_month, parse_us_date
@@ -353,3 +353,20 @@ def quarterly_revenue_forecast(quarterly: DataFrame) -> DataFrame:
         F.greatest(trend + F.coalesce(F.col("season"), F.lit(0.0)), F.lit(0.0)).alias("forecast_revenue"),
         F.col("slope").alias("trend_per_quarter"),
     )
+
+
+def consolidated_country_sales(daily: DataFrame, records: DataFrame) -> DataFrame:
+    """Monthly sales per country from both sources side by side: :func:`daily_sales` and the flat sales records.
+
+    Countries match in upper case without surrounding blanks. Rows without a date are left out, and a month that only one
+    source has is NULL for the other. Both sources are summed in one aggregation, without a join.
+    """
+
+    def monthly(rows: DataFrame, day: Column, **amounts: Column) -> DataFrame:
+        return rows.select(F.upper(F.trim("country")).alias("country"), first_of_month(day).alias("month"), *[v.alias(k) for k, v in amounts.items()])
+
+    nothing = F.lit(None).cast("decimal(18,2)")
+    orders = monthly(daily, F.col("order_date"), order_sales=F.col("sales"), record_revenue=nothing)
+    flat = monthly(records, parse_us_date("order_date"), order_sales=nothing, record_revenue=F.col("total_revenue"))
+    sums = [F.sum("order_sales").cast("decimal(38,2)").alias("order_sales"), F.sum("record_revenue").cast(MONEY_SUM).alias("record_revenue")]
+    return orders.unionByName(flat).where("month IS NOT NULL").groupBy("country", "month").agg(*sums)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwright.operators import approx
 from cartwright.operators import basket_analytics as ops
 from cartwright.operators import baskets as bops
+from cartwright.operators import replenishment
+from cartwright.operators.drift import feature_drift
+from cartwright.operators.staging import stage
 from cartwright.plans.baskets import ORDER_PRODUCTS_PRIOR_SQL, ORDER_PRODUCTS_SQL, PRD_FEATURES_SQL, UP_FEATURES_SQL
 from cartwright.plans.baskets import USER_FEATURES_1_SQL, USER_FEATURES_2_SQL
 from cartwright.sources.tables import BasketSource
@@ -31,6 +34,25 @@ def department_reorder_rates(spark: SparkSession, root: str) -> DataFrame:
     return ops.department_reorder_rates(_lines_opp(src)[1], src.products, src.departments)
 
 
+def replenishment_due(spark: SparkSession, root: str) -> DataFrame:
+    """Products that a user buys repeatedly, how often, and whether they are due again."""
+    src = BasketSource.load(spark, root)
+    return replenishment.replenishment_due(src.orders, bops.order_products(src.prior, src.train))
+
+
+def reorder_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Distance between train and test users per basket feature, to know if a reorder model will hold on the latter."""
+    src = BasketSource.load(spark, root)
+    opp = _lines_opp(src)[1]
+    stats = stage(bops.user_product_stats(opp))
+    models = {
+        "user_features_1": bops.user_features_1(src.orders),
+        "user_features_2": bops.user_features_2(opp, stats),
+        "up_features": bops.up_features(opp, stats),
+    }
+    return feature_drift(models, src.orders)
+
+
 def aisle_reorder_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per-aisle prior lines, reorders and distinct products and users."""
     src = BasketSource.load(spark, root)
@@ -334,3 +356,45 @@ e AS (
 )
 SELECT * FROM e WHERE reordered IS DISTINCT FROM expected
 """
+
+REPLENISHMENT_DUE_SQL = """
+WITH o AS (
+  SELECT order_id, user_id, sum(coalesce(days_since_prior_order, 0)) OVER (
+    PARTITION BY user_id ORDER BY order_number, order_id ROWS UNBOUNDED PRECEDING) AS day
+  FROM (SELECT DISTINCT * FROM grocery_orders) d
+),
+last AS (SELECT user_id, max(day) AS last_day FROM o GROUP BY user_id),
+b AS (SELECT order_id, product_id FROM order_products__prior UNION SELECT order_id, product_id FROM order_products__train),
+p AS (
+  SELECT user_id, product_id, count(*) AS purchase_count, (max(day) - min(day)) / (count(*) - 1) AS cycle_days, max(day) AS latest
+  FROM b JOIN o USING (order_id) GROUP BY user_id, product_id HAVING count(*) > 1
+)
+SELECT user_id, product_id, purchase_count, cycle_days, last_day - latest AS days_since_last, last_day - latest >= cycle_days AS due
+FROM p JOIN last USING (user_id)
+"""
+
+_MODEL_FEATURES = {
+    "user_features_1": (USER_FEATURES_1_SQL, ["max_order_number", "total_days_since_prior", "avg_days_since_prior"]),
+    "user_features_2": (USER_FEATURES_2_SQL, ["total_number_products", "total_number_distinct_products", "user_reorder_ratio"]),
+    "up_features": (UP_FEATURES_SQL, ["total_number_orders", "min_order_number", "max_order_number", "avg_add_to_cart_order"]),
+}
+_FEATURE_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{model}' AS model, '{feature}' AS feature, eval_set, CAST({feature} AS DOUBLE) AS value FROM ({sql}) m JOIN g USING (user_id)"
+    for model, (sql, features) in _MODEL_FEATURES.items()
+    for feature in features
+)
+REORDER_FEATURE_DRIFT_SQL = f"""
+WITH g AS (SELECT DISTINCT user_id, eval_set FROM grocery_orders WHERE eval_set IN ('train', 'test')),
+v AS (SELECT * FROM ({_FEATURE_VALUES_SQL}) x WHERE value IS NOT NULL),
+n AS (
+  SELECT model, feature, value, count(*) FILTER (WHERE eval_set = 'train') AS train, count(*) FILTER (WHERE eval_set = 'test') AS test
+  FROM v GROUP BY ALL
+),
+c AS (
+  SELECT model, feature, sum(train) OVER upto AS train, sum(test) OVER upto AS test, sum(train) OVER f AS trains, sum(test) OVER f AS tests
+  FROM n WINDOW f AS (PARTITION BY model, feature), upto AS (PARTITION BY model, feature ORDER BY value ROWS UNBOUNDED PRECEDING)
+)
+SELECT model, feature, max(trains) AS train_count, max(tests) AS test_count,
+       max(abs(train / nullif(trains, 0) - test / nullif(tests, 0))) AS distance
+FROM c GROUP BY model, feature
+"""

@@ -9,22 +9,25 @@ owns. Only per-table status rows and counts are assembled on the driver.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartwright.functions.pseudonyms import key_token
 from cartwright.operators import baskets as bops
 from cartwright.operators import daily_totals, history
 from cartwright.operators import quality as q
 from cartwright.operators import sales as sops
 from cartwright.operators import sales_analytics as sa
+from cartwright.operators.reconcile import row_differences
 from cartwright.operators.staging import stage
 from cartwright.plans.quality import BASKET_CHECKS, SALES_CHECKS
 from cartwright.sources import catalog
-from cartwright.sources.files import overwrite_partitions, read_csv_tree, read_if_present, repartition_output
+from cartwright.sources.files import open_parquet, overwrite_partitions, read_csv_tree, read_if_present, repartition_output
 from cartwright.sources.tables import BasketSource, SalesSource
-from cartwright.sources.warehouse import Split, Warehouse, scan_warehouse, sink_warehouse
+from cartwright.sources.warehouse import Split, Warehouse, replace_warehouse_rows, scan_warehouse, sink_warehouse
 
 BASKET_SILVER = "basket_silver"
 SALES_SILVER = "sales_silver"
@@ -173,6 +176,28 @@ def customer_history(spark: SparkSession, location: str) -> DataFrame:
     return history.versions(log, "customer_key")
 
 
+def orders_as_of_customer(spark: SparkSession, orders: DataFrame, location: str) -> DataFrame:
+    """Clean ``orders`` with their customer's name, country and segment as they were on the order date.
+
+    ``location`` holds the customer history. An order without a date, a customer key or a version on that date has NULLs.
+    """
+    return history.as_of(orders, customer_history(spark, location), "customer_key", "order_date")
+
+
+def share_sales(spark: SparkSession, customers: DataFrame, orders: DataFrame, secret: str, location_root: str, database: str) -> DataFrame:
+    """Store raw ``customers`` and ``orders`` for analysts in ``database``, with tokens in place of customer keys.
+
+    Names, phone numbers and comments are left out. A customer has the same token in both tables and in every run with
+    the same ``secret``. Returns the orders.
+    """
+    root = location_root.rstrip("/")
+    token = lambda key: key_token(F.col(key), secret).alias("customer_token")
+    shared = customers.select(token("c_custkey"), "c_nationkey", "c_mktsegment")
+    catalog.materialize_table(spark, shared, "customers", f"{root}/customers", database)
+    shared = orders.select("o_orderkey", token("o_custkey"), "o_orderstatus", "o_totalprice", "o_orderdate", "o_orderpriority")
+    return catalog.materialize_table(spark, shared, "orders", f"{root}/orders", database)
+
+
 def apply_order_changes(removed: DataFrame, added: DataFrame, sales: SalesSource, batch: int, location: str) -> None:
     """Bring the daily totals stored at ``location`` up to date with one numbered batch of order changes.
 
@@ -215,6 +240,43 @@ def quarterly_sales_job(
     return rollup
 
 
+def merge_into_warehouse(spark: SparkSession, rows: DataFrame, wh: Warehouse, table: str, keys: list[str]) -> DataFrame:
+    """Put ``rows`` in place of those of the remote ``table`` with the same ``keys``, add the others, and return the table.
+
+    NULL keys equal each other, and text is compared exactly, which databases that ignore case or trailing blanks would not
+    do. Merging the same rows again changes nothing, and a merge that fails leaves the table as it was. The whole table is
+    written anew, so this is meant for rollups. Only one merge may run at a time.
+    """
+    new = stage(rows)
+    stored = scan_warehouse(spark, wh, table)
+    same = reduce(lambda a, b: a & b, [stored[k].eqNullSafe(new[k]) for k in keys])
+    replace_warehouse_rows(stored.join(new, same, "left_anti").unionByName(new), wh, table)
+    return scan_warehouse(spark, wh, table)
+
+
+def reconcile_export(spark: SparkSession, wh: Warehouse, tables: list[str], root: str, splits: dict[str, Split] | None = None) -> DataFrame:
+    """Compare each remote table with its exported snapshot ``<root>/<table>`` and count the missing and surplus rows.
+
+    The status is 'equal', 'different' or, without a snapshot, 'absent'. ``splits`` are those of :func:`export_tables`.
+    """
+
+    def compared(name: str) -> DataFrame:
+        source = scan_warehouse(spark, wh, name, (splits or {}).get(name))
+        snapshot = open_parquet(spark, f"{root.rstrip('/')}/{name}")
+        counts = row_differences(source, source.limit(0) if snapshot is None else snapshot)
+        status = F.when(F.col("missing_rows") + F.col("surplus_rows") == 0, "equal").otherwise("different")
+        return counts.select(
+            F.lit(name).alias("table_name"),
+            F.col("source_rows").alias("warehouse_rows"),
+            F.col("copy_rows").alias("snapshot_rows"),
+            "missing_rows",
+            "surplus_rows",
+            (F.lit("absent") if snapshot is None else status).alias("status"),
+        )
+
+    return reduce(DataFrame.unionByName, map(compared, tables))
+
+
 def export_tables(
     spark: SparkSession,
     wh: Warehouse,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwright.operators import approx, durations
 from cartwright.operators import sales as sops
 from cartwright.operators import sales_analytics as ops
-from cartwright.plans.sales import CLEAN_ORDERS_SQL, LINKED_ORDERS_SQL, us_date_sql
+from cartwright.plans.sales import CLEAN_ORDERS_SQL, DAILY_SALES_SQL, LINKED_ORDERS_SQL, us_date_sql
 from cartwright.sources.tables import SalesSource
 
 
@@ -55,6 +55,12 @@ def segment_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return ops.segment_monthly_sales(*_mart(SalesSource.load(spark, root)))
 
 
+def consolidated_country_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales per country from the order extracts and the flat records, side by side."""
+    src = SalesSource.load(spark, root)
+    return ops.consolidated_country_sales(sops.daily_sales(*_mart(src)), src.records)
+
+
 def profit_mismatch_rows(spark: SparkSession, root: str) -> DataFrame:
     """Sales records whose profit is not revenue minus cost."""
     return ops.profit_mismatch_rows(SalesSource.load(spark, root).records)
@@ -303,3 +309,15 @@ SELECT CAST(days AS INTEGER) AS days, at_risk, returned,
        product(1 - returned / CAST(at_risk AS DOUBLE)) OVER (ORDER BY days) AS share_not_returned
 FROM r
 """
+
+CONSOLIDATED_COUNTRY_SALES_SQL = f"""
+WITH o AS (
+  SELECT upper(trim(country)) AS country, CAST(date_trunc('month', order_date) AS DATE) AS month, sum(sales) AS order_sales
+  FROM ({DAILY_SALES_SQL}) d WHERE order_date IS NOT NULL GROUP BY 1, 2
+), r AS (
+  SELECT upper(trim(country)) AS country, CAST(date_trunc('month', {us_date_sql("order_date")}) AS DATE) AS month, sum(total_revenue) AS record_revenue
+  FROM sales_records_csv WHERE {us_date_sql("order_date")} IS NOT NULL GROUP BY 1, 2
+)
+SELECT coalesce(o.country, r.country) AS country, coalesce(o.month, r.month) AS month, order_sales, record_revenue
+FROM o FULL JOIN r ON o.country IS NOT DISTINCT FROM r.country AND o.month = r.month
+"""

@@ -42,14 +42,20 @@ def read_csv_tree(
     return rows.select(*[required_cast(F.col(f"`{c}`"), kinds[c], c).alias(c) for c in rows.columns])
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet dataset at ``path``, or no rows of ``schema`` where nothing was written yet."""
+def open_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None where there is no such path."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet dataset at ``path``, or no rows of ``schema`` where nothing was written yet."""
+    found = open_parquet(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", quote_all: bool = False) -> None:

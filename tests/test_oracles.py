@@ -56,12 +56,15 @@ CASES = [
     (ba.aisle_reorder_rates, ba.AISLE_REORDER_RATES_SQL),
     (ba.reorder_rate_by_cart_position, ba.REORDER_RATE_BY_CART_POSITION_SQL),
     (ba.user_order_gap_profile, ba.USER_ORDER_GAP_PROFILE_SQL),
+    (ba.replenishment_due, ba.REPLENISHMENT_DUE_SQL),
+    (ba.reorder_feature_drift, ba.REORDER_FEATURE_DRIFT_SQL),
     (ba.aisle_switching, ba.AISLE_SWITCHING_SQL),
     (ba.reordered_mismatch_lines, ba.REORDERED_MISMATCH_LINES_SQL),
     (ba.weekly_reorder_trend, ba.WEEKLY_REORDER_TREND_SQL),
     (ba.product_lifecycle, ba.PRODUCT_LIFECYCLE_SQL),
     (ba.department_basket_share, ba.DEPARTMENT_BASKET_SHARE_SQL),
     (sa.customer_repeat_interval, sa.CUSTOMER_REPEAT_INTERVAL_SQL),
+    (sa.consolidated_country_sales, sa.CONSOLIDATED_COUNTRY_SALES_SQL),
     (sa.shipments_in_transit, sa.SHIPMENTS_IN_TRANSIT_SQL),
     (sa.customer_return_curve, sa.CUSTOMER_RETURN_CURVE_SQL),
     (sa.segment_repeat_cohorts, sa.SEGMENT_REPEAT_COHORTS_SQL),
