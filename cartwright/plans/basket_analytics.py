@@ -142,13 +142,13 @@ def reorder_training_features(spark: SparkSession, root: str) -> DataFrame:
     """Labelled candidates with user, product and user-product features."""
     src = BasketSource.load(spark, root)
     lines, opp = _lines_opp(src)
-    stats = bops.user_product_stats(opp)
+    stats = stage(bops.user_product_stats(opp))
     return ops.reorder_training_features(
-        ops.reorder_labels(src.orders, lines, opp),
+        ops.reorder_labels(src.orders, lines, stats),
         bops.user_features_1(src.orders),
         bops.user_features_2(opp, stats),
         bops.up_features(opp, stats),
-        bops.prd_features(opp, stats),
+        bops.prd_features(opp, stats, sort=False),
     )
 
 

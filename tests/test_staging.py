@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cartwright.operators import models
 from cartwright.operators.baskets import order_products, order_products_prior
 from cartwright.operators.staging import checkpoint_dir, stage
+from cartwright.plans import basket_analytics
 
 ORDERS = [(1, 7, "prior", 1, 0, 9, None), (2, 7, "prior", 2, 1, 9, 5.0), (3, 7, "train", 3, 2, 9, 6.0)]
 ORDER_SCHEMA = "order_id long, user_id long, eval_set string, order_number int, order_dow int, order_hour_of_day int, days_since_prior_order double"
@@ -43,6 +44,14 @@ def test_staged_rows_take_little_space(spark):
     assert staged.exceptAll(rows).isEmpty() and staged.count() == 100_000
 
 
+def test_training_features_read_the_lines_once(spark, tmp_path):
+    basket_tables(spark, tmp_path)
+    features = basket_analytics.reorder_training_features(spark, str(tmp_path))
+    assert line_scans(features) <= 2  # one scan of either line table, for the labels
+    found = {(r.product_id, r.label, r.total_number_orders, r.total_purchases, r.total_number_products) for r in features.collect()}
+    assert found == {(10, 1, 2, 2, 3), (11, 0, 1, 1, 3)}
+
+
 def test_candidates_read_the_lines_once(spark, tmp_path):
     basket_tables(spark, tmp_path)
     orders, prior, train = (spark.read.parquet(f"{tmp_path}/{t}.parquet") for t in ("grocery_orders", "order_products__prior", "order_products__train"))
