@@ -11,6 +11,8 @@ and about one word in six has to be compared across the cluster.
 
 Each task first settles what it can see: of equal runs in one batch, only the first is sent
 on. A passage that a third of all documents share then reaches the shuffle once per batch.
+Runs leave a task in the order of the texts: neighbours share all but their hash and the end of
+their position, so the shuffle compresses them well.
 """
 
 from __future__ import annotations
@@ -107,7 +109,8 @@ class _Level:
                 alone = sure & ~new
             own = mix(hashes ^ mix(place.astype(np.uint64) + mix(at.astype(np.uint64))))
             hashes = np.where(alone, own, hashes).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (hashes, place, at, sure)], ["hash", "place", "at", "sure"])
+            in_texts = np.argsort(order)
+            yield pa.RecordBatch.from_arrays([pa.array(x[in_texts]) for x in (hashes, place, at, sure)], ["hash", "place", "at", "sure"])
 
 
 class _Marks:
