@@ -50,6 +50,7 @@ _ASIDE_NAMES = set(
     "sponsor sponsored subscribe widget".split()
 )
 _BOXES = set("area banner bar block bottom box button buttons container form group icon icons inner item items left links list panel right row section slot thread top unit wrap wrapper".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _MAIN = {"article", "main"}
 _PAGE = {"html", "body"}
 
@@ -67,14 +68,15 @@ class Token(NamedTuple):
     #: How many elements around it hold no article text, and how many of them are forms.
     aside: int
     forms: int
+    heading: bool = False
 
     def key(self) -> int:
         """A hash whose last two bits hold the number of words, 3 for more and 0 for a tag."""
         return _hash(f"{self.place}\n{self.text or ''}") & ~3 | (min(3, self.text.count(" ") + 1) if self.text else 0)
 
     def around(self) -> int:
-        """Key of the tag around a block of an article's text; 0 for all others."""
-        return _hash(f"<{self.place}\n") & ~3 if self.text and self.main else 0
+        """Key of the tag around a heading of an article; 0 for all others."""
+        return _hash(f"<{self.place}\n") & ~3 if self.heading and self.main else 0
 
 
 def _is_aside(name: str) -> bool:
@@ -96,7 +98,7 @@ def tokens(page: str) -> list[Token]:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            found.append(Token(opened[-1][1], text, *opened[-1][2:]))
+            found.append(Token(opened[-1][1], text, *opened[-1][2:], opened[-1][0] in _HEADINGS))
 
     def close_elements(depth: int) -> None:
         while len(opened) > depth:
@@ -222,8 +224,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _templates(pages: DataFrame, least_pages: int) -> DataFrame:
     """The text tokens (template) of each host's template, from ``pages`` (host, content, keys, around).
 
-    Within an article, text counts only if the tag around it occurs along with it. So a heading that
-    many articles share stays, as its tag also holds other headings.
+    Within an article, a heading counts only if the tag around it occurs along with it. So a heading
+    that many articles share stays, as its tag also holds other headings. A shared paragraph goes.
     """
     found = pages.mapInArrow(_occurrences, "host string, content long, key long, n long, first long, around long")
     found = found.groupBy("host", "key").agg(
