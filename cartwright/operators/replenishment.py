@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwright.operators.joins import deal_out
+
 
 def order_days(orders: DataFrame) -> DataFrame:
     """(order_id, user_id, day, last_day): days from the user's first order to this one and to the last one.
@@ -25,7 +27,9 @@ def replenishment_due(orders: DataFrame, lines: DataFrame) -> DataFrame:
     ``lines`` are the order lines of any file. Repeated lines are removed after the join on order_id, where copies already
     lie in the same partition, so that this needs no shuffle of its own.
     """
-    bought = lines.select("order_id", "product_id").join(order_days(orders), "order_id").distinct()
+    rows = max(lines.count(), orders.count())
+    products, days = deal_out("order_id", lines.select("order_id", "product_id"), order_days(orders), rows=rows)
+    bought = products.join(days, "order_id").distinct()
     pairs = bought.groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("purchase_count"), F.min("day").alias("first"), F.max("day").alias("last"), F.max("last_day").alias("last_day")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cartwright.operators import baskets
+from cartwright.operators import baskets, replenishment
 from cartwright.operators.joins import TASK_ROWS
 from tests.test_plans import plan_text
 
@@ -27,3 +27,7 @@ def test_lines_meet_orders_in_bounded_tasks(tables):
     assert "REPARTITION_BY_NUM" in plan_text(joined)
     assert joined.count() == TASK_ROWS + 1000
     assert "REPARTITION_BY_NUM" not in plan_text(baskets.order_products_prior(orders, lines.where(F.col("order_id") == 1)))
+
+
+def test_purchases_meet_their_days_in_bounded_tasks(tables):
+    assert "REPARTITION_BY_NUM" in plan_text(replenishment.replenishment_due(*tables))
