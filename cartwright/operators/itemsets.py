@@ -20,7 +20,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwright.operators.joins import broadcast_if_small
+from cartwright.operators.joins import broadcast_if_small, deal_out
 from cartwright.operators.staging import stage
 
 # Baskets with more frequent products than this have their pairs formed in blocks.
@@ -61,7 +61,7 @@ def product_pairs(opp: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
 def basket_pairs(fb: DataFrame, block_items: int = BLOCK_ITEMS, sizes: DataFrame | None = None) -> DataFrame:
     """(order_id, product_a, product_b) with product_a < product_b, for every pair within a basket.
 
-    Ordinary baskets join with themselves on order_id. A basket holding more than
+    Ordinary baskets join with themselves on order_id, in as many tasks as their pairs need. A basket holding more than
     ``block_items`` products is cut into hash blocks of about that size, and each pair
     of blocks is joined on (order_id, block_a, block_b): its pairs are spread over
     many tasks instead of one, whatever the size of the basket. ``sizes`` may give
@@ -73,7 +73,8 @@ def basket_pairs(fb: DataFrame, block_items: int = BLOCK_ITEMS, sizes: DataFrame
             "order_id", F.ceil(F.col("k") / F.lit(block_items)).cast("int").alias("blocks")
         )
     )
-    small = fb.join(big.select("order_id"), "order_id", "left_anti")
+    pairs = sizes.where(F.col("k") <= block_items).agg(F.sum(F.col("k") * (F.col("k") - 1) / 2)).first()[0] or 0
+    (small,) = deal_out("order_id", fb.join(big.select("order_id"), "order_id", "left_anti"), rows=pairs)
     left = small.select("order_id", F.col("product_id").alias("product_a"))
     right = small.select("order_id", F.col("product_id").alias("product_b"))
     plain = left.join(right, "order_id", "inner").where(F.col("product_a") < F.col("product_b"))

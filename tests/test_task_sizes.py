@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cartwright.operators import baskets, replenishment
+from cartwright.operators import baskets, itemsets, replenishment
 from cartwright.operators.joins import TASK_ROWS
 from tests.test_plans import plan_text
 
@@ -31,3 +31,13 @@ def test_lines_meet_orders_in_bounded_tasks(tables):
 
 def test_purchases_meet_their_days_in_bounded_tasks(tables):
     assert "REPARTITION_BY_NUM" in plan_text(replenishment.replenishment_due(*tables))
+
+
+def test_pairs_of_a_basket_are_formed_in_bounded_tasks(spark):
+    """Few lines, but more pairs than one task should get."""
+    per_basket = 100 * 99 // 2
+    n = TASK_ROWS // per_basket + 1
+    lines = spark.range(100 * n).selectExpr("id div 100 AS order_id", "id % 100 AS product_id")
+    pairs = itemsets.basket_pairs(lines)
+    assert "REPARTITION_BY_NUM" in plan_text(pairs)
+    assert pairs.count() == n * per_basket
