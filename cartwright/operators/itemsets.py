@@ -184,8 +184,9 @@ def catalog_pair_affinity(opp: DataFrame, products: DataFrame, key: str, label:
         opp.select("order_id", "product_id").join(groups, "product_id", "inner").select("order_id", key).distinct()
     )
     per_group = broadcast_if_small(basket_groups.groupBy(key).agg(F.count(F.lit(1)).alias("baskets")))
-    left = basket_groups.select("order_id", F.col(key).alias(a_col))
-    right = basket_groups.select("order_id", F.col(key).alias(b_col))
+    (dealt,) = deal_out("order_id", basket_groups)
+    left = dealt.select("order_id", F.col(key).alias(a_col))
+    right = dealt.select("order_id", F.col(key).alias(b_col))
     pairs = (
         left.join(right, "order_id", "inner")
         .where(F.col(a_col) < F.col(b_col))

@@ -41,3 +41,11 @@ def test_pairs_of_a_basket_are_formed_in_bounded_tasks(spark):
     pairs = itemsets.basket_pairs(lines)
     assert "REPARTITION_BY_NUM" in plan_text(pairs)
     assert pairs.count() == n * per_basket
+
+
+def test_groups_of_a_basket_meet_in_bounded_tasks(spark):
+    lines = spark.range(TASK_ROWS + 1000).selectExpr("id div 2 AS order_id", "id % 2 AS product_id")
+    products = spark.createDataFrame([(0, 10), (1, 11)], "product_id long, aisle_id long")
+    affinity = itemsets.aisle_pair_affinity(lines, products)
+    assert "REPARTITION_BY_NUM" in plan_text(affinity)
+    assert [tuple(r) for r in affinity.collect()] == [(10, 11, TASK_ROWS // 2 + 500, 1.0, 1.0)]
