@@ -145,9 +145,14 @@ def association_rules(opp: DataFrame, min_confidence: float = 0.1) -> DataFrame:
     )
 
 
+def basket_items(opp: DataFrame) -> DataFrame:
+    """(order_id, items): the distinct products of each basket, put together where the lines met their order."""
+    return opp.where(F.col("product_id").isNotNull()).groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
+
+
 def frequent_itemsets(opp: DataFrame, min_support: float = 0.01) -> DataFrame:
     """Every product set held by at least ``ceil(min_support * N)`` baskets, any size."""
-    per_order = stage(baskets(opp).groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
+    per_order = stage(basket_items(opp))
     n = per_order.count()
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(per_order)
     return model.freqItemsets.select(

@@ -49,3 +49,11 @@ def test_groups_of_a_basket_meet_in_bounded_tasks(spark):
     affinity = itemsets.aisle_pair_affinity(lines, products)
     assert "REPARTITION_BY_NUM" in plan_text(affinity)
     assert [tuple(r) for r in affinity.collect()] == [(10, 11, TASK_ROWS // 2 + 500, 1.0, 1.0)]
+
+
+def test_items_of_a_basket_are_not_shuffled_again(tables):
+    """Lines lie together by order once they have met it, so their basket needs no further shuffle."""
+    joined = baskets.order_products_prior(*tables)
+    items = itemsets.basket_items(joined)
+    assert plan_text(items).count("Exchange hashpartitioning") == plan_text(joined).count("Exchange hashpartitioning")
+    assert items.selectExpr("count(*)", "sum(size(items))").first()[:] == (1000, 7000)
