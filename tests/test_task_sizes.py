@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from cartwright.operators import baskets, itemsets, replenishment
+from cartwright.operators import basket_analytics, baskets, itemsets, replenishment
 from cartwright.operators.joins import TASK_ROWS
 from tests.test_plans import plan_text
 
@@ -57,3 +57,17 @@ def test_items_of_a_basket_are_not_shuffled_again(tables):
     items = itemsets.basket_items(joined)
     assert plan_text(items).count("Exchange hashpartitioning") == plan_text(joined).count("Exchange hashpartitioning")
     assert items.selectExpr("count(*)", "sum(size(items))").first()[:] == (1000, 7000)
+
+
+def test_labels_shuffle_lines_once(spark, tables, tmp_path):
+    """Prior and train orders both meet their lines in one shuffle of these."""
+    orders, lines = tables
+    orders.withColumn("eval_set", F.when(F.col("order_id") < 50, "train").otherwise("prior")).write.parquet(f"{tmp_path}/orders")
+    orders = spark.read.parquet(f"{tmp_path}/orders")
+    labels = basket_analytics.reorder_labels(orders, lines, baskets.order_products_prior(orders, lines))
+    assert labels.where("label = 1").count() == labels.count() == 350
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows what is reused before it runs
+    try:
+        assert plan_text(labels.select("*")).count("/lines]") == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
